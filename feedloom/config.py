@@ -220,14 +220,12 @@ def typed_lit(value: Any, dtype: T.DataType) -> Column:
     return F.lit(value).cast(dtype)
 
 
-PROFILE_INDEX = "_pidx"
-
-
 class Knobs:
     """Settings of one or several profiles as Column expressions.
 
-    `knobs.min_price` is a literal for a single profile, or a lookup by the row's
-    profile index after `attach` multiplied the rows by profile."""
+    `knobs.min_price` is a literal for a single profile. With several profiles it is
+    a lookup, by the row's `profile` column, into a literal array, so it works before
+    and after any aggregation that keeps `profile`."""
 
     def __init__(self, settings: FeedSettings | Sequence[FeedSettings]):
         if isinstance(settings, FeedSettings):
@@ -235,6 +233,7 @@ class Knobs:
         if not settings:
             raise ValueError("at least one settings profile is needed")
         self.settings: tuple[FeedSettings, ...] = tuple(settings)
+        self.names = [s.profile for s in self.settings]
 
     @property
     def multi(self) -> bool:
@@ -247,14 +246,14 @@ class Knobs:
     def attach(self, df: DataFrame) -> DataFrame:
         """Add the `profile` column; with several profiles, one row per row and profile."""
         if self.multi:
-            idx = F.explode(F.array(*[F.lit(i) for i in range(len(self.settings))]))
-            df = df.withColumn(PROFILE_INDEX, idx)
-        return df.withColumn("profile", self.get("profile"))
+            return df.withColumn("profile", F.explode(F.array(*[F.lit(n) for n in self.names])))
+        return df.withColumn("profile", F.lit(self.names[0]))
 
     def _pick(self, values: list[Any], dtype: T.DataType) -> Column:
         if len(set(map(repr, values))) == 1:
             return typed_lit(values[0], dtype)
-        return F.element_at(F.array(*[typed_lit(v, dtype) for v in values]), F.col(PROFILE_INDEX) + 1)
+        position = F.array_position(F.array(*[F.lit(n) for n in self.names]), F.col("profile"))
+        return F.get(F.array(*[typed_lit(v, dtype) for v in values]), (position - 1).cast("int"))
 
     def get(self, name: str) -> Column:
         return self._pick([getattr(s, name) for s in self.settings], KNOB_TYPES[name])

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from feedloom.functions.text import trim_ws
+from feedloom.functions.text import trim_ws, ws_class
 
-# A finite decimal in ASCII digits: optional sign, digits with an optional point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_WS = ws_class()[1:-1]
+# A finite decimal in ASCII digits: optional sign, digits with an optional point,
+# optional exponent; surrounding white space is allowed (it is trimmed).
+DECIMAL_PATTERN = rf"^[{_WS}]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[{_WS}]*$"
 
 # Type used to compare amounts.
 AMOUNT = "decimal(38,18)"
 
 
 def parse_decimal(c: Column) -> Column:
-    """Trimmed text -> decimal(38,18); junk, NaN, Infinity and underscores give NULL."""
-    t = trim_ws(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(AMOUNT))
+    """Decimal text -> decimal(38,18); junk, NaN, Infinity and underscores give NULL."""
+    return F.when(c.rlike(DECIMAL_PATTERN), trim_ws(c).try_cast(AMOUNT))
 
 
 def money_text(c: Column, currency: Column) -> Column:
@@ -24,12 +25,10 @@ def money_text(c: Column, currency: Column) -> Column:
 
     Casting the text straight to decimal(38,2) rounds half-up in one step, so no
     double rounding happens on long fractions."""
-    t = trim_ws(c)
-    amount = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,2)"))
-    return F.when(amount.isNotNull(), F.concat(amount.cast("string"), F.lit(" "), F.upper(currency)))
+    amount = F.when(c.rlike(DECIMAL_PATTERN), trim_ws(c).try_cast("decimal(38,2)"))
+    return F.concat(amount.cast("string"), F.lit(" "), F.upper(currency))
 
 
 def money_amount(amount: Column, currency: Column) -> Column:
     """A decimal amount -> 'amount CUR' rounded half-up to two places."""
-    rounded = amount.cast("decimal(38,2)")
-    return F.when(rounded.isNotNull(), F.concat(rounded.cast("string"), F.lit(" "), F.upper(currency)))
+    return F.concat(amount.cast("decimal(38,2)").cast("string"), F.lit(" "), F.upper(currency))

@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from feedloom.functions.text import trim_ws, ws_class
+from feedloom.functions.text import ws_class
 
 _WS = ws_class()[1:-1]
+# After optional leading white space: http:// or https://, any case.
+_HTTP = rf"(?i)^[{_WS}]*https?://"
 # scheme :// user : password @ with user free of '/', white space, ':' and '@',
-# and password free of '/', white space and '@'.
-_CREDENTIALS = rf"^[a-z][a-z0-9+.\-]*://[^/{_WS}:@]+:[^/{_WS}@]+@"
+# and password free of '/', white space and '@'; any case.
+_CREDENTIALS = rf"(?i)^[{_WS}]*[a-z][a-z0-9+.\-]*://[^/{_WS}:@]+:[^/{_WS}@]+@"
 
 
 def url_problem(c: Column) -> Column:
-    """NULL when the URL is fine or empty; 'not_http' unless it is http(s);
-    'credentials' when it embeds user:password@."""
-    low = F.lower(trim_ws(c))
-    http = low.startswith("http://") | low.startswith("https://")
+    """NULL when the URL is fine or empty; 'not_http' unless it is http(s) (after
+    trimming, any case); 'credentials' when it embeds user:password@."""
     return (
         F.when(c.isNull() | (c == ""), F.lit(None).cast("string"))
-        .when(~http, F.lit("not_http"))
-        .when(low.rlike(_CREDENTIALS), F.lit("credentials"))
+        .when(~c.rlike(_HTTP), F.lit("not_http"))
+        .when(c.rlike(_CREDENTIALS), F.lit("credentials"))
     )
 
 

@@ -19,6 +19,7 @@ from feedloom.operators.mapping import feed_values, screen_variants
 from feedloom.operators.validation import problems
 from feedloom.schema import FEED_COLUMNS
 from feedloom.sources.catalog import ROW_ID
+from feedloom.sources.staging import materialize
 
 SALT_BUCKETS = 4096
 
@@ -76,16 +77,24 @@ def classify_mapped(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def classify_rows(df: DataFrame, k: Knobs, keys: Sequence[str] = ("snapshot_id",)) -> DataFrame:
+def classify_rows(
+    df: DataFrame, k: Knobs, keys: Sequence[str] = ("snapshot_id",), stage: bool = True
+) -> DataFrame:
     """Every row with its outcome and the feed values it maps to.
 
     Returns seq, keys, profile, item_id, outcome, reason_code, reason, skip_code,
-    problems, the 44 feed columns, the raw variant title and the row id."""
-    checked = mapped_rows(df, k)
+    problems, the 44 feed columns, the raw variant title and the row id. With
+    `stage` the mapped rows are written once to the workspace, so the dedupe
+    aggregate and the join read them instead of mapping twice."""
+    mapped = mapped_rows(df, k)
+    cols = ["seq", *keys, "profile", "skip_code", "problems", *FEED_COLUMNS, "_raw_title", ROW_ID]
+    checked = mapped.select(*dict.fromkeys(cols))
+    if stage:
+        checked = materialize(checked, "mapped")
     out = classify_mapped(checked, keys)
-    cols = ["seq", *keys, "profile", "outcome", "reason_code", "reason", "skip_code", "problems",
-            *FEED_COLUMNS, "_raw_title", ROW_ID]
-    return out.select(*dict.fromkeys(cols))
+    final = ["seq", *keys, "profile", "outcome", "reason_code", "reason", "skip_code", "problems",
+             *FEED_COLUMNS, "_raw_title", ROW_ID]
+    return out.select(*dict.fromkeys(final))
 
 
 def written_rows(classified: DataFrame) -> DataFrame:

@@ -96,15 +96,13 @@ def prepare_catalog(df: DataFrame) -> DataFrame:
     return stage2.drop("_opts_kept")
 
 
-def screen_variants(df: DataFrame, k: Knobs) -> DataFrame:
-    """Add `skip_code`: the first of the eleven skip rules the row fails, else NULL."""
-    df = prepare_catalog(df)
+def _screen_code(k: Knobs) -> Column:
     tags = F.coalesce(P["tags"], F.array().cast(T.ArrayType(T.StringType())))
     excluded = F.exists(
         tags, lambda t: F.coalesce(F.array_contains(k.exclude_tags, F.lower(trim_ws(t))), F.lit(False))
     )
     price = F.col("_price_dec")
-    code = (
+    return (
         F.when(P.isNull() | ~F.col("_active"), F.lit("not_active"))
         .when(F.col("_store_url") == "", F.lit("no_url"))
         .when(url_problem(F.col("_store_url")).isNotNull(), F.lit("bad_url"))
@@ -117,59 +115,59 @@ def screen_variants(df: DataFrame, k: Knobs) -> DataFrame:
         .when(F.col("_title_raw") == "", F.lit("no_title"))
         .when(F.col("_item_num") == "", F.lit("bad_id"))
     )
-    return df.withColumn("skip_code", code)
+
+
+def screen_variants(df: DataFrame, k: Knobs) -> DataFrame:
+    """Add `skip_code`: the first of the eleven skip rules the row fails, else NULL."""
+    return prepare_catalog(df).withColumn("skip_code", _screen_code(k))
+
+
+def _price_exprs(k: Knobs) -> dict[str, Column]:
+    on_sale = F.coalesce(F.col("_compare_dec") > F.col("_price_dec"), F.lit(False))
+    return {
+        "price": money_text(F.when(on_sale, F.col("compareAtPrice")).otherwise(F.col("price")), k.currency),
+        "sale_price": money_text(F.when(on_sale, F.col("price")), k.currency),
+    }
 
 
 def resolve_prices(df: DataFrame, k: Knobs) -> DataFrame:
     """price / sale_price: a higher compare-at price becomes the price and the current
     price the sale price; otherwise no sale price."""
-    df = prepare_catalog(df)
-    on_sale = F.coalesce(F.col("_compare_dec") > F.col("_price_dec"), F.lit(False))
-    return df.withColumns(
-        {
-            "price": F.when(on_sale, money_text(F.col("compareAtPrice"), k.currency)).otherwise(
-                money_text(F.col("price"), k.currency)
-            ),
-            "sale_price": F.when(on_sale, money_text(F.col("price"), k.currency)),
-        }
-    )
+    return prepare_catalog(df).withColumns(_price_exprs(k))
 
 
-def derive_availability(df: DataFrame, k: Knobs) -> DataFrame:
-    """availability / availability_date from sellability, inventory policy, quantity
-    and the oversell setting."""
+def _availability_exprs(k: Knobs) -> dict[str, Column]:
     qty = F.col("inventoryQuantity")
-    oversold = (F.col("inventoryPolicy") == "CONTINUE") & qty.isNotNull() & (qty <= 0)
-    oversold = F.coalesce(oversold, F.lit(False))
+    oversold = F.coalesce((F.col("inventoryPolicy") == "CONTINUE") & qty.isNotNull() & (qty <= 0), F.lit(False))
     mode = k.oversell_availability
     restock, lead = k.backorder_restock_days, k.preorder_lead_days
     restock_ok = F.coalesce(restock > 0, F.lit(False))
     lead_ok = F.coalesce(lead > 0, F.lit(False))
     sellable = F.coalesce(F.col("availableForSale"), F.lit(False))
-
-    def day(n: Column) -> Column:
-        return F.date_format(F.date_add(k.as_of, n), "yyyy-MM-dd")
-
+    plain = ~sellable | ~oversold | (mode == "in_stock")
     status = (
         F.when(~sellable, F.lit("out_of_stock"))
-        .when(~oversold | (mode == "in_stock"), F.lit("in_stock"))
+        .when(plain, F.lit("in_stock"))
         .when(mode == "backorder", F.lit("backorder"))
         .when((mode == "pre_order") & lead_ok, F.lit("pre_order"))
         .when(mode == "pre_order", F.lit("backorder"))
         .otherwise(mode)
     )
-    date = (
-        F.when(~sellable | ~oversold | (mode == "in_stock"), F.lit(None).cast("string"))
-        .when(mode == "backorder", F.when(restock_ok, day(restock)))
-        .when(lead_ok, day(lead))
+    days = (
+        F.when(plain, F.lit(None).cast("int"))
+        .when(mode == "backorder", F.when(restock_ok, restock))
+        .when(lead_ok, lead)
     )
-    return df.withColumns({"availability": status, "availability_date": date})
+    return {"availability": status, "availability_date": F.date_format(F.date_add(k.as_of, days), "yyyy-MM-dd")}
 
 
-def select_images(df: DataFrame, k: Knobs) -> DataFrame:
-    """image_url (variant image, else featured) and the ordered, distinct, valid,
-    capped extras joined by ','."""
-    df = prepare_catalog(df)
+def derive_availability(df: DataFrame, k: Knobs) -> DataFrame:
+    """availability / availability_date from sellability, inventory policy, quantity
+    and the oversell setting."""
+    return df.withColumns(_availability_exprs(k))
+
+
+def _image_exprs(k: Knobs) -> dict[str, Column]:
     main = F.col("_main_img")
     featured = F.col("_featured_img")
     urls = F.transform(
@@ -177,92 +175,119 @@ def select_images(df: DataFrame, k: Knobs) -> DataFrame:
         lambda n: F.coalesce(trim_ws(n["preview"]["image"]["url"]), F.lit("")),
     )
     gallery = F.array_distinct(F.filter(urls, lambda u: (u != "") & (u != main)))
-    with_featured = F.when(
-        (featured != "") & (featured != main) & ~F.array_contains(gallery, featured),
-        F.concat(F.array(featured), gallery),
-    ).otherwise(gallery)
-    valid = F.filter(with_featured, lambda u: url_problem(u).isNull())
+    lead = F.when(
+        (featured != "") & (featured != main) & ~F.array_contains(gallery, featured), F.array(featured)
+    ).otherwise(F.array().cast("array<string>"))
+    ordered = F.concat(lead, gallery)
+    valid = F.filter(ordered, lambda u: url_problem(u).isNull())
     cap = k.max_additional_images
     capped = F.when(cap > 0, F.slice(valid, 1, cap)).otherwise(F.array().cast(T.ArrayType(T.StringType())))
-    extras = F.when(k.emit_additional_images & (F.size(capped) > 0), F.array_join(capped, ","))
-    return df.withColumns({"image_url": nonblank(main), "additional_image_urls": extras})
+    extras = F.when(k.emit_additional_images, F.nullif(F.array_join(capped, ","), F.lit("")))
+    return {"image_url": nonblank(main), "additional_image_urls": extras}
 
 
-def pivot_options(df: DataFrame, k: Knobs) -> DataFrame:
-    """variant_dict (name -> value, first position, last value) and the color, size
-    and material columns found through their aliases; size_system with a size."""
-    df = prepare_catalog(df)
+def select_images(df: DataFrame, k: Knobs) -> DataFrame:
+    """image_url (variant image, else featured) and the ordered, distinct, valid,
+    capped extras joined by ','."""
+    return prepare_catalog(df).withColumns(_image_exprs(k))
+
+
+def _option_raw_exprs() -> dict[str, Column]:
     opts = F.col("_opts")
 
     def alias_value(field: str) -> Column:
         names = OPTION_ALIASES[field]
-        hit = F.get(F.filter(opts, lambda o: F.lower(o["name"]).isin(*names)), 0)
-        return clamp(hit["value"], MAX_LENGTHS[field])
-
-    size = alias_value("size")
-    return df.withColumns(
-        {
-            "variant_dict": F.when(F.size(opts) > 0, F.map_from_entries(opts)),
-            "color": alias_value("color"),
-            "size": size,
-            "material": alias_value("material"),
-            "size_system": F.when(size.isNotNull(), nonblank(k.store_country)),
-        }
-    )
+        return F.get(F.filter(opts, lambda o: F.lower(o["name"]).isin(*names)), 0)["value"]
+
+    return {
+        "variant_dict": F.when(F.size(opts) > 0, F.map_from_entries(opts)),
+        "_color": alias_value("color"),
+        "_size": alias_value("size"),
+        "_material": alias_value("material"),
+    }
+
+
+def _option_exprs(k: Knobs) -> dict[str, Column]:
+    return {
+        "color": clamp(F.col("_color"), MAX_LENGTHS["color"]),
+        "size": clamp(F.col("_size"), MAX_LENGTHS["size"]),
+        "material": clamp(F.col("_material"), MAX_LENGTHS["material"]),
+        "size_system": F.when(F.col("_size").isNotNull(), nonblank(k.store_country)),
+    }
+
+
+def pivot_options(df: DataFrame, k: Knobs) -> DataFrame:
+    """variant_dict (name -> value, first position, last value) and the color, size
+    and material columns found through their aliases; size_system with a size."""
+    df = prepare_catalog(df).withColumns(_option_raw_exprs()).withColumns(_option_exprs(k))
+    return df.drop("_color", "_size", "_material")
+
+
+def _title_exprs() -> dict[str, Column]:
+    n = F.col("_n")
+    variations = F.when(n.isNotNull(), n > 1).otherwise(F.size(F.col("_opts")) > 0)
+    return {"title": clamp(F.col("_title_raw"), MAX_LENGTHS["title"]), "listing_has_variations": _bool_text(variations)}
+
+
+def _group_title_expr() -> Column:
+    pt = F.col("_pt")
+    keep = (F.size(F.col("_opts")) > 0) & (pt != "") & (pt != F.col("title"))
+    return F.when(keep, clamp(pt, MAX_LENGTHS["item_group_title"]))
 
 
 def compose_titles(df: DataFrame) -> DataFrame:
     """title ('Product - Variant' for multi-variant products, clamped to 150),
     item_group_title and listing_has_variations."""
-    df = prepare_catalog(df)
-    title = clamp(F.col("_title_raw"), MAX_LENGTHS["title"])
-    has_options = F.size(F.col("_opts")) > 0
-    pt = F.col("_pt")
-    variations = F.when(F.col("_n").isNotNull(), F.col("_n") > 1).otherwise(has_options)
-    return df.withColumns(
-        {
-            "title": title,
-            "item_group_title": F.when(has_options & (pt != "") & (pt != title), clamp(pt, MAX_LENGTHS["item_group_title"])),
-            "listing_has_variations": _bool_text(variations),
-        }
-    )
+    df = prepare_catalog(df).withColumns(_title_exprs())
+    return df.withColumn("item_group_title", _group_title_expr())
 
 
-def choose_descriptions(df: DataFrame, k: Knobs, only: Column | None = None) -> DataFrame:
-    """description: first non-empty of SEO text (when preferred), text of the HTML
-    description, and the unclamped title; clamped to 5000. `only` limits the HTML
-    work to the rows that need it."""
-    df = prepare_catalog(df)
+def _description_expr(k: Knobs, only: Column | None = None) -> Column:
     seo = F.when(k.prefer_seo_description, nonblank(trim_ws(P["seo"]["description"])))
     html = P["descriptionHtml"] if only is None else F.when(only, P["descriptionHtml"])
     body = nonblank(html_to_text(F.when(seo.isNull(), html)))
     chosen = F.coalesce(seo, body, nonblank(F.col("_title_raw")), F.lit(""))
-    return df.withColumn("description", clamp(chosen, MAX_LENGTHS["description"]))
+    return chosen
+
+
+def choose_descriptions(df: DataFrame, k: Knobs, only: Column | None = None) -> DataFrame:
+    """description: first non-empty of SEO text (when preferred), text of the HTML
+    description, and the unclamped title; clamped to 5000. `only` limits the HTML
+    work to the rows that need it."""
+    df = prepare_catalog(df).withColumn("_description", _description_expr(k, only))
+    return df.withColumn("description", clamp(F.col("_description"), MAX_LENGTHS["description"])).drop("_description")
+
+
+def _identifier_exprs() -> dict[str, Column]:
+    return {
+        "item_id": F.col("_item_num"),
+        "group_id": F.when(F.col("_product_num") != "", F.col("_product_num")).otherwise(F.col("_item_num")),
+        "gtin": clean_gtin(F.col("barcode")),
+        "_sku": nonblank(trim_ws(F.col("sku"))),
+    }
 
 
 def resolve_identifiers(df: DataFrame) -> DataFrame:
     """item_id, group_id (product id, else item id), gtin (valid barcode) and mpn
     (trimmed SKU when there is no GTIN)."""
-    df = prepare_catalog(df)
-    gtin = clean_gtin(F.col("barcode"))
-    sku = nonblank(trim_ws(F.col("sku")))
-    return df.withColumns(
-        {
-            "item_id": F.col("_item_num"),
-            "group_id": F.when(F.col("_product_num") != "", F.col("_product_num")).otherwise(F.col("_item_num")),
-            "gtin": gtin,
-            "mpn": F.when(gtin.isNull(), sku),
-        }
-    )
+    df = prepare_catalog(df).withColumns(_identifier_exprs())
+    return df.withColumn("mpn", F.when(F.col("gtin").isNull(), F.col("_sku"))).drop("_sku")
+
+
+def _brand_exprs(k: Knobs) -> dict[str, Column]:
+    return {
+        "_brand": F.coalesce(nonblank(F.col("_vendor")), nonblank(k.default_brand)),
+        "product_category": F.coalesce(
+            nonblank(trim_ws(P["category"]["fullName"])), nonblank(trim_ws(P["productType"]))
+        ),
+    }
 
 
 def resolve_brand_category(df: DataFrame, k: Knobs) -> DataFrame:
     """brand: vendor, else the default brand (clamped to 70); product_category:
     taxonomy name, else product type."""
-    df = prepare_catalog(df)
-    brand = F.coalesce(nonblank(F.col("_vendor")), nonblank(k.default_brand))
-    category = F.coalesce(nonblank(trim_ws(P["category"]["fullName"])), nonblank(trim_ws(P["productType"])))
-    return df.withColumns({"brand": clamp(brand, MAX_LENGTHS["brand"]), "product_category": category})
+    df = prepare_catalog(df).withColumns(_brand_exprs(k))
+    return df.withColumn("brand", clamp(F.col("_brand"), MAX_LENGTHS["brand"])).drop("_brand")
 
 
 def _general_format(v: Column) -> Column:
@@ -273,49 +298,54 @@ def _general_format(v: Column) -> Column:
     return F.when(v == F.lit(float("inf")), F.lit("inf")).otherwise(g)
 
 
-def derive_shipping(df: DataFrame) -> DataFrame:
-    """weight and item_weight_unit for a positive weight in a known unit; is_digital
-    from requiresShipping."""
+def _shipping_exprs() -> dict[str, Column]:
     w = F.col("inventoryItem")["measurement"]["weight"]
     unit = None
     for store_unit, abbr in WEIGHT_UNITS.items():
-        unit = (F.when(w["unit"] == store_unit, F.lit(abbr)) if unit is None else unit.when(w["unit"] == store_unit, F.lit(abbr)))
-    ok = F.coalesce(w["value"] > 0, F.lit(False)) & unit.isNotNull()
+        hit = w["unit"] == store_unit
+        unit = F.when(hit, F.lit(abbr)) if unit is None else unit.when(hit, F.lit(abbr))
+    ok = F.coalesce(w["value"] > 0, F.lit(False)) & w["unit"].isin(*WEIGHT_UNITS)
     ships = F.col("inventoryItem")["requiresShipping"]
-    return df.withColumns(
-        {
-            "weight": F.when(ok, _general_format(w["value"])),
-            "item_weight_unit": F.when(ok, unit),
-            "is_digital": _bool_text(~ships),
-        }
-    )
+    return {
+        "weight": F.when(ok, _general_format(w["value"])),
+        "item_weight_unit": F.when(ok, unit),
+        "is_digital": _bool_text(~ships),
+    }
+
+
+def derive_shipping(df: DataFrame) -> DataFrame:
+    """weight and item_weight_unit for a positive weight in a known unit; is_digital
+    from requiresShipping."""
+    return df.withColumns(_shipping_exprs())
+
+
+def _seller_exprs(k: Knobs) -> dict[str, Column]:
+    checkout = k.is_eligible_checkout
+    return {
+        "is_eligible_search": _bool_text(k.is_eligible_search),
+        "is_eligible_checkout": _bool_text(checkout),
+        "is_ads_eligible": _bool_text(k.is_ads_eligible),
+        "seller_name": nonblank(clamp(k.seller_name, MAX_LENGTHS["seller_name"])),
+        "seller_url": nonblank(k.seller_url),
+        "seller_privacy_policy": F.when(checkout, nonblank(k.seller_privacy_policy)),
+        "seller_tos": F.when(checkout, nonblank(k.seller_tos)),
+        "accepts_returns": _bool_text(k.accepts_returns),
+        "return_deadline_in_days": k.return_deadline_in_days,
+        "return_policy": nonblank(k.return_policy),
+        "condition": nonblank(k.condition),
+        "age_group": nonblank(k.age_group),
+        "gender": nonblank(k.gender),
+        "warning": nonblank(k.warning),
+        "age_restriction": k.age_restriction,
+        "target_countries": k.target_countries,
+        "store_country": nonblank(k.store_country),
+    }
 
 
 def add_seller_fields(df: DataFrame, k: Knobs) -> DataFrame:
     """Constant columns from the settings: eligibility, seller, returns, audience,
     countries. Privacy and terms URLs only when checkout is on."""
-    checkout = k.is_eligible_checkout
-    return df.withColumns(
-        {
-            "is_eligible_search": _bool_text(k.is_eligible_search),
-            "is_eligible_checkout": _bool_text(checkout),
-            "is_ads_eligible": _bool_text(k.is_ads_eligible),
-            "seller_name": nonblank(clamp(k.seller_name, MAX_LENGTHS["seller_name"])),
-            "seller_url": nonblank(k.seller_url),
-            "seller_privacy_policy": F.when(checkout, nonblank(k.seller_privacy_policy)),
-            "seller_tos": F.when(checkout, nonblank(k.seller_tos)),
-            "accepts_returns": _bool_text(k.accepts_returns),
-            "return_deadline_in_days": k.return_deadline_in_days,
-            "return_policy": nonblank(k.return_policy),
-            "condition": nonblank(k.condition),
-            "age_group": nonblank(k.age_group),
-            "gender": nonblank(k.gender),
-            "warning": nonblank(k.warning),
-            "age_restriction": k.age_restriction,
-            "target_countries": k.target_countries,
-            "store_country": nonblank(k.store_country),
-        }
-    )
+    return df.withColumns(_seller_exprs(k))
 
 
 def _override_value(value: Column, column: str) -> Column:
@@ -330,42 +360,68 @@ def _override_value(value: Column, column: str) -> Column:
     return value.try_cast(dtype)
 
 
-def apply_metafields(df: DataFrame, k: Knobs) -> DataFrame:
-    """Each non-empty (trimmed) metafield replaces its feed column, last of all;
-    values are clamped where the column has a length limit. Later slots win."""
+def _metafield_exprs(k: Knobs, columns: list[str]) -> tuple[dict[str, Column], dict[str, Column]]:
     targets = sorted(k.metafield_columns() & set(FEED_COLUMNS))
-    if not targets:
-        return df
     slots = min(k.metafield_slots, METAFIELD_SLOTS)
-    values = [nonblank(trim_ws(P[f"mf{i}"]["value"])) for i in range(slots)]
+    if not targets or not slots:
+        return {}, {}
+    values = {f"_mf{i}": nonblank(trim_ws(P[f"mf{i}"]["value"])) for i in range(slots)}
     out = {}
     for column in targets:
-        expr = F.col(column) if column in df.columns else F.lit(None).cast(FEED_NON_STRING.get(column, T.StringType()))
+        expr = F.col(column) if column in columns else F.lit(None).cast(FEED_NON_STRING.get(column, T.StringType()))
         for i in range(slots):
-            hit = F.coalesce(k.metafield_target(i) == column, F.lit(False)) & values[i].isNotNull()
-            expr = F.when(hit, _override_value(values[i], column)).otherwise(expr)
+            v = F.col(f"_mf{i}")
+            hit = F.coalesce(k.metafield_target(i) == column, F.lit(False)) & v.isNotNull()
+            expr = F.when(hit, _override_value(v, column)).otherwise(expr)
         out[column] = expr
-    return df.withColumns(out)
+    return values, out
+
+
+def apply_metafields(df: DataFrame, k: Knobs) -> DataFrame:
+    """Each non-empty (trimmed) metafield replaces its feed column, last of all;
+    values are clamped where the column has a length limit. Later slots win."""
+    df = prepare_catalog(df)
+    values, out = _metafield_exprs(k, df.columns)
+    if not out:
+        return df
+    return df.withColumns(values).withColumns(out).drop(*values)
 
 
 def feed_values(df: DataFrame, k: Knobs, rows: Column | None = None) -> DataFrame:
-    """Add the 44 feed columns to a prepared catalog frame (metafields applied last)."""
+    """Add the 44 feed columns to a catalog frame in three staged selects (metafields
+    applied last). `rows` limits the expensive description work to those rows."""
     df = prepare_catalog(df)
-    df = add_seller_fields(df, k)
-    df = resolve_identifiers(df)
-    df = df.withColumn("mpn", clamp(F.col("mpn"), MAX_LENGTHS["mpn"]))
-    df = compose_titles(df)
-    df = choose_descriptions(df, k, only=rows)
-    df = df.withColumn("url", add_variant_url(F.col("_store_url"), F.col("_item_num")))
-    df = resolve_brand_category(df, k)
-    df = select_images(df, k)
-    df = resolve_prices(df, k)
-    df = derive_availability(df, k)
-    df = pivot_options(df, k)
-    df = derive_shipping(df)
-    for column in ("review_count", "star_rating"):
-        df = df.withColumn(column, F.lit(None).cast("string"))
-    return apply_metafields(df, k)
+    stage_a: dict[str, Column] = {}
+    stage_a.update(_seller_exprs(k))
+    stage_a.update(_identifier_exprs())
+    stage_a.update(_title_exprs())
+    stage_a["_description"] = _description_expr(k, rows)
+    stage_a["url"] = add_variant_url(F.col("_store_url"), F.col("_item_num"))
+    stage_a.update(_brand_exprs(k))
+    stage_a.update(_image_exprs(k))
+    stage_a.update(_price_exprs(k))
+    stage_a.update(_availability_exprs(k))
+    stage_a.update(_option_raw_exprs())
+    stage_a.update(_shipping_exprs())
+    stage_a["review_count"] = F.lit(None).cast("string")
+    stage_a["star_rating"] = F.lit(None).cast("string")
+    values, _ = _metafield_exprs(k, FEED_COLUMNS)
+    stage_a.update(values)
+    df = df.withColumns(stage_a)
+
+    stage_b: dict[str, Column] = {
+        "mpn": clamp(F.when(F.col("gtin").isNull(), F.col("_sku")), MAX_LENGTHS["mpn"]),
+        "description": clamp(F.col("_description"), MAX_LENGTHS["description"]),
+        "brand": clamp(F.col("_brand"), MAX_LENGTHS["brand"]),
+        "item_group_title": _group_title_expr(),
+    }
+    stage_b.update(_option_exprs(k))
+    df = df.withColumns(stage_b)
+
+    _, overrides = _metafield_exprs(k, df.columns)
+    if overrides:
+        df = df.withColumns(overrides)
+    return df.drop("_sku", "_description", "_brand", "_color", "_size", "_material", *values)
 
 
 def map_catalog(df: DataFrame, k: Knobs, keys: tuple[str, ...] = ("snapshot_id",)) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+from feedloom.sources.staging import spread
 from feedloom.schema import CORE_PRODUCT_FIELDS, CORE_VARIANT_FIELDS, PRODUCT, SNAPSHOT_ROW, VARIANT
 
 # Hidden per-row identity used to break ties between exact copies of a row.
@@ -17,9 +18,10 @@ def file_row_id() -> Column:
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed variant snapshots with the explicit nested schema (never inferred)."""
+    """Read landed variant snapshots with the explicit nested schema (never inferred).
+    Small inputs are spread over all cores because mapping is CPU-heavy."""
     df = spark.read.schema(SNAPSHOT_ROW).parquet(path)
-    return df.select(*SNAPSHOT_ROW.fieldNames(), file_row_id().alias(ROW_ID))
+    return spread(df.select(*SNAPSHOT_ROW.fieldNames(), file_row_id().alias(ROW_ID)), ROW_ID)
 
 
 def _conform(c: Column, have: T.DataType, want: T.DataType, path: str, core: tuple[str, ...]) -> Column:
