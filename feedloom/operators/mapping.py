@@ -21,7 +21,6 @@ from feedloom.schema import (
     WEIGHT_UNITS,
 )
 
-P = F.col("product")
 
 # Skip rules in the order they are tested; the first failure names the row's skip code.
 SKIP_RULES = (
@@ -68,18 +67,18 @@ def prepare_catalog(df: DataFrame) -> DataFrame:
         return df
     stage1 = df.select(
         "*",
-        F.coalesce(F.upper(P["status"]) == "ACTIVE", F.lit(False)).alias("_active"),
-        F.coalesce(trim_ws(P["onlineStoreUrl"]), F.lit("")).alias("_store_url"),
+        F.coalesce(F.upper(F.col("product")["status"]) == "ACTIVE", F.lit(False)).alias("_active"),
+        F.coalesce(trim_ws(F.col("product")["onlineStoreUrl"]), F.lit("")).alias("_store_url"),
         extract_id(F.col("id")).alias("_item_num"),
-        extract_id(P["id"]).alias("_product_num"),
+        extract_id(F.col("product")["id"]).alias("_product_num"),
         parse_decimal(F.col("price")).alias("_price_dec"),
         parse_decimal(F.col("compareAtPrice")).alias("_compare_dec"),
         F.coalesce(trim_ws(F.col("image.url")), F.lit("")).alias("_variant_img"),
-        F.coalesce(trim_ws(P["featuredMedia"]["preview"]["image"]["url"]), F.lit("")).alias("_featured_img"),
-        F.coalesce(trim_ws(P["vendor"]), F.lit("")).alias("_vendor"),
-        F.coalesce(trim_ws(P["title"]), F.lit("")).alias("_pt"),
+        F.coalesce(trim_ws(F.col("product")["featuredMedia"]["preview"]["image"]["url"]), F.lit("")).alias("_featured_img"),
+        F.coalesce(trim_ws(F.col("product")["vendor"]), F.lit("")).alias("_vendor"),
+        F.coalesce(trim_ws(F.col("product")["title"]), F.lit("")).alias("_pt"),
         F.coalesce(trim_ws(F.col("title")), F.lit("")).alias("_vt"),
-        P["variantsCount"]["count"].alias("_n"),
+        F.col("product")["variantsCount"]["count"].alias("_n"),
         _options_kept(F.col("selectedOptions")).alias("_opts_kept"),
         F.col("title").alias("_raw_title"),
     )
@@ -97,13 +96,13 @@ def prepare_catalog(df: DataFrame) -> DataFrame:
 
 
 def _screen_code(k: Knobs) -> Column:
-    tags = F.coalesce(P["tags"], F.array().cast(T.ArrayType(T.StringType())))
+    tags = F.coalesce(F.col("product")["tags"], F.array().cast(T.ArrayType(T.StringType())))
     excluded = F.exists(
         tags, lambda t: F.coalesce(F.array_contains(k.exclude_tags, F.lower(trim_ws(t))), F.lit(False))
     )
     price = F.col("_price_dec")
     return (
-        F.when(P.isNull() | ~F.col("_active"), F.lit("not_active"))
+        F.when(F.col("product").isNull() | ~F.col("_active"), F.lit("not_active"))
         .when(F.col("_store_url") == "", F.lit("no_url"))
         .when(url_problem(F.col("_store_url")).isNotNull(), F.lit("bad_url"))
         .when(excluded, F.lit("excluded_tag"))
@@ -171,7 +170,7 @@ def _image_exprs(k: Knobs) -> dict[str, Column]:
     main = F.col("_main_img")
     featured = F.col("_featured_img")
     urls = F.transform(
-        F.coalesce(P["media"]["nodes"], F.array().cast(T.ArrayType(PREVIEW_IMAGE))),
+        F.coalesce(F.col("product")["media"]["nodes"], F.array().cast(T.ArrayType(PREVIEW_IMAGE))),
         lambda n: F.coalesce(trim_ws(n["preview"]["image"]["url"]), F.lit("")),
     )
     gallery = F.array_distinct(F.filter(urls, lambda u: (u != "") & (u != main)))
@@ -243,8 +242,8 @@ def compose_titles(df: DataFrame) -> DataFrame:
 
 
 def _description_expr(k: Knobs, only: Column | None = None) -> Column:
-    seo = F.when(k.prefer_seo_description, nonblank(trim_ws(P["seo"]["description"])))
-    html = P["descriptionHtml"] if only is None else F.when(only, P["descriptionHtml"])
+    seo = F.when(k.prefer_seo_description, nonblank(trim_ws(F.col("product")["seo"]["description"])))
+    html = F.col("product")["descriptionHtml"] if only is None else F.when(only, F.col("product")["descriptionHtml"])
     body = nonblank(html_to_text(F.when(seo.isNull(), html)))
     chosen = F.coalesce(seo, body, nonblank(F.col("_title_raw")), F.lit(""))
     return chosen
@@ -278,7 +277,7 @@ def _brand_exprs(k: Knobs) -> dict[str, Column]:
     return {
         "_brand": F.coalesce(nonblank(F.col("_vendor")), nonblank(k.default_brand)),
         "product_category": F.coalesce(
-            nonblank(trim_ws(P["category"]["fullName"])), nonblank(trim_ws(P["productType"]))
+            nonblank(trim_ws(F.col("product")["category"]["fullName"])), nonblank(trim_ws(F.col("product")["productType"]))
         ),
     }
 
@@ -365,7 +364,7 @@ def _metafield_exprs(k: Knobs, columns: list[str]) -> tuple[dict[str, Column], d
     slots = min(k.metafield_slots, METAFIELD_SLOTS)
     if not targets or not slots:
         return {}, {}
-    values = {f"_mf{i}": nonblank(trim_ws(P[f"mf{i}"]["value"])) for i in range(slots)}
+    values = {f"_mf{i}": nonblank(trim_ws(F.col("product")[f"mf{i}"]["value"])) for i in range(slots)}
     out = {}
     for column in targets:
         expr = F.col(column) if column in columns else F.lit(None).cast(FEED_NON_STRING.get(column, T.StringType()))

@@ -19,7 +19,6 @@ from feedloom.operators.validation import validate_feed
 from feedloom.plans.landed import Landed
 from feedloom.schema import FEED_COLUMNS
 
-P = F.col("product")
 ROW = ("seq", "snapshot_id")
 
 
@@ -34,9 +33,9 @@ def normalize_money(spark: SparkSession, folder: str) -> DataFrame:
 def html_to_text_query(spark: SparkSession, folder: str) -> DataFrame:
     """Plain text of each product's HTML description per snapshot (from the product's
     lowest-seq row). Aggregating first means the HTML work runs once per product."""
-    df = Landed(spark, folder).snapshots().filter(P["id"].isNotNull())
-    firsts = df.groupBy("snapshot_id", P["id"].alias("product_id")).agg(
-        F.min_by(P["descriptionHtml"], F.col("seq")).alias("html")
+    df = Landed(spark, folder).snapshots().filter(F.col("product")["id"].isNotNull())
+    firsts = df.groupBy("snapshot_id", F.col("product")["id"].alias("product_id")).agg(
+        F.min_by(F.col("product")["descriptionHtml"], F.col("seq")).alias("html")
     )
     return firsts.select("snapshot_id", "product_id", html_to_text(F.col("html")).alias("text"))
 
@@ -44,14 +43,14 @@ def html_to_text_query(spark: SparkSession, folder: str) -> DataFrame:
 def clamp_text(spark: SparkSession, folder: str) -> DataFrame:
     """Product title (150), vendor (70) and SKU (70) clamped with an ellipsis."""
     df = Landed(spark, folder).snapshots()
-    return df.select(*ROW, clamp(P["title"], 150).alias("title"), clamp(P["vendor"], 70).alias("vendor"),
+    return df.select(*ROW, clamp(F.col("product")["title"], 150).alias("title"), clamp(F.col("product")["vendor"], 70).alias("vendor"),
                      clamp(F.col("sku"), 70).alias("sku"))
 
 
 def extract_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric ids of the variant and product global ids."""
     df = Landed(spark, folder).snapshots()
-    return df.select(*ROW, extract_id(F.col("id")).alias("variant_num"), extract_id(P["id"]).alias("product_num"))
+    return df.select(*ROW, extract_id(F.col("id")).alias("variant_num"), extract_id(F.col("product")["id"]).alias("product_num"))
 
 
 def clean_gtins(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,16 +64,16 @@ def audit_urls(spark: SparkSession, folder: str) -> DataFrame:
     df = Landed(spark, folder).snapshots()
     return df.select(
         *ROW,
-        url_problem(P["onlineStoreUrl"]).alias("store_url_problem"),
+        url_problem(F.col("product")["onlineStoreUrl"]).alias("store_url_problem"),
         url_problem(F.col("image.url")).alias("image_url_problem"),
-        url_problem(P["featuredMedia"]["preview"]["image"]["url"]).alias("featured_url_problem"),
+        url_problem(F.col("product")["featuredMedia"]["preview"]["image"]["url"]).alias("featured_url_problem"),
     )
 
 
 def add_variant_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Store URL with the variant parameter added."""
     df = Landed(spark, folder).snapshots()
-    return df.select(*ROW, add_variant_url(trim_ws(P["onlineStoreUrl"]), extract_id(F.col("id"))).alias("url"))
+    return df.select(*ROW, add_variant_url(trim_ws(F.col("product")["onlineStoreUrl"]), extract_id(F.col("id"))).alias("url"))
 
 
 def redact_secrets(spark: SparkSession, folder: str, literals: tuple[str, ...] = ()) -> DataFrame:
