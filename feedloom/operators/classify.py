@@ -32,6 +32,9 @@ def mapped_rows(df: DataFrame, k: Knobs) -> DataFrame:
     """Screen every row, attach the feed values and the validation problems
     (problems only for rows that pass screening)."""
     df = k.attach(df) if "profile" not in df.columns else df
+    if ROW_ID not in df.columns:
+        # in-memory input: a generated id, fixed once the mapped rows are staged
+        df = df.withColumn(ROW_ID, F.monotonically_increasing_id())
     screened = screen_variants(df, k)
     passing = F.col("skip_code").isNull()
     mapped = feed_values(screened, k, rows=passing)
