@@ -182,4 +182,4 @@ def current_published(spark: SparkSession, out_dir: str, batch: object) -> str |
     live = [r for r in runs if files.exists(spark, f"{r}/{PUBLISHED_MARKER}")]
     if not live:
         return None
-    return live[-1]
+    return f"{out_dir}/runs/{batch}/{live[-1].rsplit('/', 1)[-1]}"

@@ -85,7 +85,9 @@ def read_feed(spark, paths: list[str], fmt: str) -> DataFrame:
     if fmt in ("csv.gz", "tsv.gz"):
         opts = csv_options("," if fmt == "csv.gz" else "\t")
         opts.pop("compression")
-        return spark.read.schema(FLAT_FEED_SCHEMA).options(**opts).csv(paths)
+        back = spark.read.schema(FLAT_FEED_SCHEMA).options(**opts).csv(paths)
+        # an empty field means absent, which the all-string form writes as ''
+        return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in FEED_COLUMNS])
     return spark.read.schema(FLAT_FEED_SCHEMA).parquet(*paths)
 
 
