@@ -213,3 +213,37 @@ def dedupe_items(spark: SparkSession, folder: str) -> DataFrame:
     return c.select(*ROW, "item_id", (F.col("outcome") == "written").alias("is_first"))
 
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+EXTRACT_IDS_SQL = r"""
+SELECT seq, snapshot_id,
+  CASE WHEN regexp_matches(coalesce(id, ''), '(?s)/([0-9]+)([?#].*)?$')
+       THEN regexp_extract(coalesce(id, ''), '(?s)/([0-9]+)([?#].*)?$', 1)
+       WHEN regexp_matches(string_split(coalesce(id, ''), '/')[-1], '^[0-9]+$')
+       THEN string_split(coalesce(id, ''), '/')[-1] ELSE '' END AS variant_num,
+  CASE WHEN regexp_matches(coalesce(product.id, ''), '(?s)/([0-9]+)([?#].*)?$')
+       THEN regexp_extract(coalesce(product.id, ''), '(?s)/([0-9]+)([?#].*)?$', 1)
+       WHEN regexp_matches(string_split(coalesce(product.id, ''), '/')[-1], '^[0-9]+$')
+       THEN string_split(coalesce(product.id, ''), '/')[-1] ELSE '' END AS product_num
+FROM variant_snapshots
+"""
+
+MASK_DOMAINS_SQL = r"""
+WITH h AS (
+  SELECT page_id, url,
+    CASE WHEN position('://' IN url) > 0 THEN regexp_extract(url, '://([^/?#]*)', 1) ELSE url END AS host
+  FROM pages
+), p AS (
+  SELECT page_id, url,
+    CASE WHEN position('.' IN host) > 0 THEN substr(host, 1, position('.' IN host) - 1) ELSE host END AS head,
+    CASE WHEN position('.' IN host) > 0 THEN substr(host, position('.' IN host) + 1) ELSE '' END AS tail
+  FROM h
+)
+SELECT page_id,
+  CASE WHEN url IS NULL THEN NULL ELSE
+    (CASE WHEN length(head) <= 4 THEN substr(head, 1, 1) || '***'
+          ELSE substr(head, 1, 2) || '***' || substr(head, length(head) - 1, 2) END)
+    || (CASE WHEN tail <> '' THEN '.' || tail ELSE '' END) END AS masked
+FROM p
+"""

@@ -246,3 +246,32 @@ def skip_unchanged_publish(spark: SparkSession, folder: str) -> DataFrame:
         "snapshot_id", "profile", "guard_passed", "unchanged",
         (F.col("guard_passed") & ~(F.col("unchanged") & skipping)).alias("published"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+LATE_ARRIVALS_SQL = """
+WITH done AS (
+  SELECT snapshot_id, min(marked_at) AS completed_at
+  FROM snapshot_markers WHERE status = 'complete' GROUP BY snapshot_id
+)
+SELECT v.snapshot_id,
+       bool_or(d.completed_at IS NOT NULL) AS complete,
+       count(*) AS rows,
+       count(*) FILTER (WHERE v.landed_at > d.completed_at) AS late_rows,
+       max(v.landed_at) AS last_landed_at
+FROM variant_snapshots v LEFT JOIN done d USING (snapshot_id)
+GROUP BY v.snapshot_id
+"""
+
+LOAD_BASELINE_STATE_SQL = """
+WITH newest AS (
+  SELECT * FROM state_manifests ORDER BY run_id DESC LIMIT 1
+), usable AS (
+  SELECT run_id FROM newest
+  WHERE version = 2 AND generated_at IS NOT NULL AND content_sha256 IS NOT NULL
+)
+SELECT DISTINCT item_id,
+       coalesce(availability, '') AS availability, coalesce(price, '') AS price,
+       coalesce(sale_price, '') AS sale_price, coalesce(title, '') AS title, coalesce(group_id, '') AS group_id
+FROM feed_state WHERE run_id IN (SELECT run_id FROM usable)
+"""
