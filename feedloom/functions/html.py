@@ -25,10 +25,30 @@ def _unescape(texts: pd.Series) -> pd.Series:
     return texts.map(lambda v: html.unescape(v) if isinstance(v, str) else None)
 
 
+# Frequent references decoded natively; their values come from html.unescape itself.
+# "&amp;" is decoded last so that "&amp;lt;" stays "&lt;" as one decoding pass gives.
+COMMON_REFERENCES = (
+    "&lt;", "&gt;", "&quot;", "&apos;", "&#39;", "&nbsp;", "&middot;", "&copy;", "&reg;", "&trade;", "&times;",
+    "&eacute;", "&egrave;", "&hellip;", "&mdash;", "&ndash;", "&rsquo;", "&lsquo;", "&rdquo;", "&ldquo;",
+    "&deg;", "&#8217;", "&#8216;", "&#8220;", "&#8221;", "&#8211;", "&#8212;", "&#8230;",
+)
+_DECODED = {ref: html.unescape(ref) for ref in COMMON_REFERENCES}
+
+
 def decode_entities(c: Column) -> Column:
-    """Decode named and numeric character references."""
-    has_ref = F.instr(c, "&") > 0
-    return F.coalesce(_unescape(F.when(has_ref, c)), c)
+    """Decode named and numeric character references exactly as html.unescape does.
+
+    When every '&' of a value starts one of the common references, plain
+    replacements give the same text; any other value goes through the UDF."""
+    native = c
+    leftover = c
+    for ref, text in _DECODED.items():
+        native = F.replace(native, F.lit(ref), F.lit(text))
+        leftover = F.replace(leftover, F.lit(ref), F.lit(""))
+    native = F.replace(native, F.lit("&amp;"), F.lit("&"))
+    leftover = F.replace(leftover, F.lit("&amp;"), F.lit(""))
+    needs_udf = F.instr(leftover, "&") > 0
+    return F.when(F.instr(c, "&") == 0, c).when(~needs_udf, native).otherwise(_unescape(F.when(needs_udf, c)))
 
 
 def html_to_text(c: Column) -> Column:

@@ -129,3 +129,16 @@ def test_redact_literals(spark):
 
 def test_trim_unicode(spark):
     assert one(spark, trim_ws, "　 ab c \u0085\x1f") == "ab c"
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["a &amp;lt; b", "&copy2024 &amp; more", "&lt;b&gt; &#8217;s &eacute;", "x & y", "&amp;amp;", "&#x27;q&#39;",
+     "&notanentity; &amp;", "Caf&eacute; &middot; &nbsp;", "&#128; &#0;", "&AMP; &Amp;"],
+)
+def test_entity_decoding_equals_stdlib(spark, text):
+    import html as std
+
+    from feedloom.functions.html import decode_entities
+
+    assert one(spark, decode_entities, text) == std.unescape(text)
