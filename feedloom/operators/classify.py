@@ -46,19 +46,19 @@ def first_valid(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
     valid = F.col("skip_code").isNull() & (F.size(F.col("problems")) == 0)
     return (
         checked.filter(valid)
-        .groupBy(*keys, "profile", "item_id")
+        .groupBy(*keys, "profile", F.col("item_id").alias("_dkey"))
         .agg(F.min(_order()).alias("_first"))
-        .withColumn("_salt", F.lit(0))
     )
 
 
 def classify_mapped(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Outcome, reason_code and reason for mapped rows."""
     valid = F.col("skip_code").isNull() & (F.size(F.col("problems")) == 0)
-    salt = F.when(valid, F.lit(0)).otherwise(F.pmod(F.xxhash64(F.col("seq"), F.col(ROW_ID)), F.lit(SALT_BUCKETS)) + 1)
-    joined = checked.withColumn("_salt", salt).join(
-        first_valid(checked, keys), [*keys, "profile", "item_id", "_salt"], "left"
-    )
+    # Rejected rows never match; their key is a sentinel (ids never start with
+    # U+0000) spread over many values, so they do not pile up on one empty id.
+    spread = F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(F.col("seq"), F.col(ROW_ID)), F.lit(SALT_BUCKETS)).cast("string"))
+    dkey = F.when(valid, F.col("item_id")).otherwise(spread)
+    joined = checked.withColumn("_dkey", dkey).join(first_valid(checked, keys), [*keys, "profile", "_dkey"], "left")
     is_first = F.coalesce(_order() == F.col("_first"), F.lit(False))
     outcome = (
         F.when(F.col("skip_code").isNotNull(), F.lit("skipped"))
@@ -76,7 +76,7 @@ def classify_mapped(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
         .otherwise(reason_code)
     )
     return joined.withColumns({"outcome": outcome, "reason_code": reason_code, "reason": reason}).drop(
-        "_salt", "_first"
+        "_dkey", "_first"
     )
 
 
