@@ -3,7 +3,7 @@
 1. Classify the snapshot's rows and stage the result once (Parquet); every later
    step reads the staged table.
 2. Audit: count outcomes and decide the guard before anything is written to the
-   feed location. Only one-row aggregates reach the driver.
+   feed location. Only one-row aggregates reach the Spark driver.
 3. Write all rejects (even for a refused run) and the feed shards into the run's
    own folder, then publish by writing the run's `_PUBLISHED` marker last. A
    refused or failed run writes no marker, so the previous published run stays
