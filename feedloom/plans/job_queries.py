@@ -7,14 +7,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from feedloom.operators.changes import baseline_state, snapshot_state
+from feedloom.operators.changes import baseline_state, content_digest, snapshot_state
 from feedloom.operators.classify import classify_rows
 from feedloom.operators.quality import reject_rows
 from feedloom.plans.feed_job import RunResult, publish_snapshot
 from feedloom.plans.landed import Landed
 from feedloom.schema import FEED_COLUMNS, FORMAT_SUFFIX
 from feedloom.sources.exports import read_bulk_export, read_paged_export
-from feedloom.sources.staging import scratch_path
+from feedloom.sources.catalog import file_row_id
+from feedloom.sources.staging import materialize, scratch_path
 from feedloom.sources.state import ITEM_SCHEMA, write_state
 from feedloom.sources.writers import read_feed, write_feed, write_rejects
 
@@ -64,10 +65,9 @@ def write_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
 def save_feed_state(spark: SparkSession, folder: str) -> DataFrame:
     """State of snapshot 20261201 saved as the next baseline, read back."""
     t = Landed(spark, folder)
-    state = snapshot_state(_written_of(t, "default", DEFAULT_SNAPSHOT)).drop("snapshot_id")
-    from feedloom.operators.changes import content_digest
-
-    digest_rows = content_digest(_written_of(t, "default", DEFAULT_SNAPSHOT)).collect()
+    written = materialize(_written_of(t, "default", DEFAULT_SNAPSHOT), "written")
+    state = snapshot_state(written).drop("snapshot_id")
+    digest_rows = content_digest(written).collect()
     digest = digest_rows[0]["digest"] if digest_rows else ""
     state_dir = scratch_path(spark, "state")
     manifest = write_state(state, state_dir, DEFAULT_SNAPSHOT, digest).collect()[0]
@@ -169,7 +169,5 @@ def publish_from_paged_export(spark: SparkSession, folder: str) -> DataFrame:
     """The feed job on each landed paged export, nodes in page order."""
     t = Landed(spark, folder)
     pages = t.table("page_responses")
-    from feedloom.sources.catalog import file_row_id
-
     catalog = read_paged_export(pages.withColumn("_rid", file_row_id()))
     return _export_runs(spark, folder, catalog, "export_id")

@@ -75,3 +75,13 @@ def remove_own(spark: SparkSession, path: str) -> None:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def copy(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy one small file."""
+    jvm = spark.sparkContext._jvm
+    fs_src, s = _fs(spark, src)
+    fs_dst, d = _fs(spark, dst)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    if not jvm.org.apache.hadoop.fs.FileUtil.copy(fs_src, s, fs_dst, d, False, conf):
+        raise OSError(f"could not copy {src} to {dst}")

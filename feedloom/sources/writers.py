@@ -58,6 +58,7 @@ def write_feed(rows: DataFrame, folder: str, fmt: str, shard_count: int, base_na
     else:
         writer.option("compression", "zstd").parquet(staging)
     paths = []
+    empty_parquet = None
     for shard in range(shard_count):
         target = f"{folder}/{shard_file_name(base, shard, shard_count)}"
         parts = files.list_files(spark, f"{staging}/_shard={shard}")
@@ -66,9 +67,11 @@ def write_feed(rows: DataFrame, folder: str, fmt: str, shard_count: int, base_na
         if parts:
             files.rename(spark, parts[0], target)
         elif fmt == "parquet":
-            blank = f"{staging}/_empty_{shard}"
-            spark.createDataFrame([], FLAT_FEED_SCHEMA).coalesce(1).write.option("compression", "zstd").parquet(blank)
-            files.rename(spark, files.list_files(spark, blank)[0], target)
+            if empty_parquet is None:
+                blank = f"{staging}/_empty"
+                spark.createDataFrame([], FLAT_FEED_SCHEMA).coalesce(1).write.option("compression", "zstd").parquet(blank)
+                empty_parquet = files.list_files(spark, blank)[0]
+            files.copy(spark, empty_parquet, target)
         else:
             files.write_bytes(spark, target, _empty_shard_bytes(fmt))
         paths.append(target)
