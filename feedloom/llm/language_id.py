@@ -139,28 +139,34 @@ def train_on(docs: DataFrame, per_language: int = 300) -> tuple[list[str], Weigh
     return fit([r.text for r in rows], [r.lang for r in rows]) if rows else ([UNKNOWN], initial(1))
 
 
-def with_language(docs: DataFrame, model: tuple[list[str], Weights]) -> DataFrame:
-    """Add `lang_pred` and `score` to rows with a text, keeping all their columns.
+def with_language(docs: DataFrame, model: tuple[list[str], Weights], label_as: str = "lang_pred", score_as: str = "score") -> DataFrame:
+    """Add the language and its probability to rows with a text, keeping all their columns.
 
     Null texts and texts without a letter are `und` with score 0. Columns of these names
     are replaced; repeated rows are labelled alike."""
-    names, weights = model
-    docs = docs.drop("lang_pred", "score")
+    languages, weights = model
+    docs = docs.drop(label_as, score_as)
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    schema = docs.withColumn("lang_pred", F.lit("")).withColumn("score", F.lit(0.0)).schema
+    schema = docs.withColumn(label_as, F.lit("")).withColumn(score_as, F.lit(0.0)).schema
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch):
                 chance = document_probabilities(weights, rows.column("text"))
                 best, some = chance.argmax(1), rows.column(rows.num_columns - 1).to_numpy(zero_copy_only=False)
-                label = pa.array([names[b] if s else UNKNOWN for b, s in zip(best, some, strict=True)])
+                label = pa.array([languages[b] if s else UNKNOWN for b, s in zip(best, some, strict=True)])
                 score = np.where(some, np.clip(chance.max(1), 0, 1), 0.0)
                 yield pa.RecordBatch.from_arrays([*rows.columns[:-1], label, pa.array(score, pa.float64())], schema.names)
 
     return docs.withColumn("_lettered", lettered).mapInArrow(label, schema)
 
 
+def drop_unreadable(docs: DataFrame) -> DataFrame:
+    """Documents in a known language, with all their columns; those labelled `und` go."""
+    labelled = with_language(docs, train_on(docs), "_language", "_certainty")
+    return labelled.where(F.col("_language") != UNKNOWN).select(docs.columns)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, from its text alone."""
     docs = documents(spark, folder)
