@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from feedloom.llm.staging import documents, materialize
 from feedloom.llm.suffix_order import suffix_order
-from feedloom.llm.text import prefix_hash, slices, span_hash, utf8
+from feedloom.llm.text import prefix_hash, rolling_hash, slices, span_hash, utf8
 
 LENGTH = 100
 ANCHOR = 24
@@ -52,18 +52,18 @@ def pieces(column: pa.Array) -> tuple[np.ndarray, ...]:
     if len(data) < LENGTH:
         return none.astype("u8"), none.astype("u8"), none, none, none
     sums = prefix_hash(data)
-    place = np.arange(len(data) - ANCHOR + 1)
-    hashes = span_hash(sums, place, place + ANCHOR)
-    anchor = (least_in_window((hashes & _HIGH) | place.astype("u8"), LENGTH - ANCHOR + 1) & ~_HIGH).astype("i8")
-    owner = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    start = np.flatnonzero(owner[: len(anchor)] == owner[LENGTH - 1 :])
-    anchor, owner = anchor[start], owner[start]
-    new = np.ones(len(start), bool)
-    new[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
-    first = np.flatnonzero(new)
-    n = np.diff(np.append(first, len(start)))
-    begin = start[first]
-    return hashes[anchor[first]], span_hash(sums, begin, begin + n + LENGTH - 1), owner[first], begin - at[owner[first]], n
+    hashes = rolling_hash(sums, ANCHOR)
+    place = np.arange(len(hashes), dtype="u8")
+    anchor = least_in_window((hashes & _HIGH) | place, LENGTH - ANCHOR + 1)
+    whole = np.ones(len(anchor), bool)
+    for end in at[1:].tolist():
+        whole[max(0, end - LENGTH + 1) : end] = False
+    new = whole.copy()
+    new[1:] &= (anchor[1:] != anchor[:-1]) | ~whole[:-1]
+    begin = np.flatnonzero(new)
+    owner = np.searchsorted(at, begin, "right") - 1
+    n = np.minimum(np.append(begin[1:], len(data)), at[owner + 1] - LENGTH + 1) - begin
+    return hashes[(anchor[begin] & ~_HIGH).astype("i8")], span_hash(sums, begin, begin + n + LENGTH - 1), owner, begin - at[owner], n
 
 
 def all_pieces(rows: DataFrame) -> DataFrame:

@@ -53,15 +53,30 @@ class Queues:
         return np.frombuffer(self.file.read(8 * chunk[1]), "i8")
 
     def arrivals(self, symbol: int) -> Iterator[np.ndarray]:
-        """Chunks in order of arrival, with those that arrive meanwhile."""
+        """Positions in order of arrival, with those that arrive meanwhile."""
         i = 0
         while i < len(self.chunks[symbol]):
-            yield self.read(symbol, i)
-            i += 1
+            waiting = range(i, len(self.chunks[symbol]))
+            for run in self.runs(symbol, waiting):
+                yield np.concatenate([self.read(symbol, k) for k in run])
+            i = waiting.stop
 
     def backwards(self, symbol: int) -> Iterator[np.ndarray]:
-        for i in range(len(self.chunks[symbol]) - 1, -1, -1):
-            yield self.read(symbol, i)[::-1]
+        for run in self.runs(symbol, range(len(self.chunks[symbol]) - 1, -1, -1)):
+            yield np.concatenate([self.read(symbol, k)[::-1] for k in run])
+
+    def runs(self, symbol: int, chunks: range) -> Iterator[list[int]]:
+        """Neighbouring chunks that together fit memory."""
+        run, size = [], 0
+        for k in chunks:
+            chunk = self.chunks[symbol][k]
+            size += len(chunk) if isinstance(chunk, np.ndarray) else chunk[1]
+            if run and size > self.limit:
+                yield run
+                run, size = [], 0
+            run.append(k)
+        if run:
+            yield run
 
 
 def is_smaller(text: np.ndarray) -> np.ndarray:

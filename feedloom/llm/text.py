@@ -75,6 +75,12 @@ def span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
     return mix((sums[end] - sums[start]) * down[start] + (end - start).astype("u8"))
 
 
+def rolling_hash(sums: np.ndarray, width: int) -> np.ndarray:
+    """`span_hash` of the spans of `width` bytes at every position."""
+    _, down = powers(len(sums))
+    return mix((sums[width:] - sums[:-width]) * down[: len(sums) - width] + np.uint64(width))
+
+
 @dataclass
 class Words:
     """Words of a slice: byte spans, 64-bit hashes, and for each document where its words begin."""
