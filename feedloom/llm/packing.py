@@ -73,10 +73,10 @@ def pack_documents(docs: DataFrame, ranks: bytes, length: int = 1024) -> DataFra
     empty table gives no pieces. Columns other than doc_id and text are ignored."""
     stream = materialize(token_stream(docs, ranks), "tokens")
     totals = stream.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
-    # One row per partition of the input.
+    # One row per partition of the input, so it fits one task and a broadcast.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     base = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
-    placed = stream.join(base, "part").select("doc_id", "ids", "doc_tokens", (F.col("at") + F.col("base")).alias("at"))
+    placed = stream.join(F.broadcast(base), "part").select("doc_id", "ids", "doc_tokens", (F.col("at") + F.col("base")).alias("at"))
     return placed.mapInArrow(functools.partial(cut, length), PIECES)
 
 
