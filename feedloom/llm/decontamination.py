@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedloom.llm.staging import documents, table
-from feedloom.llm.text import SPACES, distinct_shingles, slices, split_words
+from feedloom.llm.staging import documents, in_small_batches, table
+from feedloom.llm.text import SPACES, distinct_shingles, shingle_sets, slices, split_words
 
 BLOCK_BYTES = 16 << 20
 MATCHES = "doc_id long, item_id long, shared long, item_shingles long, containment double"
@@ -34,7 +34,7 @@ class SizeClass:
 
 def size_classes(texts: list[str | None], share: float, width: int) -> tuple[list[SizeClass], np.ndarray, np.ndarray]:
     """Size classes by powers of two; sizes and required overlaps by item."""
-    hashes, first = distinct_shingles(split_words(pa.array(texts, pa.string()), SPACES), width)
+    hashes, first = shingle_sets(pa.array(texts, pa.string()), width)
     sizes = np.diff(first)
     needed = np.ceil(sizes * share - 1e-9).astype("i8")
     item = np.repeat(np.arange(len(sizes)), sizes)
@@ -120,7 +120,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, share: float = 0.75, wi
                     clean[contained(rows.column("text"), *sketches, width)[0]] = False
                     yield rows.filter(pa.array(clean))
 
-        docs = docs.mapInArrow(keep, docs.schema)
+        docs = in_small_batches(docs).mapInArrow(keep, docs.schema)
     return docs
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedloom.llm.staging import documents
+from feedloom.llm.staging import documents, in_small_batches
 from feedloom.llm.text import slices, utf8
 from feedloom.llm.training import Weights, adam, remainder, sigmoid, spread_sample
 
@@ -145,7 +145,7 @@ def with_language(docs: DataFrame, model: tuple[list[str], Weights], label_as: s
     Null texts and texts without a letter are `und` with score 0. Columns of these names
     are replaced; repeated rows are labelled alike."""
     languages, weights = model
-    docs = docs.drop(label_as, score_as)
+    docs = in_small_batches(docs).drop(label_as, score_as)
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     schema = docs.withColumn(label_as, F.lit("")).withColumn(score_as, F.lit(0.0)).schema
 

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.llm.components import components
-from feedloom.llm.staging import documents, lists, materialize
-from feedloom.llm.text import SPACES, distinct_shingles, mix, slices, split_words
+from feedloom.llm.staging import documents, in_small_batches, lists, materialize
+from feedloom.llm.text import SPACES, distinct_shingles, mix, shingle_sets, slices, split_words
 
 BANDS, DEPTH = 28, 3
 GROUPS = 64
@@ -63,7 +63,7 @@ def signed(docs: DataFrame) -> DataFrame:
             for rows in slices(batch):
                 yield pa.RecordBatch.from_arrays([*rows.columns, *signatures(rows.column("text"))], schema.names)
 
-    return materialize(docs.mapInArrow(sign, schema).withColumn("_row", F.monotonically_increasing_id()), "signed")
+    return materialize(in_small_batches(docs).mapInArrow(sign, schema).withColumn("_row", F.monotonically_increasing_id()), "signed")
 
 
 def alike(a: np.ndarray, b: np.ndarray) -> bool:
@@ -82,7 +82,7 @@ def verify(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch):
-                (x, fx), (y, fy) = (distinct_shingles(split_words(rows.column(c), SPACES)) for c in ("text", "other"))
+                (x, fx), (y, fy) = (shingle_sets(rows.column(c)) for c in ("text", "other"))
                 good = [alike(x[fx[i] : fx[i + 1]], y[fy[i] : fy[i + 1]]) for i in range(rows.num_rows)]
                 yield rows.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
@@ -131,7 +131,7 @@ def candidates(points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def bucket_links(rows: pd.DataFrame) -> pd.DataFrame:
     """Links that join the components of one bucket, as few as connect them."""
-    sets, first = distinct_shingles(split_words(pa.array(rows["text"], pa.large_string()), SPACES))
+    sets, first = shingle_sets(pa.array(rows["text"], pa.large_string()))
     owner = np.repeat(np.arange(len(rows)), np.diff(first))
     points = np.bincount(owner * GROUPS + (sets % np.uint64(GROUPS)).astype("i8"), minlength=len(rows) * GROUPS).reshape(-1, GROUPS).astype("i4")
     group = np.unique(rows["component"], return_inverse=True)[1]

@@ -18,7 +18,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from feedloom.llm.staging import documents, materialize
+from feedloom.llm.staging import documents, in_small_batches, materialize
 from feedloom.llm.text import slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,7 +47,7 @@ def token_stream(docs: DataFrame, ranks: bytes) -> DataFrame:
                 at += int(sizes.sum())
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(sizes), pa.array(np.full(len(ids), part, "i4")), pa.array(before)], ["doc_id", "ids", "doc_tokens", "part", "at"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, STREAM)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, STREAM)
 
 
 def cut(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

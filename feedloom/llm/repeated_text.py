@@ -23,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.llm.staging import documents, materialize
+from feedloom.llm.staging import documents, in_small_batches, materialize
 from feedloom.llm.suffix_order import suffix_order
 from feedloom.llm.text import prefix_hash, rolling_hash, slices, span_hash, utf8
 
 LENGTH = 100
 ANCHOR = 24
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 MANY = 2000
 PIECES = "anchor long, content long, row long, place long"
 _STEP = 128
@@ -179,7 +179,7 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     order in the input, so a repeated row repeats its first. An empty table gives no rows.
     `docs` is read several times and must give its rows in the same partitions each time, as
     files do."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = in_small_batches(docs).withColumn("_row", F.monotonically_increasing_id())
     found = repeated_starts(rows).groupBy("row").agg(F.collect_list("place").alias("_places"))
     schema = StructType([*docs.schema, *StructType.fromDDL("_spans array<struct<start: long, stop: long>>")])
     names, kind = docs.columns, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))

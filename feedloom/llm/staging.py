@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.sources.staging import materialize, scratch_path
 
-__all__ = ["documents", "lists", "materialize", "scratch_path", "table"]
+__all__ = ["documents", "in_small_batches", "lists", "materialize", "scratch_path", "table"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +19,17 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "documents")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have this session pass rows to Python in batches of 1,000 at most.
+
+    Texts run to many kilobytes, and a task holds several batches in and out of the JVM at
+    once; at Spark's default of 10,000 rows they'd take hundreds of megabytes."""
+    conf, size = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(size, "10000")) <= 1000:
+        conf.set(size, "1000")
+    return docs
+
+
 def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """An Arrow list column from flat values and offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _WEIGHTS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], "u8")
@@ -45,14 +45,21 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         start = stop
 
 
+def _steps(n: int) -> dict[str, np.ndarray]:
+    found = {"up": np.full(n, _BASE), "down": np.full(n, _INVERSE)}
+    for steps in found.values():
+        steps[0] = 1
+        np.multiply.accumulate(steps, out=steps)
+    return found
+
+
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n of the hash base and of its inverse, modulo 2**64."""
-    if len(_powers.get("up", ())) <= n:
-        for name, base in (("up", _BASE), ("down", _INVERSE)):
-            steps = np.full(max(n + 1, SLICE_BYTES * 2), base)
-            steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
-    return _powers["up"], _powers["down"]
+    if not _powers:
+        _powers.update(_steps(SLICE_BYTES * 2))
+    # Longer tables, for a single very long text, aren't kept.
+    kept = _powers if n < SLICE_BYTES * 2 else _steps(n + 1)
+    return kept["up"], kept["down"]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -143,3 +150,11 @@ def distinct_shingles(words: Words, width: int = 5) -> tuple[np.ndarray, np.ndar
     keep[1:] = (hashes[1:] != hashes[:-1]) | (document[1:] != document[:-1])
     hashes, document = hashes[keep], document[keep]
     return hashes, np.searchsorted(document, np.arange(len(words.counts) + 1))
+
+
+def shingle_sets(column: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """`distinct_shingles` of a whole column split at spaces, worked out slice by slice."""
+    rows = pa.RecordBatch.from_arrays([column], ["text"])
+    found = [distinct_shingles(split_words(part.column("text"), SPACES), width) for part in slices(rows)]
+    sizes = np.concatenate([np.zeros(1, "i8"), *[np.diff(first) for _, first in found]])
+    return np.concatenate([np.zeros(0, "u8"), *[hashes for hashes, _ in found]]), np.cumsum(sizes)
