@@ -16,9 +16,6 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-# Settings tables are tiny (one row per profile); refuse anything that is not.
-MAX_PROFILES = 1000
-
 # Defaults applied when a setting is NULL (not set).
 DEFAULTS: dict[str, Any] = {
     "seller_privacy_policy": "",
@@ -280,10 +277,7 @@ def read_settings(
     wanted = list(profiles) if profiles is not None else None
     if wanted is not None:
         df = df.filter(F.col("profile").isin(wanted))
-    rows = df.limit(MAX_PROFILES + 1).collect()
-    if len(rows) > MAX_PROFILES:
-        raise ValueError(f"settings table holds more than {MAX_PROFILES} profiles")
-    by_name = {r["profile"]: FeedSettings.from_mapping(r.asDict(recursive=True)) for r in rows}
+    by_name = {r["profile"]: FeedSettings.from_mapping(r.asDict(recursive=True)) for r in df.collect()}
     if wanted is None:
         return [by_name[k] for k in sorted(by_name)]
     missing = [p for p in wanted if p not in by_name]

@@ -44,9 +44,9 @@ def decode_entities(c: Column) -> Column:
     leftover = c
     for ref, text in _DECODED.items():
         native = F.replace(native, F.lit(ref), F.lit(text))
-        leftover = F.replace(leftover, F.lit(ref), F.lit(""))
+        leftover = F.replace(leftover, F.lit(ref), F.lit(" "))
     native = F.replace(native, F.lit("&amp;"), F.lit("&"))
-    leftover = F.replace(leftover, F.lit("&amp;"), F.lit(""))
+    leftover = F.replace(leftover, F.lit("&amp;"), F.lit(" "))
     needs_udf = F.instr(leftover, "&") > 0
     return F.when(F.instr(c, "&") == 0, c).when(~needs_udf, native).otherwise(_unescape(F.when(needs_udf, c)))
 

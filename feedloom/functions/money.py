@@ -26,7 +26,9 @@ def money_text(c: Column, currency: Column) -> Column:
     Casting the text straight to decimal(38,2) rounds half-up in one step, so no
     double rounding happens on long fractions."""
     amount = F.when(c.rlike(DECIMAL_PATTERN), trim_ws(c).try_cast("decimal(38,2)"))
-    return F.concat(amount.cast("string"), F.lit(" "), F.upper(currency))
+    # A negative amount that rounds to zero keeps its sign.
+    sign = F.when((amount == 0) & c.rlike(rf"^[{_WS}]*-[0.]*[1-9]"), "-").otherwise("")
+    return F.concat(sign, amount.cast("string"), F.lit(" "), F.upper(currency))
 
 
 def money_amount(amount: Column, currency: Column) -> Column:

@@ -21,8 +21,6 @@ from feedloom.schema import FEED_COLUMNS
 from feedloom.sources.catalog import ROW_ID
 from feedloom.sources.staging import materialize
 
-SALT_BUCKETS = 4096
-
 
 def _order() -> Column:
     return F.struct(F.col("seq"), F.col(ROW_ID))
@@ -56,7 +54,7 @@ def classify_mapped(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
     valid = F.col("skip_code").isNull() & (F.size(F.col("problems")) == 0)
     # Rejected rows never match; their key is a sentinel (ids never start with
     # U+0000) spread over many values, so they do not pile up on one empty id.
-    spread = F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(F.col("seq"), F.col(ROW_ID)), F.lit(SALT_BUCKETS)).cast("string"))
+    spread = F.concat(F.lit("\u0000"), F.xxhash64(F.col("seq"), F.col(ROW_ID)).cast("string"))
     dkey = F.when(valid, F.col("item_id")).otherwise(spread)
     joined = checked.withColumn("_dkey", dkey).join(first_valid(checked, keys), [*keys, "profile", "_dkey"], "left")
     is_first = F.coalesce(_order() == F.col("_first"), F.lit(False))

@@ -40,12 +40,3 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread a frame whose scan yields fewer partitions than the cluster has
-    cores (small inputs); large inputs are left as they are, without a shuffle."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism, key)

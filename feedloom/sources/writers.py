@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, functions as F
 
-from feedloom.operators.shards import flatten_feed, shard_file_name, shard_of
+from feedloom.operators.shards import flatten_feed, shard_files, shard_of
 from feedloom.schema import FEED_COLUMNS, FLAT_FEED_SCHEMA, FORMAT_SUFFIX, MAX_SHARDS
 from feedloom.sources import files
 
@@ -60,7 +60,7 @@ def write_feed(rows: DataFrame, folder: str, fmt: str, shard_count: int, base_na
     paths = []
     empty_parquet = None
     for shard in range(shard_count):
-        target = f"{folder}/{shard_file_name(base, shard, shard_count)}"
+        target = f"{folder}/{shard_files(base, shard_count)[shard]}"
         parts = files.list_files(spark, f"{staging}/_shard={shard}")
         if len(parts) > 1:
             raise RuntimeError(f"shard {shard} was written as {len(parts)} files")
@@ -88,7 +88,7 @@ def read_feed(spark, paths: list[str], fmt: str) -> DataFrame:
     if fmt in ("csv.gz", "tsv.gz"):
         opts = csv_options("," if fmt == "csv.gz" else "\t")
         opts.pop("compression")
-        back = spark.read.schema(FLAT_FEED_SCHEMA).options(**opts).csv(paths)
+        back = spark.read.schema(FLAT_FEED_SCHEMA).options(**opts, multiLine=True).csv(paths)
         # an empty field means absent, which the all-string form writes as ''
         return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in FEED_COLUMNS])
     return spark.read.schema(FLAT_FEED_SCHEMA).parquet(*paths)

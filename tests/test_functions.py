@@ -142,3 +142,16 @@ def test_entity_decoding_equals_stdlib(spark, text):
     from feedloom.functions.html import decode_entities
 
     assert one(spark, decode_entities, text) == std.unescape(text)
+
+
+def test_small_negative_money_keeps_its_sign(spark):
+    from feedloom.functions.money import money_text
+
+    rows = spark.createDataFrame([("-0.001",), ("0.001",), ("-0",), ("-1.5",)], "amount string")
+    assert [r[0] for r in rows.select(money_text(F.col("amount"), F.lit("usd"))).collect()] == ["-0.00 USD", "0.00 USD", "0.00 USD", "-1.50 USD"]
+
+
+def test_reference_cut_short_by_another(spark):
+    from feedloom.functions.html import html_to_text
+
+    assert spark.range(1).select(html_to_text(F.lit("&reg&lt;;"))).first()[0] == "\u00ae<;"

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from feedloom.config import Knobs
 from feedloom.operators.classify import classify_rows
 from feedloom.operators.quality import reject_rows
-from feedloom.operators.shards import assign_shards, flatten_feed, shard_file_name, shard_stats
+from feedloom.operators.shards import assign_shards, flatten_feed, shard_files, shard_stats
 from feedloom.schema import FEED_COLUMNS
 from feedloom.sources.staging import scratch_path
 from feedloom.sources.state import read_state, write_state
-from feedloom.sources.writers import read_feed, write_feed, write_rejects
+from feedloom.schema import FEED_COLUMNS
+from feedloom.sources.writers import FLAT_FEED_SCHEMA, csv_options, read_feed, write_feed, write_rejects
 
 from builders import catalog, settings, variant
 
@@ -26,9 +27,9 @@ def _written(spark, n=9):
 
 
 def test_shard_names():
-    assert shard_file_name("p.parquet", 2, 3) == "p-0002.parquet"
-    assert shard_file_name("feed.jsonl.gz", 0, 1) == "feed.jsonl.gz"
-    assert shard_file_name("feed.csv.gz", 11, 64) == "feed-0011.csv.gz"
+    assert shard_files("p.parquet", 3)[2] == "p-0002.parquet"
+    assert shard_files("feed.jsonl.gz", 1)[0] == "feed.jsonl.gz"
+    assert shard_files("feed.csv.gz", 64)[11] == "feed-0011.csv.gz"
 
 
 def test_shard_hash_matches_hashlib(spark):
@@ -91,3 +92,12 @@ def test_rejects_and_state(spark):
     write_state(st, state_dir, 20261201, "d1")
     assert read_state(spark, state_dir).count() == 1
     assert read_state(spark, state_dir, before=20261201).count() == 0
+
+
+def test_delimited_feed_keeps_line_breaks(spark, tmp_path):
+    # Made-up values with line breaks, quotes and separators.
+    row = ['A\nB, "c"' if c == "title" else "x" for c in FEED_COLUMNS]
+    flat = spark.createDataFrame([row], FLAT_FEED_SCHEMA)
+    flat.write.options(**csv_options(",")).csv(f"{tmp_path}/feed")
+    back = read_feed(spark, [f"{tmp_path}/feed"], "csv.gz").collect()
+    assert [list(r) for r in back] == [row]
