@@ -17,7 +17,7 @@ from feedloom.functions.money import money_text, parse_decimal
 from feedloom.functions.text import clamp, nonblank, trim_ws
 from feedloom.functions.urls import add_variant_url, url_problem
 from feedloom.schema import (
-    FEED_COLUMNS, FEED_NON_STRING, MAX_LENGTHS, METAFIELD_SLOTS, OPTION, OPTION_ALIASES, PREVIEW_IMAGE,
+    FEED_COLUMNS, FEED_NON_STRING, MAX_LENGTHS, OPTION, OPTION_ALIASES, PREVIEW_IMAGE,
     WEIGHT_UNITS,
 )
 
@@ -359,12 +359,12 @@ def _override_value(value: Column, column: str) -> Column:
     return value.try_cast(dtype)
 
 
-def _metafield_exprs(k: Knobs, columns: list[str]) -> tuple[dict[str, Column], dict[str, Column]]:
+def _metafield_exprs(k: Knobs, columns: list[str], product: list[str]) -> tuple[dict[str, Column], dict[str, Column]]:
     targets = sorted(k.metafield_columns() & set(FEED_COLUMNS))
-    slots = min(k.metafield_slots, METAFIELD_SLOTS)
+    slots = k.metafield_slots
     if not targets or not slots:
         return {}, {}
-    values = {f"_mf{i}": nonblank(trim_ws(F.col("product")[f"mf{i}"]["value"])) for i in range(slots)}
+    values = {f"_mf{i}": nonblank(trim_ws(F.col("product")[f"mf{i}"]["value"])) if f"mf{i}" in product else F.lit(None).cast("string") for i in range(slots)}
     out = {}
     for column in targets:
         expr = F.col(column) if column in columns else F.lit(None).cast(FEED_NON_STRING.get(column, T.StringType()))
@@ -380,7 +380,7 @@ def apply_metafields(df: DataFrame, k: Knobs) -> DataFrame:
     """Each non-empty (trimmed) metafield replaces its feed column, last of all;
     values are clamped where the column has a length limit. Later slots win."""
     df = prepare_catalog(df)
-    values, out = _metafield_exprs(k, df.columns)
+    values, out = _metafield_exprs(k, df.columns, df.schema["product"].dataType.names)
     if not out:
         return df
     return df.withColumns(values).withColumns(out).drop(*values)
@@ -404,7 +404,8 @@ def feed_values(df: DataFrame, k: Knobs, rows: Column | None = None) -> DataFram
     stage_a.update(_shipping_exprs())
     stage_a["review_count"] = F.lit(None).cast("string")
     stage_a["star_rating"] = F.lit(None).cast("string")
-    values, _ = _metafield_exprs(k, FEED_COLUMNS)
+    product = df.schema["product"].dataType.names
+    values, _ = _metafield_exprs(k, FEED_COLUMNS, product)
     stage_a.update(values)
     df = df.withColumns(stage_a)
 
@@ -417,7 +418,7 @@ def feed_values(df: DataFrame, k: Knobs, rows: Column | None = None) -> DataFram
     stage_b.update(_option_exprs(k))
     df = df.withColumns(stage_b)
 
-    _, overrides = _metafield_exprs(k, df.columns)
+    _, overrides = _metafield_exprs(k, df.columns, product)
     if overrides:
         df = df.withColumns(overrides)
     return df.drop("_sku", "_description", "_brand", "_color", "_size", "_material", *values)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from feedloom.schema import CORE_PRODUCT_FIELDS, CORE_VARIANT_FIELDS, PRODUCT, SNAPSHOT_ROW, VARIANT
+from feedloom.schema import CORE_PRODUCT_FIELDS, CORE_VARIANT_FIELDS, METAFIELD, PRODUCT, SNAPSHOT_ROW, VARIANT
 
 # Hidden per-row identity used to break ties between exact copies of a row.
 ROW_ID = "_rid"
@@ -16,9 +18,19 @@ def file_row_id() -> Column:
     return F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
 
 
+def with_metafields(want: T.StructType, have: T.DataType) -> T.StructType:
+    """The product schema with every positional metafield (mf0, mf1, ...) a catalog has."""
+    names = have.names if isinstance(have, T.StructType) else []
+    more = [n for n in names if re.fullmatch(r"mf\d+", n) and n not in want.names]
+    return T.StructType([*want.fields, *[T.StructField(n, METAFIELD) for n in more]])
+
+
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed variant snapshots with the explicit nested schema (never inferred)."""
-    df = spark.read.schema(SNAPSHOT_ROW).parquet(path)
+    """Read landed variant snapshots with the explicit nested schema and as many metafields
+    as the files have."""
+    product = {f.name: f.dataType for f in spark.read.parquet(path).schema}.get("product")
+    fields = [T.StructField("product", with_metafields(PRODUCT, product)) if f.name == "product" else f for f in SNAPSHOT_ROW]
+    df = spark.read.schema(T.StructType(fields)).parquet(path)
     return df.select(*SNAPSHOT_ROW.fieldNames(), file_row_id().alias(ROW_ID))
 
 
@@ -53,7 +65,8 @@ def conform_catalog(df: DataFrame, keys: tuple[str, ...] = ("snapshot_id",)) ->
     for f in VARIANT.fields:
         if f.name in present:
             core = CORE_PRODUCT_FIELDS if f.name == "product" else ()
-            cols.append(_conform(F.col(f.name), present[f.name], f.dataType, f.name, core).alias(f.name))
+            want = with_metafields(PRODUCT, present[f.name]) if f.name == "product" else f.dataType
+            cols.append(_conform(F.col(f.name), present[f.name], want, f.name, core).alias(f.name))
         elif f.name in CORE_VARIANT_FIELDS or f.name == "product":
             raise ValueError(f"catalog is missing the core field {f.name}")
         else:
@@ -65,7 +78,7 @@ def conform_catalog(df: DataFrame, keys: tuple[str, ...] = ("snapshot_id",)) ->
 def attach_products(variants: DataFrame, products: DataFrame, product_key: str = "product_id") -> DataFrame:
     """Embed the parent product when a catalog lands as two tables. Variants whose
     product is unknown keep a NULL product and are later skipped as not active."""
-    product_cols = [c for c in PRODUCT.fieldNames() if c in products.columns]
+    product_cols = [c for c in with_metafields(PRODUCT, products.schema).names if c in products.columns]
     nested = products.select(
         F.col("id").alias(product_key), F.struct(*[F.col(c) for c in product_cols]).alias("product")
     )
