@@ -1,80 +1,80 @@
-"""Spark classification and feed values against the row model, on whole small tables."""
+"""Outcomes and feed records under four kinds of settings, against values worked out by hand."""
 
+import datetime as dt
 import os
-from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.config import FeedSettings, Knobs
+from feedloom.config import Knobs
 from feedloom.operators.classify import classify_rows
-from feedloom.schema import FEED_COLUMNS
-from feedloom.sources.catalog import read_snapshots
-
-from row_model import classify
-
-
-def _settings_rows(folder):
-    return {r["profile"]: r for r in pq.read_table(os.path.join(folder, "feed_settings.parquet")).to_pylist()}
-
-
-def _model_cfg(raw):
-    s = FeedSettings.from_mapping(dict(raw))
-    return {
-        "exclude_tags": list(s.exclude_tags), "min_price": str(s.min_price), "default_brand": s.default_brand,
-        "currency": s.currency, "is_eligible_search": s.is_eligible_search,
-        "is_eligible_checkout": s.is_eligible_checkout, "is_ads_eligible": s.is_ads_eligible,
-        "seller_name": s.seller_name, "seller_url": s.seller_url, "return_policy": s.return_policy,
-        "accepts_returns": s.accepts_returns, "target_countries": list(s.target_countries),
-        "store_country": s.store_country, "condition": s.condition, "prefer_seo_description": s.prefer_seo_description,
-        "oversell_availability": s.oversell_availability, "backorder_restock_days": s.backorder_restock_days,
-        "preorder_lead_days": s.preorder_lead_days, "as_of": s.as_of,
-        "emit_additional_images": s.emit_additional_images, "max_additional_images": s.max_additional_images,
-        "age_group": s.age_group, "gender": s.gender, "warning": s.warning,
-        "seller_privacy_policy": s.seller_privacy_policy, "seller_tos": s.seller_tos,
-        "return_deadline_in_days": s.return_deadline_in_days, "age_restriction": s.age_restriction,
-        "metafields": [{"feed_column": c} for c in s.metafields],
-    }, s
-
-
-def _spark_rows(spark, folder, settings):
-    c = classify_rows(read_snapshots(spark, os.path.join(folder, "variant_snapshots.parquet")), Knobs(settings))
-    out = []
-    for r in c.collect():
-        feed = None
-        if r["outcome"] != "skipped":
-            feed = {k: r[k] for k in FEED_COLUMNS}
-            feed["variant_dict"] = dict(feed["variant_dict"]) if feed["variant_dict"] is not None else None
-        out.append((r["seq"], r["snapshot_id"], r["item_id"], r["outcome"], r["reason_code"], r["reason"], feed))
-    return out
-
-
-def _key(t):
-    feed = t[6]
-    def norm(v):
-        return tuple(sorted(v.items())) if isinstance(v, dict) else repr(v)
-
-    frozen = None if feed is None else tuple(sorted((k, norm(v)) for k, v in feed.items()))
-    return t[:6] + (frozen,)
+from feedloom.plans.landed import Landed
+
+from builders import catalog, settings, variant
+
+# One shop day: a plain row, a copy of it, a sold-out row that may be oversold, a cheap row,
+# a draft, a row on clearance and a row whose price can't be read.
+DAY = [
+    variant(1),
+    variant(2),
+    variant(3, id="gid://store/ProductVariant/5121", inventoryPolicy="CONTINUE", inventoryQuantity=0, barcode="12"),
+    variant(4, id="gid://store/ProductVariant/5122", price="4.995", compareAtPrice=None),
+    variant(5, id="gid://store/ProductVariant/5123", product__status="DRAFT"),
+    variant(6, id="gid://store/ProductVariant/5124", product__tags=["camping", " Clearance"]),
+    variant(7, id="gid://store/ProductVariant/5125", price="ask us"),
+]
+
+CASES = {
+    "plain": (
+        {},
+        {1: "written", 2: "duplicate", 3: "written", 4: "written", 5: "not_active", 6: "written", 7: "bad_price"},
+        {1: {"price": "60.00 USD", "sale_price": "48.50 USD", "condition": "new", "seller_tos": None},
+         3: {"availability": "backorder", "availability_date": None, "gtin": None, "mpn": "KTL-15-CU"},
+         4: {"price": "5.00 USD", "sale_price": None}},
+    ),
+    "checkout": (
+        {"is_eligible_checkout": True, "seller_privacy_policy": "https://seller.example/privacy",
+         "seller_tos": "https://seller.example/terms", "currency": "eur", "store_country": " de ",
+         "target_countries": ["de", " at", ""], "return_deadline_in_days": 14},
+        {1: "written", 2: "duplicate", 3: "written", 4: "written", 5: "not_active", 6: "written", 7: "bad_price"},
+        {1: {"price": "60.00 EUR", "size_system": "DE", "target_countries": ["DE", "AT"], "return_deadline_in_days": 14,
+             "seller_tos": "https://seller.example/terms", "is_eligible_checkout": "true"}},
+    ),
+    "checkout without terms": (
+        {"is_eligible_checkout": True, "seller_privacy_policy": "https://seller.example/privacy"},
+        {1: "invalid", 2: "invalid", 3: "invalid", 4: "invalid", 5: "not_active", 6: "invalid", 7: "bad_price"},
+        {1: {"reason": "checkout_requirements", "seller_privacy_policy": "https://seller.example/privacy"}},
+    ),
+    "pre-order": (
+        {"oversell_availability": "pre_order", "preorder_lead_days": 30, "as_of": dt.date(2026, 12, 15)},
+        {1: "written", 2: "duplicate", 3: "written", 4: "written", 5: "not_active", 6: "written", 7: "bad_price"},
+        {1: {"availability": "in_stock", "availability_date": None},
+         3: {"availability": "pre_order", "availability_date": "2027-01-14"}},
+    ),
+    "strict": (
+        {"min_price": "5", "exclude_tags": ["clearance"]},
+        {1: "written", 2: "duplicate", 3: "written", 4: "below_min_price", 5: "not_active", 6: "excluded_tag", 7: "bad_price"},
+        {},
+    ),
+}
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_shop_day(spark, case):
+    changes, outcomes, values = CASES[case]
+    got = {r["seq"]: r.asDict() for r in classify_rows(catalog(spark, DAY), Knobs(settings(**changes))).collect()}
+    assert {k: r["reason_code"] if r["outcome"] == "skipped" else r["outcome"] for k, r in got.items()} == outcomes
+    for seq, expected in values.items():
+        assert {k: got[seq][k] for k in expected} == expected
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("profile", ["default", "checkout_eu", "preorder", "strict"])
-def test_classification_matches_row_model(spark, data_root, scale, profile):
-    folder = os.path.join(data_root, scale)
-    raw = _settings_rows(folder)[profile]
-    cfg, settings = _model_cfg(raw)
-    rows = pq.read_table(os.path.join(folder, "variant_snapshots.parquet")).to_pylist()
-    expected = Counter(_key(t) for t in classify(rows, cfg))
-    got = Counter(_key(t) for t in _spark_rows(spark, folder, settings))
-    assert sum(got.values()) == len(rows)
-    missing, extra = expected - got, got - expected
-    assert not missing and not extra, (list(missing.items())[:2], list(extra.items())[:2])
-
-
-def test_written_ids_unique_per_snapshot(spark, small):
-    settings = [FeedSettings.from_mapping(dict(_settings_rows(small)["default"]))]
-    c = classify_rows(read_snapshots(spark, os.path.join(small, "variant_snapshots.parquet")), Knobs(settings))
-    w = c.filter(F.col("outcome") == "written")
-    assert w.count() == w.select("snapshot_id", "item_id").distinct().count()
+def test_landed_tables(spark, data_root, scale):
+    landed = Landed(spark, os.path.join(data_root, scale))
+    knobs = landed.knobs()
+    rows = classify_rows(landed.snapshots(), knobs).select("profile", "snapshot_id", "item_id", "outcome").cache()
+    assert rows.count() == landed.snapshots().count() * len(knobs.names)
+    written = rows.where(F.col("outcome") == "written").drop("outcome")
+    assert written.count() == written.distinct().count()
+    # A copy needs a written row of the same item to be a copy of.
+    assert rows.where(F.col("outcome") == "duplicate").join(written, ["profile", "snapshot_id", "item_id"], "left_anti").count() == 0

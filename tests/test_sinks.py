@@ -69,7 +69,7 @@ def test_csv_header_and_quoting(spark):
     lines = text.split("\n")
     assert lines[0] == ",".join(FEED_COLUMNS)
     assert len([l for l in lines[1:] if l]) == 3 and "\r" not in text
-    assert '"Cotton Tee - V, ""0"""' in text
+    assert '"Trail Kettle - V, ""0"""' in text
 
 
 def test_jsonl_rewrite_is_byte_identical(spark):
