@@ -20,6 +20,24 @@ def parse_decimal(c: Column) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), trim_ws(c).try_cast(AMOUNT))
 
 
+def comparable(amount: Column, text: Column | None = None) -> Column:
+    """A value that orders amounts of any size: the nearest double, then the exact decimal.
+
+    `text` is the amount as text, where it may lie outside the decimal's range."""
+    rough = amount.cast("double") if text is None else trim_ws(text).try_cast("double")
+    return F.struct(rough.alias("rough"), amount.alias("exact"))
+
+
+def parse_amount(c: Column) -> Column:
+    """Decimal text -> a comparable amount; NULL where `parse_decimal` finds no decimal."""
+    return F.when(c.rlike(DECIMAL_PATTERN), comparable(trim_ws(c).try_cast(AMOUNT), c))
+
+
+def is_positive(c: Column) -> Column:
+    """Whether decimal text is above zero, however small."""
+    return c.rlike(rf"^[{_WS}]*[+]?[0.]*[1-9]")
+
+
 def money_text(c: Column, currency: Column) -> Column:
     """Decimal text -> 'amount CUR' rounded half-up to two places (NULL when unparsable).
 

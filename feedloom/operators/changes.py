@@ -93,6 +93,22 @@ def history_diff(states: DataFrame, snapshot_ids: DataFrame, baseline: DataFrame
     return flagged.withColumn("first_run", F.coalesce(F.col("_old_rows"), F.lit(0)) == 0).drop("_old_rows")
 
 
+def compare_feeds(classified: DataFrame, key: str, base: str, others: list[str]) -> DataFrame:
+    """Per feed in `others` and snapshot: items that only the feed named `base` has, that only
+    this one has, and that both have with different values. `key` names a row's feed."""
+    values = [F.array_sort(F.map_entries(c)).alias(c) if c == "variant_dict" else F.col(c) for c in FEED_COLUMNS]
+    written = classified.filter(F.col("outcome") == "written")
+    marked = written.select(key, "snapshot_id", "item_id", F.sha2(F.to_json(F.struct(*values)), 256).alias("values"))
+    feeds = marked.groupBy("snapshot_id", "item_id").agg(F.map_from_entries(F.collect_list(F.struct(key, "values"))).alias("by_feed"))
+    rows = feeds.select("snapshot_id", "by_feed", F.explode(F.array(*[F.lit(o) for o in others])).alias(key))
+    old, new = F.col("by_feed")[base], F.col("by_feed")[F.col(key)]
+    return rows.groupBy(key, "snapshot_id").agg(
+        F.count_if(new.isNull() & old.isNotNull()).alias("lost_items"),
+        F.count_if(old.isNull() & new.isNotNull()).alias("gained_items"),
+        F.count_if(old != new).alias("changed_items"),
+    )
+
+
 def summarize_changes(diff: DataFrame, snapshot_ids: DataFrame | None = None) -> DataFrame:
     """Per snapshot: counts of each flag, and first_run."""
     counts = diff.groupBy("snapshot_id").agg(

@@ -8,12 +8,14 @@ applied on its own or composed by `map_catalog`.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql.functions import pandas_udf
 
 from feedloom.config import Knobs
 from feedloom.functions.html import html_to_text
 from feedloom.functions.ids import clean_gtin, extract_id
-from feedloom.functions.money import money_text, parse_decimal
+from feedloom.functions.money import comparable, is_positive, money_text, parse_amount
 from feedloom.functions.text import clamp, nonblank, trim_ws
 from feedloom.functions.urls import add_variant_url, url_problem
 from feedloom.schema import (
@@ -71,8 +73,8 @@ def prepare_catalog(df: DataFrame) -> DataFrame:
         F.coalesce(trim_ws(F.col("product")["onlineStoreUrl"]), F.lit("")).alias("_store_url"),
         extract_id(F.col("id")).alias("_item_num"),
         extract_id(F.col("product")["id"]).alias("_product_num"),
-        parse_decimal(F.col("price")).alias("_price_dec"),
-        parse_decimal(F.col("compareAtPrice")).alias("_compare_dec"),
+        parse_amount(F.col("price")).alias("_price_amount"),
+        parse_amount(F.col("compareAtPrice")).alias("_compare_amount"),
         F.coalesce(trim_ws(F.col("image.url")), F.lit("")).alias("_variant_img"),
         F.coalesce(trim_ws(F.col("product")["featuredMedia"]["preview"]["image"]["url"]), F.lit("")).alias("_featured_img"),
         F.coalesce(trim_ws(F.col("product")["vendor"]), F.lit("")).alias("_vendor"),
@@ -100,14 +102,14 @@ def _screen_code(k: Knobs) -> Column:
     excluded = F.exists(
         tags, lambda t: F.coalesce(F.array_contains(k.exclude_tags, F.lower(trim_ws(t))), F.lit(False))
     )
-    price = F.col("_price_dec")
+    price = F.col("_price_amount")
     return (
-        F.when(F.col("product").isNull() | ~F.col("_active"), F.lit("not_active"))
+        F.when(~F.col("_active"), F.lit("not_active"))
         .when(F.col("_store_url") == "", F.lit("no_url"))
         .when(url_problem(F.col("_store_url")).isNotNull(), F.lit("bad_url"))
         .when(excluded, F.lit("excluded_tag"))
-        .when(price.isNull() | (price <= 0), F.lit("bad_price"))
-        .when(price < k.min_price, F.lit("below_min_price"))
+        .when(price.isNull() | ~is_positive(F.col("price")), F.lit("bad_price"))
+        .when(price < comparable(k.min_price), F.lit("below_min_price"))
         .when(F.col("_main_img") == "", F.lit("no_image"))
         .when(url_problem(F.col("_main_img")).isNotNull(), F.lit("bad_image_url"))
         .when((F.col("_vendor") == "") & (k.default_brand == ""), F.lit("no_brand"))
@@ -122,7 +124,7 @@ def screen_variants(df: DataFrame, k: Knobs) -> DataFrame:
 
 
 def _price_exprs(k: Knobs) -> dict[str, Column]:
-    on_sale = F.coalesce(F.col("_compare_dec") > F.col("_price_dec"), F.lit(False))
+    on_sale = F.coalesce(F.col("_compare_amount") > F.col("_price_amount"), F.lit(False))
     return {
         "price": money_text(F.when(on_sale, F.col("compareAtPrice")).otherwise(F.col("price")), k.currency),
         "sale_price": money_text(F.when(on_sale, F.col("price")), k.currency),
@@ -289,12 +291,23 @@ def resolve_brand_category(df: DataFrame, k: Knobs) -> DataFrame:
     return df.withColumn("brand", clamp(F.col("_brand"), MAX_LENGTHS["brand"])).drop("_brand")
 
 
+@pandas_udf(T.StringType())
+def _round_tie(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: None if pd.isna(v) else f"{v:g}")
+
+
 def _general_format(v: Column) -> Column:
-    """Six significant digits without trailing zeros, like C's %g."""
+    """Six significant digits without trailing zeros, like C's %g.
+
+    A seventh and last digit 5 only looks like a tie: the double lies a little to one side
+    of it. Java rounds the digits, so Python formats those few values; others pass as NULL."""
+    digits = F.regexp_replace(F.regexp_replace(v.cast("string"), r"E.*$|\.", ""), "^0+|0+$", "")
+    tie = (F.length(digits) == 7) & digits.endswith("5")
     g = F.format_string("%g", v)
     g = F.regexp_replace(g, r"(\.[0-9]*?)0+(e|$)", "$1$2")
     g = F.regexp_replace(g, r"\.(e|$)", "$1")
-    return F.when(v == F.lit(float("inf")), F.lit("inf")).otherwise(g)
+    g = F.when(v == F.lit(float("inf")), F.lit("inf")).otherwise(g)
+    return F.when(tie, _round_tie(F.when(tie, v))).otherwise(g)
 
 
 def _shipping_exprs() -> dict[str, Column]:

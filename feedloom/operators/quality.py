@@ -49,6 +49,20 @@ def reject_reasons(classified: DataFrame, keys: Sequence[str] = ("snapshot_id",)
     return counts.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def reject_trend(classified: DataFrame) -> DataFrame:
+    """Per profile, reason code and snapshot: rejects and their share of all rows, beside the
+    values of the snapshot before. Snapshots without such rejects count 0."""
+    keys = ["profile", "reason_code", "snapshot_id"]
+    counts = classified.groupBy(*keys).agg(F.count(F.lit(1)).alias("rejects"))
+    totals = counts.groupBy("profile", "snapshot_id").agg(F.sum("rejects").alias("rows"))
+    found = counts.filter(F.col("reason_code").isNotNull())
+    every = found.select("profile", "reason_code").distinct().join(totals, "profile")
+    rejects = F.coalesce(F.col("rejects"), F.lit(0))
+    trend = every.join(found, keys, "left").select(*keys, rejects.alias("rejects"), (rejects / F.col("rows")).alias("share"))
+    before = Window.partitionBy("profile", "reason_code").orderBy("snapshot_id")
+    return trend.withColumns({f"previous_{c}": F.lag(c).over(before) for c in ("rejects", "share")})
+
+
 def top_reasons(reasons: DataFrame, k: int) -> DataFrame:
     """Reasons ranked at most k."""
     return reasons.filter(F.col("rank") <= k).withColumn("k", F.lit(k).cast("int"))

@@ -32,7 +32,7 @@ from feedloom.operators.changes import (
     snapshot_state, empty_digest,
 )
 from feedloom.operators.classify import classify_rows
-from feedloom.operators.quality import guard_snapshot, limit_accepted, reject_rows, summarize_run
+from feedloom.operators.quality import OUTCOMES, guard_snapshot, limit_accepted, reject_rows, summarize_run
 from feedloom.schema import FEED_COLUMNS, FORMAT_SUFFIX
 from feedloom.sources import files
 from feedloom.sources.staging import materialize
@@ -176,6 +176,27 @@ def publish_snapshot(
     )
 
 
+def publish_batches(catalog: DataFrame, settings: FeedSettings, out_dir: str, key: str) -> DataFrame:
+    """Run the feed job on every batch of a catalog, such as its snapshots or export files.
+
+    All batches are classified, counted and guarded together; each then gets its own rejects,
+    and its own feed if the guard lets it pass. One row of counters per batch."""
+    k = Knobs(settings)
+    classified = materialize(classify_rows(catalog, k, (key,)), "classified")
+    summary = guard_snapshot(summarize_run(classified, (key,)), k).withColumn("guard_passed", F.col("verdict") == "pass")
+    counters = materialize(summary.select(key, "rows", *OUTCOMES, "products", "guard_passed"), "counters")
+    base = f"feed{FORMAT_SUFFIX[settings.output_format]}"
+    for batch, passed in counters.select(key, "guard_passed").toLocalIterator():
+        run_dir, rows = _run_dir(out_dir, batch), classified.filter(F.col(key) == batch)
+        write_rejects(reject_rows(rows), f"{run_dir}/rejects")
+        if passed:
+            feed = rows.filter(F.col("outcome") == "written").select(*FEED_COLUMNS)
+            paths = write_feed(feed, f"{run_dir}/feed", settings.output_format, settings.shard_count, base)
+            marker = json.dumps({"batch": str(batch), "files": paths})
+            files.write_bytes(catalog.sparkSession, f"{run_dir}/{PUBLISHED_MARKER}", marker.encode())
+    return counters
+
+
 def current_published(spark: SparkSession, out_dir: str, batch: object) -> str | None:
     """The newest published run folder of a batch, or None."""
     runs = files.list_dirs(spark, f"{out_dir}/runs/{batch}")

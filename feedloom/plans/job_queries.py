@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from feedloom.operators.changes import baseline_state, content_digest, snapshot_state
 from feedloom.operators.classify import classify_rows
-from feedloom.operators.quality import reject_rows
-from feedloom.plans.feed_job import RunResult, publish_snapshot
+from feedloom.operators.quality import guard_snapshot, reject_rows, summarize_run
+from feedloom.plans.feed_job import RunResult, publish_batches, publish_snapshot
 from feedloom.plans.landed import Landed
 from feedloom.schema import FEED_COLUMNS, FORMAT_SUFFIX
 from feedloom.sources.exports import read_bulk_export, read_paged_export
@@ -63,9 +63,16 @@ def write_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_feed_state(spark: SparkSession, folder: str) -> DataFrame:
-    """State of snapshot 20261201 saved as the next baseline, read back."""
+    """State of snapshot 20261201 saved as the next baseline, read back. A snapshot that the
+    guard refuses saves nothing and gives no rows."""
     t = Landed(spark, folder)
-    written = materialize(_written_of(t, "default", DEFAULT_SNAPSHOT), "written")
+    k = t.knobs("default")
+    rows = t.snapshots().filter(F.col("snapshot_id") == DEFAULT_SNAPSHOT)
+    classified = materialize(classify_rows(rows, k), "classified")
+    guarded = guard_snapshot(summarize_run(classified), k).first()
+    if guarded is None or guarded["verdict"] != "pass":
+        return spark.createDataFrame([], ITEM_SCHEMA)
+    written = classified.filter(F.col("outcome") == "written")
     state = snapshot_state(written).drop("snapshot_id")
     digest_rows = content_digest(written).collect()
     digest = digest_rows[0]["digest"] if digest_rows else ""
@@ -144,19 +151,10 @@ def publish_with_delta(spark: SparkSession, folder: str, snapshot: int = DEFAULT
     return spark.read.parquet(f"{r.delta_dir}/variants").select(*cols)
 
 
-EXPORT_SCHEMA = "{key} string, rows bigint, written bigint, skipped bigint, invalid bigint, duplicate bigint, products bigint, guard_passed boolean"
-
-
 def _export_runs(spark: SparkSession, folder: str, catalog: DataFrame, key: str) -> DataFrame:
-    t = Landed(spark, folder)
-    settings = t.settings("default")[0]
-    out = scratch_path(spark, f"{key}-job")
-    batches = [r[0] for r in catalog.select(key).distinct().orderBy(key).collect()]
-    rows = []
-    for b in batches:
-        r = publish_snapshot(catalog.filter(F.col(key) == b), settings, out, keys=(key,))
-        rows.append((str(b), *[int(getattr(r, c)) for c in COUNTS], r.guard_passed))
-    return spark.createDataFrame(rows, EXPORT_SCHEMA.format(key=key))
+    settings = Landed(spark, folder).settings("default")[0]
+    runs = publish_batches(catalog, settings, scratch_path(spark, f"{key}-job"), key)
+    return runs.select(key, *COUNTS, "guard_passed")
 
 
 def publish_from_bulk_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from feedloom.operators.classify import classify_rows
 from feedloom.operators.settings_check import check_feed_settings as check_settings_op
 from feedloom.operators.shards import assign_shards as assign_shards_op, shard_stats as shard_stats_op
 from feedloom.plans.landed import Landed
+from feedloom.sources.staging import materialize
 
 
 def _classified(t: Landed, *profiles: str) -> DataFrame:
@@ -42,6 +43,12 @@ def reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return Q.reject_reasons(_classified(t)).select("snapshot_id", "reason_code", "count", "first_seq", "rank")
 
 
+def reject_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejects by reason across snapshots for every settings profile."""
+    t = Landed(spark, folder)
+    return Q.reject_trend(materialize(classify_rows(t.snapshots(), t.knobs()).select("profile", "reason_code", "snapshot_id"), "reasons"))
+
+
 def top_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Top three and top five reject reasons per snapshot."""
     t = Landed(spark, folder)

@@ -75,11 +75,12 @@ def conform_catalog(df: DataFrame, keys: tuple[str, ...] = ("snapshot_id",)) ->
     return df.select(*cols, rid.alias(ROW_ID))
 
 
-def attach_products(variants: DataFrame, products: DataFrame, product_key: str = "product_id") -> DataFrame:
+def attach_products(variants: DataFrame, products: DataFrame, product_key: str = "product_id", keys: tuple[str, ...] = ()) -> DataFrame:
     """Embed the parent product when a catalog lands as two tables. Variants whose
-    product is unknown keep a NULL product and are later skipped as not active."""
+    product is unknown keep a NULL product and are later skipped as not active. `keys` are
+    further columns that both tables share, such as the snapshot."""
     product_cols = [c for c in with_metafields(PRODUCT, products.schema).names if c in products.columns]
     nested = products.select(
-        F.col("id").alias(product_key), F.struct(*[F.col(c) for c in product_cols]).alias("product")
+        *keys, F.col("id").alias(product_key), F.struct(*[F.col(c) for c in product_cols]).alias("product")
     )
-    return variants.drop("product").join(nested, product_key, "left").drop(product_key)
+    return variants.drop("product").join(nested, [*keys, product_key], "left").drop(product_key)

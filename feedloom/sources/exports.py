@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from feedloom.functions.text import trim_ws
 from feedloom.schema import VARIANT
@@ -61,20 +61,34 @@ def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Quantities are read as they stand, to tell numbers from quoted digits.
+LINE = T.StructType([T.StructField(f.name, T.VariantType() if f.name == "inventoryQuantity" else f.dataType) for f in VARIANT.fields])
+
+
+def _parse_line(line: Column) -> Column:
+    """The one JSON object of a line. Broken JSON, or anything after the object, fails the job."""
+    # The null behind the line is only reached when the line neither ends the list nor adds to it.
+    whole = F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), T.ArrayType(LINE), {"mode": "FAILFAST"})
+    return F.when(F.size(whole) == 2, whole[0]).otherwise(F.raise_error(F.lit("a bulk export line must hold one JSON object")))
+
+
 def read_bulk_export(lines: DataFrame) -> DataFrame:
     """Parse bulk-export lines into catalog rows: blank lines are ignored, every other
     line must be valid JSON (a malformed line fails the job), and only objects whose id
-    names a ProductVariant are kept. seq = line_no; rows are keyed by file_name."""
+    names a ProductVariant are kept. A quantity that isn't a JSON integer counts as absent.
+    seq = line_no; rows are keyed by file_name."""
     if ROW_ID not in lines.columns:
         lines = lines.withColumn(ROW_ID, F.xxhash64("file_name", "line_no"))
     parsed = lines.filter(trim_ws(F.col("line")) != "").select(
         "file_name",
         F.col("line_no").alias("seq"),
         ROW_ID,
-        F.from_json("line", VARIANT, {"mode": "FAILFAST"}).alias("v"),
+        _parse_line(F.col("line")).alias("v"),
     )
     variants = parsed.filter(F.col("v.id").contains("ProductVariant/")).select("file_name", "seq", ROW_ID, "v.*")
-    return conform_catalog(variants, keys=("file_name",))
+    quantity = F.col("inventoryQuantity")
+    whole = F.when(F.schema_of_variant(quantity) == "BIGINT", F.try_variant_get(quantity, "$", VARIANT["inventoryQuantity"].dataType.simpleString()))
+    return conform_catalog(variants.withColumn("inventoryQuantity", whole), keys=("file_name",))
 
 
 def read_paged_export(pages: DataFrame) -> DataFrame:

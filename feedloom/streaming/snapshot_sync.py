@@ -6,7 +6,7 @@ then read in batch, including rows that landed after the marker. Each micro-batc
 is handled in foreachBatch:
 
     for each newly complete snapshot S, in snapshot_id order:
-        baseline = newest saved state of a run before S
+        baseline = newest state this job saved for a snapshot before S, else the seed
         publish S (shards, rejects, delta payloads, then state)
         write S's result row (results/snapshot_id=S, replaced on replay)
         record S in the progress folder
@@ -24,7 +24,7 @@ from feedloom.config import FeedSettings
 from feedloom.plans.feed_job import publish_snapshot
 from feedloom.sources import files
 from feedloom.sources.catalog import read_snapshots
-from feedloom.sources.state import read_manifests, write_state
+from feedloom.sources.state import newest_manifest, read_state, write_state
 
 MARKER_SCHEMA = T.StructType(
     [
@@ -56,10 +56,11 @@ def process_snapshot(spark: SparkSession, snapshots_path: str, settings: FeedSet
                      snapshot_id: int) -> dict:
     """Run the feed job for one snapshot and commit its result row."""
     state_dir = f"{out_dir}/state"
-    from feedloom.sources.state import newest_manifest, read_state
-
-    baseline = read_state(spark, state_dir, before=snapshot_id)
     newest = newest_manifest(spark, state_dir, before=snapshot_id)
+    if newest is not None:
+        baseline = read_state(spark, state_dir, before=snapshot_id)
+    else:
+        baseline, newest = read_state(spark, f"{out_dir}/seed"), newest_manifest(spark, f"{out_dir}/seed")
     catalog = read_snapshots(spark, snapshots_path).filter(F.col("snapshot_id") == snapshot_id)
     r = publish_snapshot(catalog, settings, f"{out_dir}/feed", state_dir=state_dir, baseline=baseline,
                          baseline_digest=newest["content_sha256"] if newest is not None else None,
@@ -91,11 +92,12 @@ def sync_snapshots(
     stop_after: int | None = None,
 ) -> None:
     """Process every completed snapshot not yet committed, then stop (availableNow).
-    `baseline` seeds the state the first time the job runs. `stop_after` stops the
+    `baseline` is what the first snapshot is compared with, whatever run it came from; it
+    is kept apart from the states that this job saves. `stop_after` stops the
     stream (with StopRequested) after that many snapshots of this start."""
-    state_dir = f"{out_dir}/state"
-    if baseline is not None and read_manifests(spark, state_dir).limit(1).count() == 0:
-        write_state(baseline, state_dir, int(baseline_run or 0), baseline_digest or "")
+    seed_dir = f"{out_dir}/seed"
+    if baseline is not None and newest_manifest(spark, seed_dir) is None:
+        write_state(baseline, seed_dir, int(baseline_run or 0), baseline_digest or "")
     done_now = [0]
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
