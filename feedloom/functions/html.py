@@ -35,25 +35,26 @@ COMMON_REFERENCES = (
 _DECODED = {ref: html.unescape(ref) for ref in COMMON_REFERENCES}
 
 
-def decode_entities(c: Column) -> Column:
-    """Decode named and numeric character references exactly as html.unescape does.
+# A reference that the replacements above don't cover.
+_RARE_REFERENCE = "&(?!(?:" + "|".join(ref[1:-1] for ref in (*COMMON_REFERENCES, "&amp;")) + ");)"
 
-    When every '&' of a value starts one of the common references, plain
-    replacements give the same text; any other value goes through the UDF."""
-    native = c
-    leftover = c
+
+def _decode_common(c: Column) -> Column:
     for ref, text in _DECODED.items():
-        native = F.replace(native, F.lit(ref), F.lit(text))
-        leftover = F.replace(leftover, F.lit(ref), F.lit(" "))
-    native = F.replace(native, F.lit("&amp;"), F.lit("&"))
-    leftover = F.replace(leftover, F.lit("&amp;"), F.lit(" "))
-    needs_udf = F.instr(leftover, "&") > 0
-    return F.when(F.instr(c, "&") == 0, c).when(~needs_udf, native).otherwise(_unescape(F.when(needs_udf, c)))
+        c = F.replace(c, F.lit(ref), F.lit(text))
+    return F.replace(c, F.lit("&amp;"), F.lit("&"))
+
+
+def decode_entities(c: Column, source: Column | None = None) -> Column:
+    """Decode character references exactly as html.unescape does. `source` is a text whose
+    references include those of `c`; it tells which decoder a row needs."""
+    source = c if source is None else source
+    rare = _unescape(F.when(source.rlike(_RARE_REFERENCE), c))
+    return F.coalesce(rare, F.when(F.contains(source, F.lit("&")), _decode_common(c)).otherwise(c))
 
 
 def html_to_text(c: Column) -> Column:
-    """Block tags and <br> -> space, every other tag -> space, references decoded,
-    white space collapsed and trimmed. NULL or empty input gives ''."""
-    no_blocks = F.regexp_replace(F.coalesce(c, F.lit("")), _BLOCK_TAGS, " ")
-    no_tags = F.regexp_replace(no_blocks, _ANY_TAG, " ")
-    return F.coalesce(collapse_ws(decode_entities(no_tags)), F.lit(""))
+    """Block tags and <br> -> space, every other tag -> space, references decoded, white
+    space collapsed and trimmed. NULL or empty input gives ''."""
+    plain = F.regexp_replace(F.regexp_replace(c, _BLOCK_TAGS, " "), _ANY_TAG, " ")
+    return F.coalesce(collapse_ws(decode_entities(plain, c)), F.lit(""))

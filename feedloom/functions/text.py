@@ -15,8 +15,10 @@ WHITESPACE = (
 
 
 def ws_class(negate: bool = False) -> str:
-    """A Java regex character class matching one white-space character."""
-    body = "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE)
+    """A Java regex character class matching one white-space character. Java tests a class
+    member by member beyond Latin-1, so neighbours there are given as ranges."""
+    body = "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE if ord(ch) < 256 or ch in "\u1680\u202f\u205f\u3000")
+    body += r"\x{2000}-\x{200a}\x{2028}-\x{2029}"
     return f"[{'^' if negate else ''}{body}]"
 
 
@@ -26,7 +28,7 @@ def trim_ws(c: Column) -> Column:
 
 
 def rtrim_ws(c: Column) -> Column:
-    return F.regexp_replace(c, ws_class() + "+$", "")
+    return F.rtrim(c, F.lit(WHITESPACE))
 
 
 def collapse_ws(c: Column) -> Column:

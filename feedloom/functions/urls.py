@@ -20,7 +20,7 @@ def url_problem(c: Column) -> Column:
     return (
         F.when(c.isNull() | (c == ""), F.lit(None).cast("string"))
         .when(~c.rlike(_HTTP), F.lit("not_http"))
-        .when(c.rlike(_CREDENTIALS), F.lit("credentials"))
+        .when(F.contains(c, F.lit("@")) & c.rlike(_CREDENTIALS), F.lit("credentials"))
     )
 
 

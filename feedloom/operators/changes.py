@@ -82,8 +82,7 @@ def history_diff(states: DataFrame, snapshot_ids: DataFrame, baseline: DataFrame
         F.col("snapshot_id") == F.col("_from"),
     ).select(F.col("_to").alias("snapshot_id"), "item_id", *STATE_FIELDS)
     first = chain.filter(F.col("prev_snapshot_id").isNull()).select("snapshot_id")
-    # the baseline feeds the first snapshot: tag its rows with that id through a
-    # one-row equi-join rather than a cross join
+    # the baseline feeds the first snapshot: a one-row table tags its rows with that id
     first_id = first.agg(F.min("snapshot_id").alias("snapshot_id")).withColumn("_one", F.lit(1))
     base_rows = baseline.withColumn("_one", F.lit(1)).join(first_id, "_one").drop("_one")
     old = carried.unionByName(base_rows.select("snapshot_id", "item_id", *STATE_FIELDS))
@@ -95,18 +94,23 @@ def history_diff(states: DataFrame, snapshot_ids: DataFrame, baseline: DataFrame
 
 def compare_feeds(classified: DataFrame, key: str, base: str, others: list[str]) -> DataFrame:
     """Per feed in `others` and snapshot: items that only the feed named `base` has, that only
-    this one has, and that both have with different values. `key` names a row's feed."""
-    values = [F.array_sort(F.map_entries(c)).alias(c) if c == "variant_dict" else F.col(c) for c in FEED_COLUMNS]
+    this one has, and that both have with different values, and in which columns. `key` names a
+    row's feed. Values are compared by 64-bit hashes, one a column, so that rows stay narrow."""
+    values = [F.array_sort(F.map_entries(c)) if c == "variant_dict" else F.col(c) for c in FEED_COLUMNS]
     written = classified.filter(F.col("outcome") == "written")
-    marked = written.select(key, "snapshot_id", "item_id", F.sha2(F.to_json(F.struct(*values)), 256).alias("values"))
+    marked = written.select(key, "snapshot_id", "item_id", F.array(*[F.xxhash64(v) for v in values]).alias("values"))
     feeds = marked.groupBy("snapshot_id", "item_id").agg(F.map_from_entries(F.collect_list(F.struct(key, "values"))).alias("by_feed"))
     rows = feeds.select("snapshot_id", "by_feed", F.explode(F.array(*[F.lit(o) for o in others])).alias(key))
     old, new = F.col("by_feed")[base], F.col("by_feed")[F.col(key)]
-    return rows.groupBy(key, "snapshot_id").agg(
-        F.count_if(new.isNull() & old.isNotNull()).alias("lost_items"),
-        F.count_if(old.isNull() & new.isNotNull()).alias("gained_items"),
-        F.count_if(old != new).alias("changed_items"),
+    rows = rows.select(key, "snapshot_id", old.alias("old"), new.alias("new"))
+    counts = rows.groupBy(key, "snapshot_id").agg(
+        F.count_if(F.expr("new IS NULL AND old IS NOT NULL")).alias("lost_items"),
+        F.count_if(F.expr("old IS NULL AND new IS NOT NULL")).alias("gained_items"),
+        F.count_if(F.expr("old != new")).alias("changed_items"),
+        *[F.coalesce(F.bool_or(F.col("old")[i] != F.col("new")[i]), F.lit(False)).alias(f"_{c}") for i, c in enumerate(FEED_COLUMNS)],
     )
+    changed = F.array_compact(F.array(*[F.when(F.col(f"_{c}"), F.lit(c)) for c in FEED_COLUMNS]))
+    return counts.select(key, "snapshot_id", "lost_items", "gained_items", "changed_items", changed.alias("changed_columns"))
 
 
 def summarize_changes(diff: DataFrame, snapshot_ids: DataFrame | None = None) -> DataFrame:

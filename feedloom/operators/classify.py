@@ -1,11 +1,11 @@
 """Outcome of every catalog row: skipped, invalid, duplicate or written.
 
 Deduplication keeps the first *valid* row per item id within a batch (a snapshot,
-a bulk file, a paged export). It is an aggregate of the first (seq, row id) per key
-joined back to the rows, not a window: partial aggregation shrinks a hot key before
-the shuffle, the join side is one row per key (AQE may broadcast it or split a
-skewed partition), and rejected rows carry a spread-out salt so they never pile up
-on one empty key.
+a bulk file, a paged export). Ids with several valid rows, usually few, are aggregated to
+their first (arrival order, row id) and joined back; every other valid row is first by
+definition. That table is written first, so Spark knows its size: it broadcasts a small one
+and leaves the wide rows where they are. In a shuffled join, rejected rows carry a spread-out
+key, so they never pile up on one empty id.
 """
 
 from __future__ import annotations
@@ -15,49 +15,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from feedloom.config import Knobs
-from feedloom.operators.mapping import feed_values, screen_variants
+from feedloom.operators.mapping import feed_values, prepare_for_profiles, screen_variants
 from feedloom.operators.validation import problems
 from feedloom.schema import FEED_COLUMNS
 from feedloom.sources.catalog import ROW_ID
 from feedloom.sources.staging import materialize
 
 
-def _order() -> Column:
-    return F.struct(F.col("seq"), F.col(ROW_ID))
+def _position(order: Sequence[str]) -> Column:
+    return F.struct(*[F.col(c) for c in order], F.col(ROW_ID))
 
 
 def mapped_rows(df: DataFrame, k: Knobs) -> DataFrame:
     """Screen every row, attach the feed values and the validation problems
     (problems only for rows that pass screening)."""
-    df = k.attach(df) if "profile" not in df.columns else df
     if ROW_ID not in df.columns:
         # in-memory input: a generated id, fixed once the mapped rows are staged
         df = df.withColumn(ROW_ID, F.monotonically_increasing_id())
+    if "profile" not in df.columns:
+        df = k.attach(prepare_for_profiles(df) if k.multi else df)
     screened = screen_variants(df, k)
     passing = F.col("skip_code").isNull()
     mapped = feed_values(screened, k, rows=passing)
     return mapped.withColumn("problems", F.when(passing, problems(mapped)))
 
 
-def first_valid(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per (keys, profile, item_id): the (seq, row id) of the first valid row."""
+def first_valid(checked: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Per (keys, profile, item_id) with several valid rows: the position of the first one."""
     valid = F.col("skip_code").isNull() & (F.size(F.col("problems")) == 0)
     return (
         checked.filter(valid)
         .groupBy(*keys, "profile", F.col("item_id").alias("_dkey"))
-        .agg(F.min(_order()).alias("_first"))
+        .agg(F.min(_position(order)).alias("_first"), F.count(F.lit(1)).alias("_valid"))
+        .filter("_valid > 1").drop("_valid")
     )
 
 
-def classify_mapped(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
+def classify_mapped(checked: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",), stage: bool = False) -> DataFrame:
     """Outcome, reason_code and reason for mapped rows."""
+    repeated = first_valid(checked, keys, order)
+    repeated = materialize(repeated, "repeated-ids") if stage else repeated
     valid = F.col("skip_code").isNull() & (F.size(F.col("problems")) == 0)
     # Rejected rows never match; their key is a sentinel (ids never start with
     # U+0000) spread over many values, so they do not pile up on one empty id.
     spread = F.concat(F.lit("\u0000"), F.xxhash64(F.col("seq"), F.col(ROW_ID)).cast("string"))
     dkey = F.when(valid, F.col("item_id")).otherwise(spread)
-    joined = checked.withColumn("_dkey", dkey).join(first_valid(checked, keys), [*keys, "profile", "_dkey"], "left")
-    is_first = F.coalesce(_order() == F.col("_first"), F.lit(False))
+    joined = checked.withColumn("_dkey", dkey).join(repeated, [*keys, "profile", "_dkey"], "left")
+    is_first = F.coalesce(_position(order) == F.col("_first"), F.lit(True))
     outcome = (
         F.when(F.col("skip_code").isNotNull(), F.lit("skipped"))
         .when(F.size(F.col("problems")) > 0, F.lit("invalid"))
@@ -79,22 +83,24 @@ def classify_mapped(checked: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def classify_rows(
-    df: DataFrame, k: Knobs, keys: Sequence[str] = ("snapshot_id",), stage: bool = True
+    df: DataFrame, k: Knobs, keys: Sequence[str] = ("snapshot_id",), stage: bool = True,
+    order: Sequence[str] = ("seq",), carry: Sequence[str] = (),
 ) -> DataFrame:
     """Every row with its outcome and the feed values it maps to.
 
     Returns seq, keys, profile, item_id, outcome, reason_code, reason, skip_code,
-    problems, the 44 feed columns, the raw variant title and the row id. With
+    problems, the 44 feed columns, the raw variant title, the row id, the columns of
+    `order` (arrival order) and those to `carry` along. With
     `stage` the mapped rows are written once to the workspace, so the dedupe
     aggregate and the join read them instead of mapping twice."""
     mapped = mapped_rows(df, k)
-    cols = ["seq", *keys, "profile", "skip_code", "problems", *FEED_COLUMNS, "_raw_title", ROW_ID]
+    cols = ["seq", *keys, "profile", "skip_code", "problems", *FEED_COLUMNS, "_raw_title", ROW_ID, *order, *carry]
     checked = mapped.select(*dict.fromkeys(cols))
     if stage:
         checked = materialize(checked, "mapped")
-    out = classify_mapped(checked, keys)
+    out = classify_mapped(checked, keys, order, stage)
     final = ["seq", *keys, "profile", "outcome", "reason_code", "reason", "skip_code", "problems",
-             *FEED_COLUMNS, "_raw_title", ROW_ID]
+             *FEED_COLUMNS, "_raw_title", ROW_ID, *order, *carry]
     return out.select(*dict.fromkeys(final))
 
 

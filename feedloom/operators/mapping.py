@@ -24,6 +24,9 @@ from feedloom.schema import (
 )
 
 
+# Text of the HTML description, where it was computed ahead for several profiles.
+HTML_TEXT = "_html_text"
+
 # Skip rules in the order they are tested; the first failure names the row's skip code.
 SKIP_RULES = (
     "not_active", "no_url", "bad_url", "excluded_tag", "bad_price", "below_min_price",
@@ -97,6 +100,12 @@ def prepare_catalog(df: DataFrame) -> DataFrame:
     return stage2.drop("_opts_kept")
 
 
+def prepare_for_profiles(df: DataFrame) -> DataFrame:
+    """Add all that doesn't depend on a profile, before rows are repeated for each profile."""
+    html = F.when(F.col("_active"), F.col("product")["descriptionHtml"])
+    return prepare_catalog(df).withColumn(HTML_TEXT, html_to_text(html))
+
+
 def _screen_code(k: Knobs) -> Column:
     tags = F.coalesce(F.col("product")["tags"], F.array().cast(T.ArrayType(T.StringType())))
     excluded = F.exists(
@@ -243,10 +252,10 @@ def compose_titles(df: DataFrame) -> DataFrame:
     return df.withColumn("item_group_title", _group_title_expr())
 
 
-def _description_expr(k: Knobs, only: Column | None = None) -> Column:
+def _description_expr(k: Knobs, only: Column | None = None, text: Column | None = None) -> Column:
     seo = F.when(k.prefer_seo_description, nonblank(trim_ws(F.col("product")["seo"]["description"])))
     html = F.col("product")["descriptionHtml"] if only is None else F.when(only, F.col("product")["descriptionHtml"])
-    body = nonblank(html_to_text(F.when(seo.isNull(), html)))
+    body = nonblank(html_to_text(F.when(seo.isNull(), html)) if text is None else text)
     chosen = F.coalesce(seo, body, nonblank(F.col("_title_raw")), F.lit(""))
     return chosen
 
@@ -407,7 +416,7 @@ def feed_values(df: DataFrame, k: Knobs, rows: Column | None = None) -> DataFram
     stage_a.update(_seller_exprs(k))
     stage_a.update(_identifier_exprs())
     stage_a.update(_title_exprs())
-    stage_a["_description"] = _description_expr(k, rows)
+    stage_a["_description"] = _description_expr(k, rows, F.col(HTML_TEXT) if HTML_TEXT in df.columns else None)
     stage_a["url"] = add_variant_url(F.col("_store_url"), F.col("_item_num"))
     stage_a.update(_brand_exprs(k))
     stage_a.update(_image_exprs(k))
@@ -423,6 +432,7 @@ def feed_values(df: DataFrame, k: Knobs, rows: Column | None = None) -> DataFram
     df = df.withColumns(stage_a)
 
     stage_b: dict[str, Column] = {
+        "item_id": clamp(F.col("item_id"), MAX_LENGTHS["item_id"]),
         "mpn": clamp(F.when(F.col("gtin").isNull(), F.col("_sku")), MAX_LENGTHS["mpn"]),
         "description": clamp(F.col("_description"), MAX_LENGTHS["description"]),
         "brand": clamp(F.col("_brand"), MAX_LENGTHS["brand"]),

@@ -11,7 +11,10 @@ from feedloom.functions.text import clamp
 from feedloom.operators.ordering import positions
 from feedloom.schema import REJECT_SAMPLE_SIZE, REJECT_TITLE_LIMIT
 from feedloom.sources.catalog import ROW_ID
+from feedloom.sources.staging import materialize
 
+# Numeric ids of a row's variant and product, before any metafield or length limit.
+RAW_IDS = ("_item_num", "_product_num")
 OUTCOMES = ("written", "skipped", "invalid", "duplicate")
 
 
@@ -83,10 +86,32 @@ def reject_rows(classified: DataFrame) -> DataFrame:
 
 
 def sample_rejects(classified: DataFrame, keys: Sequence[str] = ("snapshot_id",), n: int = REJECT_SAMPLE_SIZE) -> DataFrame:
-    """The first n rejects of each batch in arrival order, with 1-based `pos`."""
+    """The first n rejects of each batch in arrival order, with 1-based `pos`. Spark keeps
+    only n rows per batch in each task before it ranks them."""
     rejects = reject_rows(classified).select(*keys, "profile", "seq", ROW_ID, "item_id", "title", "reason_code", "reason")
-    ranked = positions(rejects, [*keys, "profile"], F.struct("seq", ROW_ID))
-    return ranked.filter(F.col("pos") < n).withColumn("pos", (F.col("pos") + 1).cast("int"))
+    arrival = Window.partitionBy(*keys, "profile").orderBy("seq", ROW_ID)
+    return rejects.withColumn("pos", F.row_number().over(arrival)).filter(F.col("pos") <= n)
+
+
+def product_fix_list(classified: DataFrame) -> DataFrame:
+    """Per snapshot and product with skipped or invalid rows: how many, the items that are missing
+    from the feed because of them, the written rows, and every problem code, sorted.
+
+    `classified` carries RAW_IDS. Rows without any id share the empty group."""
+    group = F.when(F.col("_product_num") != "", F.col("_product_num")).otherwise(F.col("_item_num"))
+    codes = F.when(F.col("outcome") == "skipped", F.array("skip_code")).when(F.col("outcome") == "invalid", F.col("problems"))
+    rows = materialize(classified.select("snapshot_id", group.alias("group_id"), F.col("_item_num").alias("item"), "outcome", codes.alias("codes")), "fixes")
+    rejected = F.col("outcome").isin("skipped", "invalid")
+    written = rows.filter(F.col("outcome") == "written").select("snapshot_id", "item").distinct()
+    missing = rows.filter(rejected & (F.col("item") != "")).select("snapshot_id", "group_id", "item").distinct().join(
+        written, ["snapshot_id", "item"], "left_anti").groupBy("snapshot_id", "group_id").agg(F.count(F.lit(1)).alias("missing_items"))
+    problems = rows.filter(rejected).select("snapshot_id", "group_id", F.explode("codes").alias("code")).groupBy("snapshot_id", "group_id").agg(
+        F.array_sort(F.collect_set("code")).alias("problems"))
+    counts = rows.groupBy("snapshot_id", "group_id").agg(
+        F.count_if(rejected).alias("rejected_rows"), F.count_if(F.col("outcome") == "written").alias("written_items"))
+    keys = ["snapshot_id", "group_id"]
+    return counts.join(problems, keys).join(missing, keys, "left").fillna(0, ["missing_items"]).select(
+        *keys, "rejected_rows", "missing_items", "written_items", "problems")
 
 
 def limit_accepted(classified: DataFrame, n: int, keys: Sequence[str] = ("snapshot_id",)) -> DataFrame:

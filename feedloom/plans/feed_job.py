@@ -23,6 +23,7 @@ import datetime
 import json
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -33,11 +34,11 @@ from feedloom.operators.changes import (
 )
 from feedloom.operators.classify import classify_rows
 from feedloom.operators.quality import OUTCOMES, guard_snapshot, limit_accepted, reject_rows, summarize_run
-from feedloom.schema import FEED_COLUMNS, FORMAT_SUFFIX
+from feedloom.schema import FEED_COLUMNS, FORMAT_SUFFIX, MAX_BYTES_PER_SHARD, MAX_ROWS_PER_SHARD
 from feedloom.sources import files
 from feedloom.sources.staging import materialize
 from feedloom.sources.state import newest_manifest, read_state, write_state
-from feedloom.sources.writers import write_feed, write_rejects
+from feedloom.sources.writers import FILE, RUN, read_feed, write_feed, write_feeds, write_rejects
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
@@ -176,25 +177,82 @@ def publish_snapshot(
     )
 
 
+def _write_marker(spark: SparkSession, run_dir: str, batch: object, paths: list[str]) -> None:
+    files.write_bytes(spark, f"{run_dir}/{PUBLISHED_MARKER}", json.dumps({"batch": str(batch), "files": paths}).encode())
+
+
 def publish_batches(catalog: DataFrame, settings: FeedSettings, out_dir: str, key: str) -> DataFrame:
     """Run the feed job on every batch of a catalog, such as its snapshots or export files.
 
-    All batches are classified, counted and guarded together; each then gets its own rejects,
-    and its own feed if the guard lets it pass. One row of counters per batch."""
-    k = Knobs(settings)
+    The number of Spark jobs doesn't grow with the number of batches: all are classified,
+    counted and guarded together, all rejects are written at once (a folder for each batch),
+    and so are the feeds of the batches that the guard lets pass. One row of counters per batch."""
+    k, spark = Knobs(settings), catalog.sparkSession
     classified = materialize(classify_rows(catalog, k, (key,)), "classified")
     summary = guard_snapshot(summarize_run(classified, (key,)), k).withColumn("guard_passed", F.col("verdict") == "pass")
-    counters = materialize(summary.select(key, "rows", *OUTCOMES, "products", "guard_passed"), "counters")
-    base = f"feed{FORMAT_SUFFIX[settings.output_format]}"
-    for batch, passed in counters.select(key, "guard_passed").toLocalIterator():
-        run_dir, rows = _run_dir(out_dir, batch), classified.filter(F.col(key) == batch)
-        write_rejects(reject_rows(rows), f"{run_dir}/rejects")
-        if passed:
-            feed = rows.filter(F.col("outcome") == "written").select(*FEED_COLUMNS)
-            paths = write_feed(feed, f"{run_dir}/feed", settings.output_format, settings.shard_count, base)
-            marker = json.dumps({"batch": str(batch), "files": paths})
-            files.write_bytes(catalog.sparkSession, f"{run_dir}/{PUBLISHED_MARKER}", marker.encode())
-    return counters
+    counters = materialize(summary.select(key, "rows", *OUTCOMES, "products", "guard_passed", F.xxhash64(key).alias(RUN)), "counters")
+    write_rejects(reject_rows(classified), f"{out_dir}/rejects/{run_token()}", key)
+    passed = counters.filter("guard_passed").select(key, RUN)
+    runs = {run: (batch, _run_dir(out_dir, batch)) for batch, run in passed.toLocalIterator()}
+    feed = classified.filter(F.col("outcome") == "written").join(passed, key, "left_semi").withColumn(RUN, F.xxhash64(key))
+    folders = {run: f"{run_dir}/feed" for run, (_, run_dir) in runs.items()}
+    for run, paths in write_feeds(feed, folders, settings.output_format, settings.shard_count).items():
+        batch, run_dir = runs[run]
+        _write_marker(spark, run_dir, batch, paths)
+    return counters.drop(RUN)
+
+
+def publish_united(sources: dict[str, DataFrame], settings: FeedSettings, out_dir: str, order: Sequence[str]) -> DataFrame:
+    """Publish catalog slices from several sources as one feed, so that none is delisted.
+
+    An item id that is valid in an earlier source makes later ones duplicates; `order` names the
+    columns that order rows within their source. The guard judges the united catalog, and a
+    refused feed replaces nothing. Rejects are always written. One row of counters per source,
+    also for an empty one."""
+    k, spark = Knobs(settings), next(iter(sources.values())).sparkSession
+    slices = [df.withColumns({"source": F.lit(name), "source_no": F.lit(i)}) for i, (name, df) in enumerate(sources.items())]
+    united = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), slices).withColumn("feed", F.lit("united"))
+    classified = classify_rows(united, k, ("feed",), order=("source_no", *order), carry=("source",))
+    classified = materialize(classified, "classified")
+    verdict = guard_snapshot(summarize_run(classified, ("feed",)), k).first()
+    passed = verdict is not None and verdict["verdict"] == "pass"
+    run_dir = _run_dir(out_dir, "united")
+    write_rejects(reject_rows(classified), f"{run_dir}/rejects")
+    if passed:
+        feed = classified.filter(F.col("outcome") == "written")
+        _write_marker(spark, run_dir, "united", write_feed(feed, f"{run_dir}/feed", settings.output_format, settings.shard_count))
+    every = spark.createDataFrame([(name,) for name in sources], "source string")
+    counts = every.join(summarize_run(classified, ("source",)).drop("profile"), "source", "left").fillna(0)
+    return counts.withColumn("guard_passed", F.lit(passed))
+
+
+def feed_sizes(catalog: DataFrame, profiles: Sequence[FeedSettings], out_dir: str) -> DataFrame:
+    """Write every snapshot's feed under every profile, and measure the files as they lie there.
+
+    One row per shard file, also for empty shards: rows, bytes, and whether it exceeds what is
+    suggested for one file."""
+    spark = catalog.sparkSession
+    ids = [r[0] for r in catalog.select("snapshot_id").distinct().collect()]
+    classified = classify_rows(catalog, Knobs(profiles))
+    written = materialize(classified.filter(F.col("outcome") == "written").select("profile", "snapshot_id", *FEED_COLUMNS), "written")
+    found, rows = [], []
+    for s in profiles:
+        folders = {i: f"{_run_dir(out_dir, i)}/feed" for i in ids}
+        feed = written.filter(F.col("profile") == s.profile).withColumn(RUN, F.col("snapshot_id"))
+        paths = write_feeds(feed, folders, s.output_format, s.shard_count)
+        for i, folder in folders.items():
+            size = files.sizes(spark, folder)
+            names = [p.rsplit("/", 1)[-1] for p in paths[i]]
+            found += [(i, s.profile, shard, name, size[name], f"{folder}/{name}") for shard, name in enumerate(names)]
+        if ids:
+            back = read_feed(spark, [p for some in paths.values() for p in some], s.output_format, (FILE,))
+            rows.append(back.groupBy(FILE).agg(F.count(F.lit(1)).alias("rows")))
+    schema = "snapshot_id long, profile string, shard int, file_name string, bytes long, path string"
+    sizes = spark.createDataFrame(found, schema).withColumn(FILE, F.regexp_replace("path", "^.*/runs/", ""))
+    counts = reduce(DataFrame.unionByName, rows).withColumn(FILE, F.regexp_replace(FILE, "^.*/runs/", "")) if rows else sizes.select(FILE, F.lit(0).alias("rows"))
+    joined = sizes.join(counts, FILE, "left").withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long"))
+    too_large = (F.col("rows") > MAX_ROWS_PER_SHARD) | (F.col("bytes") > MAX_BYTES_PER_SHARD)
+    return joined.select("snapshot_id", "profile", "shard", "file_name", "rows", "bytes", too_large.alias("too_large"))
 
 
 def current_published(spark: SparkSession, out_dir: str, batch: object) -> str | None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from feedloom.operators.changes import baseline_state, content_digest, snapshot_state
 from feedloom.operators.classify import classify_rows
 from feedloom.operators.quality import guard_snapshot, reject_rows, summarize_run
-from feedloom.plans.feed_job import RunResult, publish_batches, publish_snapshot
+from feedloom.plans.feed_job import RunResult, feed_sizes, publish_batches, publish_snapshot, publish_united
 from feedloom.plans.landed import Landed
 from feedloom.schema import FEED_COLUMNS, FORMAT_SUFFIX
 from feedloom.sources.exports import read_bulk_export, read_paged_export
@@ -169,3 +169,24 @@ def publish_from_paged_export(spark: SparkSession, folder: str) -> DataFrame:
     pages = t.table("page_responses")
     catalog = read_paged_export(pages.withColumn("_rid", file_row_id()))
     return _export_runs(spark, folder, catalog, "export_id")
+
+
+def publish_full_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One feed of the newest complete snapshot, the bulk export files and the paged exports."""
+    t = Landed(spark, folder)
+    newest = t.table("snapshot_markers").filter(F.col("status") == "complete").agg(F.max("snapshot_id")).first()[0]
+    if newest is None:
+        raise ValueError("no snapshot has a complete marker; refusing to publish the catalog")
+    sources = {
+        "snapshot": t.snapshots().filter(F.col("snapshot_id") == newest).drop("snapshot_id", "landed_at").withColumn("part", F.lit("")),
+        "bulk": read_bulk_export(t.bulk_lines()).withColumnRenamed("file_name", "part"),
+        "paged": read_paged_export(t.table("page_responses").withColumn("_rid", file_row_id())).withColumnRenamed("export_id", "part"),
+    }
+    runs = publish_united(sources, t.settings("default")[0], scratch_path(spark, "full-catalog"), ("part", "seq"))
+    return runs.select("source", *COUNTS, "guard_passed")
+
+
+def feed_size_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and bytes of every feed file that each snapshot and settings profile writes."""
+    t = Landed(spark, folder)
+    return feed_sizes(t.snapshots(), t.settings(), scratch_path(spark, "feed-sizes"))

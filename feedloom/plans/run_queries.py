@@ -78,7 +78,7 @@ def assign_shards(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
 def shard_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per shard (empty shards included) for 1, 3, 7 and 64 shards."""
     t = Landed(spark, folder)
-    written = _written(t).select("snapshot_id", "item_id")
+    written = materialize(_written(t).select("snapshot_id", "item_id"), "written")
     ids = t.table("variant_snapshots").select("snapshot_id").distinct()
     out = None
     for n in (1, 3, 7, 64):
@@ -109,8 +109,13 @@ def snapshot_state(spark: SparkSession, folder: str) -> DataFrame:
     return C.snapshot_state(_written(Landed(spark, folder)))
 
 
-def _history(t: Landed) -> DataFrame:
-    states = C.snapshot_state(_written(t))
+def _states(t: Landed, written: DataFrame | None = None) -> DataFrame:
+    """Every snapshot's state, written once: seven narrow columns that all comparisons share."""
+    return materialize(C.snapshot_state(_written(t) if written is None else written), "states")
+
+
+def _history(t: Landed, states: DataFrame | None = None) -> DataFrame:
+    states = _states(t) if states is None else states
     ids = t.table("variant_snapshots").select("snapshot_id").distinct()
     baseline = C.baseline_state(t.table("feed_state"), t.table("state_manifests"))
     return C.history_diff(states, ids, baseline)
@@ -152,14 +157,12 @@ def _targets(d: DataFrame) -> DataFrame:
 
 def delta_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Items to patch, with title changes off and on."""
-    return _targets(_history(Landed(spark, folder))).select("snapshot_id", "include_title", "item_id")
+    return _targets(_delta_inputs(Landed(spark, folder))[1]).select("snapshot_id", "include_title", "item_id")
 
 
 def _delta_inputs(t: Landed):
-    states = C.snapshot_state(_written(t))
-    ids = t.table("variant_snapshots").select("snapshot_id").distinct()
-    baseline = C.baseline_state(t.table("feed_state"), t.table("state_manifests"))
-    return states, C.history_diff(states, ids, baseline)
+    states = _states(t)
+    return states, materialize(_history(t, states), "changes")
 
 
 def lookup_delta_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,11 +211,12 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
     """One report row per snapshot: counters, verdict, digest, changes, top reasons."""
     t = Landed(spark, folder)
     k = t.knobs("default")
-    c = _classified(t)
+    c = materialize(_classified(t).drop("problems", "reason"), "classified")
     summary = Q.guard_snapshot(Q.summarize_run(c), k).drop("profile", "reject_ratio")
-    digests = C.content_digest(c.filter(F.col("outcome") == "written"))
+    written = c.filter(F.col("outcome") == "written")
+    digests = C.content_digest(written)
     ids = t.table("variant_snapshots").select("snapshot_id").distinct()
-    changes = C.summarize_changes(_history(t), ids)
+    changes = C.summarize_changes(_history(t, _states(t, written)), ids)
     reasons = Q.top_reasons(Q.reject_reasons(c), 5)
     text = reasons.groupBy("snapshot_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", F.concat_ws(":", "reason_code", F.col("count").cast("string")).alias("t")))).alias("_r")
@@ -230,6 +234,24 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def preview_settings_change(spark: SparkSession, folder: str) -> DataFrame:
+    """What each other settings profile would add to, drop from or change in the default feed."""
+    t = Landed(spark, folder)
+    k = t.knobs()
+    others = [n for n in k.names if n != "default"]
+    changes = C.compare_feeds(classify_rows(t.snapshots(), k), "profile", "default", others)
+    every = t.table("variant_snapshots").select("snapshot_id").distinct().withColumn("profile", F.explode(F.lit(others).cast("array<string>")))
+    joined = every.join(changes, ["snapshot_id", "profile"], "left").fillna(0)
+    return joined.select("snapshot_id", "profile", F.col("gained_items").alias("added_items"), F.col("lost_items").alias("removed_items"),
+                         "changed_items", F.coalesce("changed_columns", F.array().cast("array<string>")).alias("changed_columns"))
+
+
+def product_fix_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, what keeps its variants out of the feed."""
+    t = Landed(spark, folder)
+    return Q.product_fix_list(classify_rows(t.snapshots(), t.knobs("default"), carry=Q.RAW_IDS))
+
+
 def skip_unchanged_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish decision per snapshot with skipping off (default) and on (strict).
 
@@ -239,7 +261,7 @@ def skip_unchanged_publish(spark: SparkSession, folder: str) -> DataFrame:
     suffices; no sequential state is needed."""
     t = Landed(spark, folder)
     k = t.knobs("default", "strict")
-    c = classify_rows(t.snapshots(), k)
+    c = materialize(classify_rows(t.snapshots(), k).drop("problems", "reason"), "classified")
     summary = Q.guard_snapshot(Q.summarize_run(c), k)
     digests = C.content_digest(c.filter(F.col("outcome") == "written"), keys=("snapshot_id", "profile"))
     table = summary.join(digests.drop("written_rows"), ["snapshot_id", "profile"], "left")

@@ -148,8 +148,9 @@ GTIN_LENGTHS = (8, 12, 13, 14)
 # Output formats and their file suffixes.
 FORMAT_SUFFIX = {"jsonl.gz": ".jsonl.gz", "csv.gz": ".csv.gz", "tsv.gz": ".tsv.gz", "parquet": ".parquet"}
 
-# Suggested maximum rows per shard; above it a shard is flagged.
+# Suggested maximum rows and bytes per shard; above them a shard is flagged.
 MAX_ROWS_PER_SHARD = 500_000
+MAX_BYTES_PER_SHARD = 500_000_000
 MAX_SHARDS = 64
 # Products per delta payload.
 DELTA_BATCH_SIZE = 500

@@ -30,6 +30,12 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(out)
 
 
+def sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Bytes of each file directly inside `folder`, by file name."""
+    fs, p = _fs(spark, folder)
+    return {s.getPath().getName(): s.getLen() for s in fs.listStatus(p) if s.isFile()}
+
+
 def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     fs, p = _fs(spark, folder)
     if not fs.exists(p):

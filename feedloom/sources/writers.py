@@ -1,22 +1,24 @@
 """Feed and reject sinks.
 
-Feed shards: rows are placed by the stable item-id hash, one task per shard writes
-its file sorted by item id, and the files are renamed to the fixed shard names; a
+Feed shards: rows are placed by the stable item-id hash, one task writes a shard's
+file sorted by item id, and the files are renamed to the fixed shard names; a
 shard with no rows still gets its (empty) file. Identical content gives identical
 bytes: rows are sorted and gzip output carries no timestamp."""
 
 from __future__ import annotations
 
 import gzip
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, functions as F
 
 from feedloom.operators.shards import flatten_feed, shard_files, shard_of
-from feedloom.schema import FEED_COLUMNS, FLAT_FEED_SCHEMA, FORMAT_SUFFIX, MAX_SHARDS
+from feedloom.schema import FEED_COLUMNS, FEED_SCHEMA, FLAT_FEED_SCHEMA, FORMAT_SUFFIX, MAX_SHARDS
 from feedloom.sources import files
 
 GZIP_LEVEL = 6
+RUN, FILE = "_run", "_file"
 
 
 def csv_options(sep: str) -> dict[str, str]:
@@ -40,16 +42,27 @@ def _empty_shard_bytes(fmt: str) -> bytes:
 def write_feed(rows: DataFrame, folder: str, fmt: str, shard_count: int, base_name: str | None = None) -> list[str]:
     """Write feed rows (typed 44 columns) as `shard_count` files in `folder`, named by
     the shard rule, empty shards included. Returns the file paths in shard order."""
+    return write_feeds(rows.withColumn(RUN, F.lit(0).cast("long")), {0: folder}, fmt, shard_count, base_name)[0]
+
+
+def write_feeds(rows: DataFrame, folders: dict[int, str], fmt: str, shard_count: int,
+                base_name: str | None = None) -> dict[int, list[str]]:
+    """Write the feeds of several runs in one job, each as by write_feed. Rows carry the number
+    of their run in `_run`, and `folders` has every run's folder by that number."""
     if fmt not in FORMAT_SUFFIX:
         raise ValueError(f"unsupported output format {fmt}")
     if not 1 <= shard_count <= MAX_SHARDS:
         raise ValueError(f"shard count must be within 1..{MAX_SHARDS}")
+    if not folders:
+        return {}
     spark = rows.sparkSession
-    base = base_name or f"feed{FORMAT_SUFFIX[fmt]}"
-    data = rows.select(*FEED_COLUMNS) if fmt == "jsonl.gz" else flatten_feed(rows)
-    data = data.withColumn("_shard", shard_of(F.col("item_id"), shard_count))
-    ordered = data.repartition(shard_count, "_shard").sortWithinPartitions("_shard", "item_id")
-    staging = f"{folder}/_staging-{uuid.uuid4().hex[:12]}"
+    names = shard_files(base_name or f"feed{FORMAT_SUFFIX[fmt]}", shard_count)
+    data = rows.select(RUN, *FEED_COLUMNS) if fmt == "jsonl.gz" else flatten_feed(rows, (RUN,))
+    # One partition column: Spark drops a constant one from the sort, and would then sort again
+    # by partition only, which loses the order of rows.
+    data = data.withColumn("_shard", F.concat_ws("-", RUN, shard_of(F.col("item_id"), shard_count))).drop(RUN)
+    ordered = data.repartition("_shard").sortWithinPartitions("_shard", "item_id")
+    staging = f"{next(iter(folders.values()))}/_staging-{uuid.uuid4().hex[:12]}"
     writer = ordered.write.partitionBy("_shard").mode("errorifexists")
     if fmt == "jsonl.gz":
         writer.option("compression", "gzip").option("ignoreNullFields", "true").json(staging)
@@ -57,11 +70,11 @@ def write_feed(rows: DataFrame, folder: str, fmt: str, shard_count: int, base_na
         writer.options(**csv_options("," if fmt == "csv.gz" else "\t")).csv(staging)
     else:
         writer.option("compression", "zstd").parquet(staging)
-    paths = []
     empty_parquet = None
-    for shard in range(shard_count):
-        target = f"{folder}/{shard_files(base, shard_count)[shard]}"
-        parts = files.list_files(spark, f"{staging}/_shard={shard}")
+    paths = {run: [f"{folder}/{name}" for name in names] for run, folder in folders.items()}
+    for run, shard in itertools.product(folders, range(shard_count)):
+        target = paths[run][shard]
+        parts = files.list_files(spark, f"{staging}/_shard={run}-{shard}")
         if len(parts) > 1:
             raise RuntimeError(f"shard {shard} was written as {len(parts)} files")
         if parts:
@@ -74,31 +87,36 @@ def write_feed(rows: DataFrame, folder: str, fmt: str, shard_count: int, base_na
             files.copy(spark, empty_parquet, target)
         else:
             files.write_bytes(spark, target, _empty_shard_bytes(fmt))
-        paths.append(target)
     files.remove_own(spark, staging)
     return paths
 
 
-def read_feed(spark, paths: list[str], fmt: str) -> DataFrame:
-    """Read feed files back (all columns as the format stores them)."""
+def read_feed(spark, paths: list[str], fmt: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Read feed files back (all columns as the format stores them). `keep` may ask for FILE,
+    the path of each row's file."""
+    schema = FEED_SCHEMA if fmt == "jsonl.gz" else FLAT_FEED_SCHEMA
+    reader = spark.read.schema(schema)
     if fmt == "jsonl.gz":
-        from feedloom.schema import FEED_SCHEMA
-
-        return spark.read.schema(FEED_SCHEMA).json(paths)
-    if fmt in ("csv.gz", "tsv.gz"):
+        back = reader.json(paths)
+    elif fmt == "parquet":
+        back = reader.parquet(*paths)
+    else:
         opts = csv_options("," if fmt == "csv.gz" else "\t")
         opts.pop("compression")
-        back = spark.read.schema(FLAT_FEED_SCHEMA).options(**opts, multiLine=True).csv(paths)
-        # an empty field means absent, which the all-string form writes as ''
-        return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in FEED_COLUMNS])
-    return spark.read.schema(FLAT_FEED_SCHEMA).parquet(*paths)
+        back = reader.options(**opts, multiLine=True).csv(paths)
+    kept = [F.col("_metadata.file_path").alias(FILE)] if FILE in keep else []
+    # an empty CSV field means absent, which the all-string form writes as ''
+    delimited = fmt in ("csv.gz", "tsv.gz")
+    return back.select(*kept, *[F.coalesce(F.col(c), F.lit("")).alias(c) if delimited else F.col(c) for c in FEED_COLUMNS])
 
 
-def write_rejects(rejects: DataFrame, folder: str) -> str:
+def write_rejects(rejects: DataFrame, folder: str, key: str | None = None) -> str:
     """Write every rejected row as CSV with header item_id,title,reason, in arrival
-    order within each file; the folder holds one or more part files."""
-    out = rejects.select("seq", "item_id", "title", "reason").sortWithinPartitions("seq").drop("seq")
+    order within each file; the folder holds one or more part files, or with `key`
+    a folder of them for each value of that column."""
+    keys = [key] if key else []
+    out = rejects.select(*keys, "seq", "item_id", "title", "reason").sortWithinPartitions(*keys, "seq").drop("seq")
     opts = csv_options(",")
     opts.pop("compression")
-    out.write.mode("errorifexists").options(**opts).csv(folder)
+    out.write.mode("errorifexists").partitionBy(*keys).options(**opts).csv(folder)
     return folder
