@@ -13,6 +13,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.sources import files
+
+# Folders that `materialize` has written in this process.
+_staged: list[str] = []
+
 
 def workspace(spark: SparkSession) -> str:
     """The shared scratch folder of this session. In local mode, when no folder is
@@ -38,5 +43,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write `df` once as Parquet under the workspace and read it back."""
     spark = df.sparkSession
     path = scratch_path(spark, label)
+    _staged.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def drop_staged(spark: SparkSession) -> int:
+    """Delete every table that this process has staged, and return their number. Call it once the
+    results of earlier jobs are written or collected: they may still read staged tables."""
+    count = len(_staged)
+    while _staged:
+        files.remove_own(spark, _staged.pop())
+    return count

@@ -10,7 +10,7 @@ from feedloom.operators.classify import classify_rows
 from feedloom.operators.quality import RAW_IDS, product_fix_list, sample_rejects
 from feedloom.plans import run_queries as rq
 from feedloom.plans.feed_job import feed_sizes, publish_batches, publish_united
-from feedloom.sources.staging import scratch_path
+from feedloom.sources.staging import drop_staged, materialize, scratch_path
 
 from builders import catalog, settings, variant
 
@@ -96,3 +96,9 @@ def test_reports_agree_with_each_other(spark, small):
     assert history.filter(F.col("present_in_last")).count() == report[last]["written"]
     decisions = rq.skip_unchanged_publish(spark, small).collect()
     assert {r["snapshot_id"] for r in decisions} == set(report) and all(r["guard_passed"] or not r["published"] for r in decisions)
+
+
+def test_staged_tables_can_be_dropped(spark):
+    path = materialize(spark.range(3), "short-lived").inputFiles()[0].removeprefix("file://")
+    assert os.path.exists(path) and drop_staged(spark) > 0
+    assert not os.path.exists(path) and drop_staged(spark) == 0
