@@ -172,14 +172,36 @@ def removed_spans(size: int, places: np.ndarray) -> np.ndarray:
     return np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
 
 
+def rereadable(docs: DataFrame) -> bool:
+    """True if `docs` only picks columns of Parquet files, each read once."""
+    plan = docs._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project" and plan.deterministic():
+        plan = plan.children().head()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString().lower() != "parquet":
+        return False
+    sizes = docs.groupBy("_metadata.file_path").agg(F.count(F.lit(1)).alias("rows"), F.max("_metadata.row_index").alias("last"))
+    return sizes.where("rows != last + 1").isEmpty()
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add `_row`, made of a file's number and a row's place in it.
+
+    Spark may split files differently each time it reads them, as executors come and go;
+    these numbers stay the same. Rows that don't come straight from files are written first."""
+    docs = docs if rereadable(docs) else materialize(docs, "documents")
+    paths = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "_file long, _path string")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_index"))
+    row = F.shiftleft("_file", 40) + F.col("_index")
+    return placed.join(F.broadcast(files), "_path").select(*docs.columns, row.alias("_row"))
+
+
 def with_repeats(docs: DataFrame) -> DataFrame:
     """Add `_spans`, the byte runs (start, end) covered by repeated strings, to documents.
 
     Null texts are empty. Documents go by doc_id, null last; rows with one doc_id go by their
-    order in the input, so a repeated row repeats its first. An empty table gives no rows.
-    `docs` is read several times and must give its rows in the same partitions each time, as
-    files do."""
-    rows = in_small_batches(docs).withColumn("_row", F.monotonically_increasing_id())
+    order in the input, so a repeated row repeats its first. An empty table gives no rows."""
+    rows = numbered(in_small_batches(docs))
     found = repeated_starts(rows).groupBy("row").agg(F.collect_list("place").alias("_places"))
     schema = StructType([*docs.schema, *StructType.fromDDL("_spans array<struct<start: long, stop: long>>")])
     names, kind = docs.columns, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))

@@ -92,6 +92,27 @@ def test_repeated_passages_match_a_scan(docs, monkeypatch, many):
     assert cut.columns == docs.columns and cut.where("text is null").count() == 1
 
 
+def test_repeated_passages_when_files_are_split_anew(spark, docs, tmp_path, monkeypatch):
+    docs.write.parquet(f"{tmp_path}/docs")
+
+    def spans(path):
+        return Counter((r.doc_id, r.text, str(r._spans)) for r in repeated_text.with_repeats(spark.read.parquet(path)).collect())
+
+    def stage_and_split_anew(df, label):
+        staged = materialize(df, label)
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        return staged
+
+    expected, materialize = spans(f"{tmp_path}/docs"), repeated_text.materialize
+    monkeypatch.setattr(repeated_text, "materialize", stage_and_split_anew)
+    try:
+        assert spans(f"{tmp_path}/docs") == expected
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert repeated_text.rereadable(spark.read.parquet(f"{tmp_path}/docs").select("text"))
+    assert not repeated_text.rereadable(spark.read.parquet(f"{tmp_path}/docs").where("doc_id > 3"))
+
+
 def test_decontamination_finds_contained_items(spark, docs, texts):
     items = [(1, texts[60]), (1, texts[60]), (2, " ".join(texts[10].split()[:18])), (3, None), (None, texts[12]), (5, "no such words in any of these texts")]
     found = decontamination.find_items(docs, spark.createDataFrame(items, "item_id long, text string"))
