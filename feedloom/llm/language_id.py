@@ -162,8 +162,13 @@ def with_language(docs: DataFrame, model: tuple[list[str], Weights], label_as: s
 
 
 def drop_unreadable(docs: DataFrame) -> DataFrame:
-    """Documents in a known language, with all their columns; those labelled `und` go."""
-    labelled = with_language(docs, train_on(docs), "_language", "_certainty")
+    """Documents in a known language, with all their columns; those labelled `und` go.
+
+    If no row to learn from names a language, every text with a letter stays."""
+    model = train_on(docs)
+    if model[0] == [UNKNOWN]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = with_language(docs, model, "_language", "_certainty")
     return labelled.where(F.col("_language") != UNKNOWN).select(docs.columns)
 
 

@@ -73,6 +73,13 @@ def test_texts_without_letters_are_undetermined(spark):
     assert [r.lang_pred for r in found] == ["und", "und", "und", "xx"] and found[0].score == 0
 
 
+@pytest.mark.parametrize("lang", [None, "und", "xx"])
+def test_readable_texts_stay_without_labels(spark, lang):
+    rows = [(1, None, lang), (2, "12 + 3 !", lang), (3, "some words", lang), (4, "é", None)]
+    kept = language_id.drop_unreadable(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert kept.columns == ["doc_id", "text", "lang"] and sorted(r.doc_id for r in kept.collect()) == [3, 4]
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
     found = quality.document_quality(spark, f"{data_root}/sf0.01").join(labels, "doc_id").where("held_out and quality is not null")
