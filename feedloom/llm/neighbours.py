@@ -24,10 +24,10 @@ from feedloom.operators.ordering import positions
 
 WINDOW_ROWS = 2048
 QUERIES = 1024
+SPAN = 1024
 DIMENSIONS = 6
 BITS = 10
 FOUND = "query_id long, row long, vec_id long, score double"
-VISITS = "curve int, window long, part int, row long, vec_id long, vector array<double>, bar double"
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -103,13 +103,30 @@ def nearest_in(ids: np.ndarray, rows: np.ndarray, vectors: np.ndarray, queries:
     return pd.concat(found)
 
 
+def ball(vectors: np.ndarray) -> tuple[np.ndarray, float]:
+    """Centre of some vectors and the largest distance from it."""
+    centre = vectors.mean(0)
+    return centre, float(np.sqrt(((vectors - centre) ** 2).sum(1).max()))
+
+
+def may_reach(asked: pd.DataFrame, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each query and window: False if centre and radius rule out a score of the query's `bar`."""
+    vectors = np.stack(asked["vector"])
+    most = vectors @ centres.T + np.linalg.norm(vectors, axis=1)[:, None] * radii
+    return most + 1e-9 * np.abs(most) + 1e-9 >= asked["bar"].to_numpy()[:, None]
+
+
 def search(windows: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     """Compare windows with the queries sent to them. Both have `curve`, `window` and `part`."""
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if not left.empty and not right.empty:
+            vectors = np.stack(left["vector"])
+            centre, radius = ball(vectors)
+            right = right[may_reach(right, centre[None], np.array([radius]))[:, 0]]
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "row": [], "vec_id": [], "score": []})
-        return nearest_in(left["vec_id"].to_numpy(), left["row"].to_numpy(), np.stack(left["vector"]), right, k)
+        return nearest_in(left["vec_id"].to_numpy(), left["row"].to_numpy(), vectors, right, k)
 
     keys = ["curve", "window", "part"]
     return windows.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(run, FOUND)
@@ -126,21 +143,18 @@ def bounds(windows: DataFrame) -> DataFrame:
     """Centre and radius of each window of the first curve."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.stack(rows["vector"])
-        centre = vectors.mean(0)
-        return pd.DataFrame({"window": rows["window"].iloc[:1], "centre": [centre], "radius": [np.sqrt(((vectors - centre) ** 2).sum(1).max())]})
+        centre, radius = ball(np.stack(rows["vector"]))
+        return pd.DataFrame({"window": rows["window"].iloc[:1], "centre": [centre], "radius": [radius]})
 
     return windows.groupBy("window").applyInPandas(run, "window long, centre array<double>, radius double")
 
 
 def reachable(asked: pd.DataFrame, limits: pd.DataFrame) -> pd.DataFrame:
-    """Queries once for each window whose centre and radius don't rule out a score of `bar`."""
+    """Each window once in which some query of a block may find a score of its `bar`."""
     if asked.empty or limits.empty:
-        return pd.DataFrame({c: [] for c in ("curve", "window", "part", "row", "vec_id", "vector", "bar")})
-    vectors = np.stack(asked["vector"])
-    most = vectors @ np.stack(limits["centre"]).T + np.linalg.norm(vectors, axis=1)[:, None] * limits["radius"].to_numpy()
-    q, w = np.nonzero(most + 1e-9 * np.abs(most) + 1e-9 >= asked["bar"].to_numpy()[:, None])
-    return asked.iloc[q].assign(curve=0, window=limits["window"].to_numpy()[w])[["curve", "window", "part", "row", "vec_id", "vector", "bar"]]
+        return pd.DataFrame({"window": [], "part": []})
+    near = may_reach(asked, np.stack(limits["centre"]), limits["radius"].to_numpy()).any(0)
+    return pd.DataFrame({"window": limits["window"].to_numpy()[near], "part": asked["part"].iloc[0]})
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 20, curves: int = 3) -> DataFrame:
@@ -163,16 +177,19 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, curves: int = 3) -
     first = materialize(merge(search(placed.drop("asks"), asked.withColumn("window", beside), k), k), "candidates")
 
     # Windows of the first curve that may hold something better than a query's worst so far.
+    # Neighbours on the curve form blocks of queries, and each block is held against a span of windows at a time.
     worst = first.where(F.col("rank") == k).select(F.col("query_id").alias("row"), F.col("score").alias("bar"))
-    parts = 1 + asked.where("curve = 0").count() // QUERIES
-    own = asked.where("curve = 0").select("row", "vec_id", "vector").join(worst, "row", "left").fillna(float("-inf"), ["bar"])
-    own = own.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int"))
+    own = asked.where("curve = 0").drop("part", "bar").join(worst, "row", "left").fillna(float("-inf"), ["bar"])
+    own = positions(own, ["curve"], F.struct("window", "row"), "place").drop("window")
+    own = own.withColumn("part", F.floor(F.col("place") / QUERIES).cast("int")).drop("place")
     base = placed.where("curve = 0").drop("asks", "part")
-    limits = bounds(base).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    visits = materialize(own.groupBy("part").cogroup(limits.groupBy("part")).applyInPandas(reachable, VISITS), "visits")
-    targets = visits.select(F.col("window").alias("visited"), F.col("part").alias("by")).distinct()
-    replicas = base.join(targets, F.col("window") == F.col("visited")).withColumnsRenamed({"by": "part"}).drop("visited")
-    merged = merge(first.drop("rank").unionByName(search(replicas, visits, k)), k)
+    parts, spans = 1 + own.count() // QUERIES, 1 + (base.agg(F.max("window")).first()[0] or 0) // SPAN
+    limits = bounds(base).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).withColumn("span", F.floor(F.col("window") / SPAN).cast("int"))
+    blocks = own.select("part", "vector", "bar", F.explode(F.sequence(F.lit(0), F.lit(spans - 1))).alias("span"))
+    visits = blocks.groupBy("part", "span").cogroup(limits.groupBy("part", "span")).applyInPandas(reachable, "window long, part int")
+    visits = materialize(visits, "visits")
+    better = search(base.join(visits, "window"), own.join(visits, "part"), k)
+    merged = merge(first.drop("rank").unionByName(better), k)
     names = rows.where("asks").select(F.col("row").alias("query_id"), F.col("vec_id").alias("asked"))
     return merged.join(names, "query_id").select(F.col("asked").alias("query_id"), "rank", "vec_id", "score")
 

@@ -7,6 +7,8 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,7 +188,10 @@ def test_web_archive_round_trip(spark, tmp_path):
     assert web_archive.url_key("http://www.a.example/x#top") == "example,a)/x"
 
 
-def test_nearest_is_exact(spark):
+@pytest.mark.parametrize("sizes", [{}, {"WINDOW_ROWS": 16, "QUERIES": 4, "SPAN": 3}])
+def test_nearest_is_exact(spark, monkeypatch, sizes):
+    for name, size in sizes.items():
+        monkeypatch.setattr(neighbours, name, size)
     rng = random.Random(1)
     rows = [(i, [rng.gauss(0, 1) for _ in range(8)]) for i in range(300)]
     rows += [(300, rows[0][1]), (301, None), (302, [0.0] * 8), (303, [float("nan")] * 8), (304, [None] + [1.0] * 7)]
@@ -197,6 +202,16 @@ def test_nearest_is_exact(spark):
         assert [got[q, k] for k in range(1, 6)] == [i for _, i in near[:5]]
 
 
+def test_blocks_of_queries_visit_a_window_once():
+    rng = np.random.default_rng(2)
+    bars = [-np.inf] * 30 + [1e6] * 20
+    asked = pd.DataFrame({"part": 3, "row": range(50), "vec_id": range(50), "vector": list(rng.normal(size=(50, 4))), "bar": bars})
+    limits = pd.DataFrame({"window": range(9), "centre": list(rng.normal(size=(9, 4))), "radius": 1.0})
+    found = neighbours.reachable(asked, limits)
+    assert found["window"].tolist() == list(range(9)) and set(found["part"]) == {3}
+    assert neighbours.reachable(asked[30:], limits).empty
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
