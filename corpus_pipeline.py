@@ -18,7 +18,7 @@ from feedloom.llm.staging import documents, materialize, table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language the recurrent network can tell."""
+    """Documents with letters in their text, without those identified as `und`."""
     return drop_unreadable(docs)
 
 

@@ -164,7 +164,9 @@ def with_language(docs: DataFrame, model: tuple[list[str], Weights], label_as: s
 def drop_unreadable(docs: DataFrame) -> DataFrame:
     """Documents in a known language, with all their columns; those labelled `und` go.
 
-    If no row to learn from names a language, every text with a letter stays."""
+    The network answers with a language it has learned, however uncertain it is. So only texts
+    without a letter go, and those it takes for rows that `docs` itself labels `und`. If no row
+    to learn from names a language, every text with a letter stays."""
     model = train_on(docs)
     if model[0] == [UNKNOWN]:
         return docs.where(F.col("text").rlike(r"\p{L}"))
