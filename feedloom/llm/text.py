@@ -103,10 +103,10 @@ class Words:
         return np.diff(self.first)
 
 
-def split_words(column: pa.Array, separators: np.ndarray) -> Words:
-    """Lower-case A-Z and split every document at runs of separator bytes."""
+def split_words(column: pa.Array, separators: np.ndarray, lower: bool = True) -> Words:
+    """Lower-case A-Z, unless `lower` is off, and split every document at runs of separator bytes."""
     data, at = utf8(column)
-    data = LOWER[data]
+    data = LOWER[data] if lower else data
     inside = ~separators[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
@@ -116,6 +116,24 @@ def split_words(column: pa.Array, separators: np.ndarray) -> Words:
     return Words(data, start, end, span_hash(prefix_hash(data), start, end), np.searchsorted(start, at))
 
 
+def row_words(column: pa.Array, separators: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a slice, and where each row's words begin (one more than rows).
+    A single long text is split piece by piece, so only its hashes grow with it."""
+    data, _ = utf8(column)
+    if len(column) != 1 or len(data) <= 2 * SLICE_BYTES:
+        words = split_words(column, separators, lower)
+        return words.hashes, words.first
+    cuts = [0]
+    while cuts[-1] < len(data):
+        stop = cuts[-1] + SLICE_BYTES
+        while stop < len(data) and not separators[data[stop]]:
+            stop += 1
+        cuts.append(min(stop, len(data)))
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(np.array(cuts, "i8")), pa.py_buffer(np.ascontiguousarray(data)))
+    hashes = np.concatenate([split_words(pieces.slice(i, 1), separators, lower).hashes for i in range(len(pieces))])
+    return hashes, np.array([0, len(hashes)])
+
+
 def word_hashes(words: list[str]) -> np.ndarray:
     """The hashes `split_words` gives single words."""
     if not words:
