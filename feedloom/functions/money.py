@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from decimal import ROUND_HALF_UP, Context, Decimal
+
+import pandas as pd
+from pyspark.sql import Column, functions as F, types as T
+from pyspark.sql.functions import pandas_udf
 
 from feedloom.functions.text import trim_ws, ws_class
 
@@ -15,9 +19,9 @@ DECIMAL_PATTERN = rf"^[{_WS}]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)
 AMOUNT = "decimal(38,18)"
 
 
-def parse_decimal(c: Column) -> Column:
-    """Decimal text -> decimal(38,18); junk, NaN, Infinity and underscores give NULL."""
-    return F.when(c.rlike(DECIMAL_PATTERN), trim_ws(c).try_cast(AMOUNT))
+def is_decimal(c: Column) -> Column:
+    """Whether text is a finite decimal."""
+    return c.rlike(DECIMAL_PATTERN)
 
 
 def comparable(amount: Column, text: Column | None = None) -> Column:
@@ -29,7 +33,7 @@ def comparable(amount: Column, text: Column | None = None) -> Column:
 
 
 def parse_amount(c: Column) -> Column:
-    """Decimal text -> a comparable amount; NULL where `parse_decimal` finds no decimal."""
+    """Decimal text -> a comparable amount; NULL for junk, NaN, Infinity and underscores."""
     return F.when(c.rlike(DECIMAL_PATTERN), comparable(trim_ws(c).try_cast(AMOUNT), c))
 
 
@@ -38,17 +42,35 @@ def is_positive(c: Column) -> Column:
     return c.rlike(rf"^[{_WS}]*[+]?[0.]*[1-9]")
 
 
+def is_negative(c: Column) -> Column:
+    """Whether decimal text is below zero, however little."""
+    return c.rlike(rf"^[{_WS}]*-[0.]*[1-9]")
+
+
+# Digits before the point, beyond which text such as 1e999999999 counts as junk.
+MOST_DIGITS = 1000
+
+
+@pandas_udf(T.StringType())
+def _large_amount(texts: pd.Series) -> pd.Series:
+    exact = Context(prec=MOST_DIGITS + 2, rounding=ROUND_HALF_UP)
+
+    def render(text: str | None) -> str | None:
+        amount = None if pd.isna(text) else Decimal(text)
+        return None if amount is None or amount.adjusted() >= MOST_DIGITS else f"{amount.quantize(Decimal('0.01'), context=exact):f}"
+
+    return texts.map(render)
+
+
 def money_text(c: Column, currency: Column) -> Column:
     """Decimal text -> 'amount CUR' rounded half-up to two places (NULL when unparsable).
 
     Casting the text straight to decimal(38,2) rounds half-up in one step, so no
-    double rounding happens on long fractions."""
-    amount = F.when(c.rlike(DECIMAL_PATTERN), trim_ws(c).try_cast("decimal(38,2)"))
+    double rounding happens on long fractions. Amounts of more than 36 digits, which that type
+    can't hold, are rendered in Python; all others pass there as NULL."""
+    text = F.when(is_decimal(c), trim_ws(c))
+    amount = text.try_cast("decimal(38,2)")
     # A negative amount that rounds to zero keeps its sign.
-    sign = F.when((amount == 0) & c.rlike(rf"^[{_WS}]*-[0.]*[1-9]"), "-").otherwise("")
-    return F.concat(sign, amount.cast("string"), F.lit(" "), F.upper(currency))
-
-
-def money_amount(amount: Column, currency: Column) -> Column:
-    """A decimal amount -> 'amount CUR' rounded half-up to two places."""
-    return F.concat(amount.cast("decimal(38,2)").cast("string"), F.lit(" "), F.upper(currency))
+    sign = F.when((amount == 0) & is_negative(c), "-").otherwise("")
+    large = _large_amount(F.when(amount.isNull(), text))
+    return F.concat(F.coalesce(F.concat(sign, amount.cast("string")), large), F.lit(" "), F.upper(currency))

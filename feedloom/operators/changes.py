@@ -96,9 +96,8 @@ def compare_feeds(classified: DataFrame, key: str, base: str, others: list[str])
     """Per feed in `others` and snapshot: items that only the feed named `base` has, that only
     this one has, and that both have with different values, and in which columns. `key` names a
     row's feed. Values are compared by 64-bit hashes, one a column, so that rows stay narrow."""
-    values = [F.array_sort(F.map_entries(c)) if c == "variant_dict" else F.col(c) for c in FEED_COLUMNS]
     written = classified.filter(F.col("outcome") == "written")
-    marked = written.select(key, "snapshot_id", "item_id", F.array(*[F.xxhash64(v) for v in values]).alias("values"))
+    marked = written.select(key, "snapshot_id", "item_id", F.array(*[F.xxhash64(v) for v in feed_values_in_order(written)]).alias("values"))
     feeds = marked.groupBy("snapshot_id", "item_id").agg(F.map_from_entries(F.collect_list(F.struct(key, "values"))).alias("by_feed"))
     rows = feeds.select("snapshot_id", "by_feed", F.explode(F.array(*[F.lit(o) for o in others])).alias(key))
     old, new = F.col("by_feed")[base], F.col("by_feed")[F.col(key)]
@@ -152,17 +151,21 @@ def lookup_delta_rows(targets: DataFrame, state: DataFrame, keys: Sequence[str]
     return good.join(ids, [*keys, "item_id"], "left_semi").select(*keys, "item_id", "availability", "title", "group_id")
 
 
+def _delta_title(include_title: bool | Column) -> Column:
+    inc = include_title if isinstance(include_title, Column) else F.lit(bool(include_title))
+    return F.when(inc & (F.col("title") != ""), clamp(F.col("title"), MAX_LENGTHS["title"]))
+
+
 def build_delta(rows: DataFrame, include_title: bool | Column, keys: Sequence[str] = ("snapshot_id",)) -> DataFrame:
     """Nest variants under their product: id = group_id, variants sorted by item id,
     each with {available, status} and, when enabled, its non-empty clamped title."""
     inc = include_title if isinstance(include_title, Column) else F.lit(bool(include_title))
-    title = F.when(inc & (F.col("title") != ""), clamp(F.col("title"), MAX_LENGTHS["title"]))
     variant = F.struct(
         F.col("item_id").alias("id"),
         F.struct(
             F.col("availability").isin(*DELTA_AVAILABLE).alias("available"), F.col("availability").alias("status")
         ).alias("availability"),
-        title.alias("title"),
+        _delta_title(inc).alias("title"),
     )
     grouped = rows.withColumn("include_title", inc).groupBy(*keys, "include_title", "group_id").agg(
         F.array_sort(F.collect_list(variant)).alias("variants")
@@ -170,6 +173,14 @@ def build_delta(rows: DataFrame, include_title: bool | Column, keys: Sequence[st
     return grouped.select(*keys, "include_title", F.col("group_id").alias("id"), "variants")
 
 
+def number_products(rows: DataFrame, keys: Sequence[str] = ("snapshot_id",), size: int = DELTA_BATCH_SIZE) -> DataFrame:
+    """Position and payload number of each product, in the order of their smallest item ids.
+    Only one narrow row per product is sorted."""
+    firsts = rows.groupBy(*keys, "group_id").agg(F.min("item_id").alias("first_item"))
+    ranked = positions(firsts, list(keys), F.col("first_item"))
+    return ranked.select(*keys, "group_id", "pos", F.floor(F.col("pos") / F.lit(size)).cast("int").alias("batch_no"))
+
+
 def _payload_variant(v: Column) -> Column:
     # JSON keys in sorted order: availability{available, status}, id, title
     return F.struct(
@@ -181,16 +192,13 @@ def _payload_variant(v: Column) -> Column:
     )
 
 
-def batch_delta(products: DataFrame, keys: Sequence[str] = ("snapshot_id",), size: int = DELTA_BATCH_SIZE) -> DataFrame:
-    """Cut each batch's products, ordered by their smallest variant id, into payloads
-    of `size` with counts, compact sorted-key JSON and a 32-hex SHA-256 key."""
-    keyed = products.withColumn("_min_id", F.col("variants")[0]["id"])
-    ranked = positions(keyed, list(keys), F.col("_min_id"))
+def batch_delta(rows: DataFrame, numbers: DataFrame, include_title: bool = False, keys: Sequence[str] = ("snapshot_id",)) -> DataFrame:
+    """Delta rows as payloads of consecutive products, by their `numbers`, with counts, compact
+    sorted-key JSON and a 32-hex SHA-256 key. Only here are variants nested."""
+    products = build_delta(rows, include_title, keys).withColumnRenamed("id", "group_id").join(numbers, [*keys, "group_id"])
     product = F.struct(
-        F.col("_min_id").alias("_k"),
-        F.struct(F.col("id").alias("id"), F.transform("variants", _payload_variant).alias("variants")).alias("p"),
-    )
-    batches = ranked.withColumn("batch_no", (F.col("pos") / F.lit(size)).cast("int")).groupBy(*keys, "batch_no").agg(
+        "pos", F.struct(F.col("group_id").alias("id"), F.transform("variants", _payload_variant).alias("variants")).alias("p"))
+    batches = products.groupBy(*keys, "batch_no").agg(
         F.count(F.lit(1)).cast("int").alias("product_count"),
         F.sum(F.size("variants")).cast("int").alias("variant_count"),
         F.array_sort(F.collect_list(product)).alias("_products"),
@@ -203,17 +211,18 @@ def batch_delta(products: DataFrame, keys: Sequence[str] = ("snapshot_id",), siz
     )
 
 
-def delta_variant_rows(products: DataFrame, keys: Sequence[str] = ("snapshot_id",)) -> DataFrame:
-    """One row per delta variant with its product and payload number."""
-    keyed = products.withColumn("_min_id", F.col("variants")[0]["id"])
-    ranked = positions(keyed, list(keys), F.col("_min_id"))
-    ranked = ranked.withColumn("batch_no", (F.col("pos") / F.lit(DELTA_BATCH_SIZE)).cast("int"))
-    flat = ranked.select(*keys, "batch_no", F.col("id").alias("group_id"), F.explode("variants").alias("v"))
-    return flat.select(
-        *keys, "batch_no", "group_id", F.col("v.id").alias("item_id"),
-        F.col("v.availability.available").alias("available"), F.col("v.availability.status").alias("status"),
-        F.col("v.title").alias("title"),
-    )
+def delta_variant_rows(rows: DataFrame, numbers: DataFrame, include_title: bool = False, keys: Sequence[str] = ("snapshot_id",)) -> DataFrame:
+    """One row per delta variant with its product and payload number. No variants are collected."""
+    return rows.join(numbers, [*keys, "group_id"]).select(
+        *keys, "batch_no", "group_id", "item_id", F.col("availability").isin(*DELTA_AVAILABLE).alias("available"),
+        F.col("availability").alias("status"), _delta_title(include_title).alias("title"))
+
+
+def feed_values_in_order(df: DataFrame) -> list[Column]:
+    """The feed columns so that equal values look equal: a map's entries are stored in some
+    order, which means nothing."""
+    types = dict(df.dtypes)
+    return [F.array_sort(F.map_entries(c)).alias(c) if types[c].startswith("map") else F.col(c) for c in FEED_COLUMNS]
 
 
 def content_digest(written: DataFrame, keys: Sequence[str] = ("snapshot_id",)) -> DataFrame:
@@ -222,7 +231,7 @@ def content_digest(written: DataFrame, keys: Sequence[str] = ("snapshot_id",)) -
     Each row is hashed (SHA-256 of its JSON); four 60-bit slices of the hashes are
     summed exactly as decimals and hashed again with the row count. The result
     depends only on the multiset of rows, never on order or partitioning."""
-    row_hash = F.sha2(F.to_json(F.struct(*FEED_COLUMNS)), 256)
+    row_hash = F.sha2(F.to_json(F.struct(*feed_values_in_order(written))), 256)
     slices = [F.conv(F.substring(row_hash, 1 + 15 * i, 15), 16, 10).cast("decimal(28,0)") for i in range(4)]
     agg = written.select(*keys, *[s.alias(f"_h{i}") for i, s in enumerate(slices)]).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("written_rows"), *[F.sum(f"_h{i}").alias(f"_s{i}") for i in range(4)]

@@ -22,6 +22,15 @@ from feedloom.sources.catalog import ROW_ID
 from feedloom.sources.staging import materialize
 
 
+# A row's numeric item id, in full.
+ITEM = "_item_num"
+# The variant's own title, which the reject lists show for skipped rows.
+RAW_TITLE = "_raw_title"
+# Columns whose feed values always pass validation: a description falls back to the title, which
+# screening requires, and is cut to its limit. So checking a row needs no HTML work.
+SOUND = ("description",)
+
+
 def _position(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order], F.col(ROW_ID))
 
@@ -37,15 +46,15 @@ def mapped_rows(df: DataFrame, k: Knobs) -> DataFrame:
     screened = screen_variants(df, k)
     passing = F.col("skip_code").isNull()
     mapped = feed_values(screened, k, rows=passing)
-    return mapped.withColumn("problems", F.when(passing, problems(mapped)))
+    return mapped.withColumn("problems", F.when(passing, problems(mapped, SOUND)))
 
 
 def first_valid(checked: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
-    """Per (keys, profile, item_id) with several valid rows: the position of the first one."""
+    """Per (keys, profile, item) with several valid rows: the position of the first one."""
     valid = F.col("skip_code").isNull() & (F.size(F.col("problems")) == 0)
     return (
         checked.filter(valid)
-        .groupBy(*keys, "profile", F.col("item_id").alias("_dkey"))
+        .groupBy(*keys, "profile", F.col(ITEM).alias("_dkey"))
         .agg(F.min(_position(order)).alias("_first"), F.count(F.lit(1)).alias("_valid"))
         .filter("_valid > 1").drop("_valid")
     )
@@ -59,7 +68,7 @@ def classify_mapped(checked: DataFrame, keys: Sequence[str], order: Sequence[str
     # Rejected rows never match; their key is a sentinel (ids never start with
     # U+0000) spread over many values, so they do not pile up on one empty id.
     spread = F.concat(F.lit("\u0000"), F.xxhash64(F.col("seq"), F.col(ROW_ID)).cast("string"))
-    dkey = F.when(valid, F.col("item_id")).otherwise(spread)
+    dkey = F.when(valid, F.col(ITEM)).otherwise(spread)
     joined = checked.withColumn("_dkey", dkey).join(repeated, [*keys, "profile", "_dkey"], "left")
     is_first = F.coalesce(_position(order) == F.col("_first"), F.lit(True))
     outcome = (
@@ -84,24 +93,22 @@ def classify_mapped(checked: DataFrame, keys: Sequence[str], order: Sequence[str
 
 def classify_rows(
     df: DataFrame, k: Knobs, keys: Sequence[str] = ("snapshot_id",), stage: bool = True,
-    order: Sequence[str] = ("seq",), carry: Sequence[str] = (),
+    order: Sequence[str] = ("seq",), carry: Sequence[str] = (), values: Sequence[str] = FEED_COLUMNS,
 ) -> DataFrame:
     """Every row with its outcome and the feed values it maps to.
 
-    Returns seq, keys, profile, item_id, outcome, reason_code, reason, skip_code,
-    problems, the 44 feed columns, the raw variant title, the row id, the columns of
-    `order` (arrival order) and those to `carry` along. With
-    `stage` the mapped rows are written once to the workspace, so the dedupe
-    aggregate and the join read them instead of mapping twice."""
+    Returns seq, keys, profile, outcome, reason_code, reason, skip_code, problems, the row's
+    full item id, the row id, the feed columns named by `values`, the columns of `order`
+    (arrival order) and those to `carry` along. With `stage` these columns are written once to
+    the workspace, so whoever reads the result doesn't map the catalog again."""
     mapped = mapped_rows(df, k)
-    cols = ["seq", *keys, "profile", "skip_code", "problems", *FEED_COLUMNS, "_raw_title", ROW_ID, *order, *carry]
-    checked = mapped.select(*dict.fromkeys(cols))
+    titles = [RAW_TITLE] if "title" in values else []
+    rest = ["skip_code", "problems", ITEM, ROW_ID, *values, *titles, *order, *carry]
+    checked = mapped.select(*dict.fromkeys(["seq", *keys, "profile", *rest]))
     if stage:
         checked = materialize(checked, "mapped")
     out = classify_mapped(checked, keys, order, stage)
-    final = ["seq", *keys, "profile", "outcome", "reason_code", "reason", "skip_code", "problems",
-             *FEED_COLUMNS, "_raw_title", ROW_ID, *order, *carry]
-    return out.select(*dict.fromkeys(final))
+    return out.select(*dict.fromkeys(["seq", *keys, "profile", "outcome", "reason_code", "reason", *rest]))
 
 
 def written_rows(classified: DataFrame) -> DataFrame:

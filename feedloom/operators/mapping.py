@@ -325,7 +325,8 @@ def _shipping_exprs() -> dict[str, Column]:
     for store_unit, abbr in WEIGHT_UNITS.items():
         hit = w["unit"] == store_unit
         unit = F.when(hit, F.lit(abbr)) if unit is None else unit.when(hit, F.lit(abbr))
-    ok = F.coalesce(w["value"] > 0, F.lit(False)) & w["unit"].isin(*WEIGHT_UNITS)
+    # Spark orders NaN above all numbers.
+    ok = F.coalesce((w["value"] > 0) & ~F.isnan(w["value"]), F.lit(False)) & w["unit"].isin(*WEIGHT_UNITS)
     ships = F.col("inventoryItem")["requiresShipping"]
     return {
         "weight": F.when(ok, _general_format(w["value"])),

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from feedloom.config import Knobs
 from feedloom.functions.text import clamp
-from feedloom.operators.ordering import positions
+from feedloom.operators.classify import ITEM, RAW_TITLE, mapped_rows
 from feedloom.schema import REJECT_SAMPLE_SIZE, REJECT_TITLE_LIMIT
 from feedloom.sources.catalog import ROW_ID
 from feedloom.sources.staging import materialize
 
 # Numeric ids of a row's variant and product, before any metafield or length limit.
-RAW_IDS = ("_item_num", "_product_num")
+RAW_IDS = (ITEM, "_product_num")
 OUTCOMES = ("written", "skipped", "invalid", "duplicate")
 
 
@@ -28,6 +28,26 @@ def summarize_run(classified: DataFrame, keys: Sequence[str] = ("snapshot_id",))
     )
 
 
+def count_outcomes(df: DataFrame, k: Knobs, keys: Sequence[str] = ("snapshot_id",)) -> DataFrame:
+    """Per batch and settings profile: rows and each outcome's count, straight from the catalog.
+
+    Of an item's valid rows one is written and the rest are duplicates, so counts by item are
+    enough: one row per item holds those of all profiles. Nothing is staged, and tasks add up
+    their own rows before the shuffle, so that neither a frequent id nor more profiles grow it."""
+    valid = F.col("skip_code").isNull() & (F.size("problems") == 0)
+    kind = F.when(F.col("skip_code").isNotNull(), "skipped").when(~valid, "invalid").otherwise("valid")
+    checked = mapped_rows(df, k).select(*keys, "profile", F.when(valid, F.col(ITEM)).alias(ITEM), kind.alias("kind"))
+    counts = {(i, x): F.count_if((F.col("profile") == name) & (F.col("kind") == x)) for i, name in enumerate(k.names) for x in ("skipped", "invalid", "valid")}
+    items = checked.groupBy(*keys, ITEM).agg(*[c.alias(f"{x}_{i}") for (i, x), c in counts.items()])
+    totals = items.groupBy(*keys).agg(F.array(*[
+        F.struct(F.lit(name).alias("profile"), F.count_if(F.col(f"valid_{i}") > 0).alias("written"),
+                 F.sum(f"skipped_{i}").alias("skipped"), F.sum(f"invalid_{i}").alias("invalid"), F.sum(f"valid_{i}").alias("valid"))
+        for i, name in enumerate(k.names)]).alias("runs"))
+    runs = totals.select(*keys, F.explode("runs").alias("run")).select(*keys, "run.*")
+    return runs.select(*keys, "profile", (F.col("valid") + F.col("skipped") + F.col("invalid")).alias("rows"), "written", "skipped", "invalid",
+                       (F.col("valid") - F.col("written")).alias("duplicate"))
+
+
 def guard_snapshot(summary: DataFrame, k: Knobs) -> DataFrame:
     """Add reject_ratio and verdict: no_rows, below_min_rows, too_many_rejects or pass
     (tested in that order; a ratio equal to the maximum passes)."""
@@ -75,10 +95,10 @@ def reject_rows(classified: DataFrame) -> DataFrame:
     """Rejected rows as the rejects file lists them: the raw variant title for skipped
     rows, the feed title otherwise, clamped to 120; absent values as ''."""
     rejected = classified.filter(F.col("outcome") != "written")
-    title = F.when(F.col("outcome") == "skipped", F.col("_raw_title")).otherwise(F.col("title"))
+    title = F.when(F.col("outcome") == "skipped", F.col(RAW_TITLE)).otherwise(F.col("title"))
     return rejected.withColumns(
         {
-            "item_id": F.coalesce(F.col("item_id"), F.lit("")),
+            "item_id": F.coalesce(F.col(ITEM), F.lit("")),
             "title": F.coalesce(clamp(title, REJECT_TITLE_LIMIT), F.lit("")),
             "reason": F.coalesce(F.col("reason"), F.lit("")),
         }
@@ -98,9 +118,9 @@ def product_fix_list(classified: DataFrame) -> DataFrame:
     from the feed because of them, the written rows, and every problem code, sorted.
 
     `classified` carries RAW_IDS. Rows without any id share the empty group."""
-    group = F.when(F.col("_product_num") != "", F.col("_product_num")).otherwise(F.col("_item_num"))
+    group = F.when(F.col("_product_num") != "", F.col("_product_num")).otherwise(F.col(ITEM))
     codes = F.when(F.col("outcome") == "skipped", F.array("skip_code")).when(F.col("outcome") == "invalid", F.col("problems"))
-    rows = materialize(classified.select("snapshot_id", group.alias("group_id"), F.col("_item_num").alias("item"), "outcome", codes.alias("codes")), "fixes")
+    rows = materialize(classified.select("snapshot_id", group.alias("group_id"), F.col(ITEM).alias("item"), "outcome", codes.alias("codes")), "fixes")
     rejected = F.col("outcome").isin("skipped", "invalid")
     written = rows.filter(F.col("outcome") == "written").select("snapshot_id", "item").distinct()
     missing = rows.filter(rejected & (F.col("item") != "")).select("snapshot_id", "group_id", "item").distinct().join(
@@ -114,15 +134,34 @@ def product_fix_list(classified: DataFrame) -> DataFrame:
         *keys, "rejected_rows", "missing_items", "written_items", "problems")
 
 
+def cutoffs(written: DataFrame, n: int, groups: Sequence[str], ranges: int = 1024) -> DataFrame:
+    """Per group the n-th row's (seq, row id), for groups with at least n rows.
+
+    Rows are counted by ranges of `seq`, and only the range that holds the n-th row is ranked.
+    Ranges split each group's span of `seq` evenly and are split again while one holds many
+    more rows than asked for."""
+    rows, before = written.select(*groups, "seq", ROW_ID), F.lit(0).cast("long")
+    spans = rows.groupBy(*groups).agg(F.min("seq").alias("low"), F.max("seq").alias("high"), F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= n)
+    spans = materialize(spans.withColumn("before", before), "spans")
+    while spans.where((F.col("rows") > ranges) & (F.col("high") > F.col("low"))).limit(1).count():
+        width = F.ceil((F.col("high") - F.col("low") + 1) / F.lit(ranges)).cast("long")
+        inside = rows.join(F.broadcast(spans.drop("rows")), list(groups)).where("seq BETWEEN low AND high")
+        counted = inside.groupBy(*groups, "before", "low", "high", F.floor((F.col("seq") - F.col("low")) / width).alias("range"), width.alias("width")).agg(F.count(F.lit(1)).alias("rows"))
+        earlier = F.sum("rows").over(Window.partitionBy(*groups).orderBy("range")) - F.col("rows") + F.col("before")
+        hit = counted.withColumn("before", earlier).where((F.col("before") < n) & (F.col("before") + F.col("rows") >= n))
+        low = F.col("low") + F.col("range") * F.col("width")
+        spans = materialize(hit.select(*groups, low.alias("low"), F.least("high", low + F.col("width") - 1).alias("high"), "rows", "before"), "spans")
+    inside = rows.join(F.broadcast(spans.drop("rows")), list(groups)).where("seq BETWEEN low AND high")
+    rank = F.row_number().over(Window.partitionBy(*groups).orderBy("seq", ROW_ID)) + F.col("before")
+    return inside.withColumn("rank", rank).where(F.col("rank") == n).select(*groups, F.struct("seq", ROW_ID).alias("_cut"))
+
+
 def limit_accepted(classified: DataFrame, n: int, keys: Sequence[str] = ("snapshot_id",)) -> DataFrame:
     """Rows up to and including the n-th written row of each batch in arrival order
     (0 = no limit). Outcomes are unchanged; later copies of the cutoff row are cut."""
     if n <= 0:
         return classified
-    order = F.struct("seq", ROW_ID)
-    written = classified.filter(F.col("outcome") == "written").select(*keys, "profile", "seq", ROW_ID)
-    ranked = positions(written, [*keys, "profile"], order)
-    cutoffs = ranked.filter(F.col("pos") == n - 1).select(*keys, "profile", order.alias("_cut"))
-    joined = classified.join(cutoffs, [*keys, "profile"], "left")
-    kept = joined.filter(F.col("_cut").isNull() | (order <= F.col("_cut")))
+    last = cutoffs(classified.filter(F.col("outcome") == "written"), n, [*keys, "profile"])
+    joined = classified.join(F.broadcast(last), [*keys, "profile"], "left")
+    kept = joined.filter(F.col("_cut").isNull() | (F.struct("seq", ROW_ID) <= F.col("_cut")))
     return kept.drop("_cut")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from feedloom.functions.money import parse_decimal
+from feedloom.functions.money import is_negative, is_decimal
 from feedloom.functions.text import trim_ws
 from feedloom.functions.urls import url_problem
 from feedloom.schema import AGE_GROUP_VALUES, CONDITION_VALUES, FORMAT_SUFFIX, MAX_SHARDS, OVERSELL_MODES
@@ -33,7 +33,7 @@ def check_feed_settings(settings: DataFrame) -> DataFrame:
         & F.forall(countries, lambda c: c.rlike("^[A-Z]{2}$"))
         & F.coalesce(store.rlike("^[A-Z]{2}$"), F.lit(False))
     )
-    min_price = parse_decimal(F.coalesce(F.col("min_price"), F.lit("0")))
+    min_price = F.coalesce(F.col("min_price"), F.lit("0"))
     ratio = F.coalesce(F.col("max_reject_ratio"), F.lit(0.35))
     shards = F.coalesce(F.col("shard_count"), F.lit(1))
     fmt = F.coalesce(F.col("output_format"), F.lit("jsonl.gz"))
@@ -49,7 +49,7 @@ def check_feed_settings(settings: DataFrame) -> DataFrame:
         for c in ("seller_url", "seller_privacy_policy", "seller_tos", "return_policy")
     ]
     checks += [
-        F.when(~F.coalesce(min_price >= 0, F.lit(False)), F.lit("bad_min_price")),
+        F.when(~is_decimal(min_price) | is_negative(min_price), F.lit("bad_min_price")),
         F.when(~countries_ok, F.lit("bad_country")),
         F.when(_given(F.col("condition")) & ~F.col("condition").isin(*CONDITION_VALUES), F.lit("bad_condition")),
         F.when(_given(F.col("age_group")) & ~F.col("age_group").isin(*AGE_GROUP_VALUES), F.lit("bad_age_group")),

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from feedloom.functions.ids import gtin_valid
-from feedloom.functions.money import parse_decimal
+from feedloom.functions.money import is_positive, parse_amount
 from feedloom.functions.text import trim_ws
 from feedloom.functions.urls import url_problem
 from feedloom.schema import (
-    AGE_GROUP_VALUES, AVAILABILITY_VALUES, CONDITION_VALUES, EXTRA_DATE_FIELDS, EXTRA_URL_FIELDS,
-    MAX_LENGTHS, REQUIRED_FIELDS,
+    AGE_GROUP_VALUES, AVAILABILITY_VALUES, CONDITION_VALUES, MAX_LENGTHS, REQUIRED_FIELDS,
 )
 
 PRICE_PATTERN = r"^[0-9]+\.[0-9]{2} [A-Z]{3}$"
@@ -18,10 +19,6 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 URL_FIELDS = ("url", "image_url", "seller_url", "return_policy", "seller_privacy_policy", "seller_tos")
 
 
-def _present(df: DataFrame, name: str) -> Column:
-    return F.col(name) if name in df.columns else F.lit(None).cast("string")
-
-
 def _missing(df: DataFrame, name: str) -> Column:
     c = F.col(name)
     dtype = df.schema[name].dataType.typeName()
@@ -36,33 +33,33 @@ def _given(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
-def problems(df: DataFrame) -> Column:
-    """The ordered list of problem codes of a feed row (empty array when valid)."""
+def problems(df: DataFrame, sound: Sequence[str] = ()) -> Column:
+    """The ordered list of problem codes of a feed row (empty array when valid). Columns in
+    `sound` are known to be given and within their limits, so they are not read."""
     single: list[Column] = []
-    for name in REQUIRED_FIELDS:
+    for name in (c for c in REQUIRED_FIELDS if c not in sound):
         single.append(F.when(_missing(df, name), F.lit(f"missing:{name}")))
     availability = F.col("availability")
     single.append(F.when(~F.coalesce(availability.isin(*AVAILABILITY_VALUES), F.lit(False)), F.lit("bad_availability")))
     single.append(
         F.when(F.coalesce(availability == "pre_order", F.lit(False)) & ~_given(F.col("availability_date")), F.lit("preorder_no_date"))
     )
-    for name in ("availability_date",) + EXTRA_DATE_FIELDS:
-        d = _present(df, name)
-        single.append(F.when(_given(d) & ~d.rlike(DATE_PATTERN), F.lit("bad_date")))
+    date = F.col("availability_date")
+    single.append(F.when(_given(date) & ~date.rlike(DATE_PATTERN), F.lit("bad_date")))
     price = F.coalesce(F.col("price"), F.lit(""))
     single.append(F.when(~price.rlike(PRICE_PATTERN), F.lit("bad_price")))
 
     sale = F.col("sale_price")
     sale_parts, price_parts = F.split(sale, " "), F.split(price, " ")
-    sale_amt = parse_decimal(F.get(sale_parts, 0))
+    sale_amt = parse_amount(F.get(sale_parts, 0))
     two = F.size(price_parts) == 2
-    list_amt = F.when(two, parse_decimal(F.get(price_parts, 0)))
+    list_amt = F.when(two, parse_amount(F.get(price_parts, 0)))
     list_cur = F.when(two, F.get(price_parts, 1)).otherwise(F.lit(""))
     sale_bad = (
         F.when(sale_amt.isNull() | ~sale.rlike(PRICE_PATTERN), F.lit(True))
         .when(F.coalesce(sale_amt > list_amt, F.lit(False)), F.lit(True))
         .when(F.get(sale_parts, 1) != list_cur, F.lit(True))
-        .when(sale_amt <= 0, F.lit(True))
+        .when(~is_positive(F.get(sale_parts, 0)), F.lit(True))
         .otherwise(F.lit(False))
     )
     single.append(F.when(_given(sale) & sale_bad, F.lit("bad_sale_price")))
@@ -71,7 +68,7 @@ def problems(df: DataFrame) -> Column:
     single.append(F.when(checkout & ~F.coalesce(F.col("is_eligible_search") == "true", F.lit(False)), F.lit("checkout_requirements")))
     for name in ("seller_privacy_policy", "seller_tos"):
         single.append(F.when(checkout & ~_given(F.col(name)), F.lit("checkout_requirements")))
-    for name in URL_FIELDS + EXTRA_URL_FIELDS:
+    for name in URL_FIELDS:
         if name in df.columns:
             single.append(F.when(url_problem(F.col(name)).isNotNull(), F.lit(f"bad_url:{name}")))
     head = F.array_compact(F.array(*single))
@@ -83,7 +80,7 @@ def problems(df: DataFrame) -> Column:
 
     tail: list[Column] = []
     for name, limit in MAX_LENGTHS.items():
-        if name in df.columns:
+        if name not in sound:
             tail.append(F.when(F.length(F.col(name)) > limit, F.lit(f"too_long:{name}")))
     gtin = F.col("gtin")
     tail.append(F.when(_given(gtin) & ~gtin_valid(gtin), F.lit("bad_gtin")))

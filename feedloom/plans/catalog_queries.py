@@ -13,7 +13,7 @@ from feedloom.functions.secrets import redact
 from feedloom.functions.text import clamp, trim_ws
 from feedloom.functions.urls import add_variant_url, mask_domain, url_problem
 from feedloom.operators import mapping as M
-from feedloom.operators.classify import classify_rows
+from feedloom.operators.classify import ITEM, classify_rows
 from feedloom.operators.shards import flatten_feed
 from feedloom.operators.validation import validate_feed
 from feedloom.plans.landed import Landed
@@ -185,34 +185,33 @@ def validate_feed_query(spark: SparkSession, folder: str) -> DataFrame:
     return validate_feed(map_catalog(spark, folder)).select(*ROW, "problems")
 
 
-def classified(spark: SparkSession, folder: str, *profiles: str) -> DataFrame:
+def classified(spark: SparkSession, folder: str, *values: str) -> DataFrame:
+    """Classified rows under the default profile, with the feed columns named in `values`."""
     t = Landed(spark, folder)
-    return classify_rows(t.snapshots(), t.knobs(*(profiles or ("default",))))
+    return classify_rows(t.snapshots(), t.knobs("default"), values=values)
 
 
 def classify_rows_query(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome and reason of every landed row (default profile)."""
-    return classified(spark, folder).select(*ROW, "item_id", "outcome", "reason_code", "reason")
+    return classified(spark, folder).select(*ROW, F.col(ITEM).alias("item_id"), "outcome", "reason_code", "reason")
 
 
 def catalog_publishability(spark: SparkSession, folder: str) -> DataFrame:
     """Which variants of each snapshot can be published, at what price and availability."""
-    written = classified(spark, folder).filter(F.col("outcome") == "written")
-    return written.select("snapshot_id", "item_id", "group_id", "price", "sale_price", "availability")
+    values = ("item_id", "group_id", "price", "sale_price", "availability")
+    return classified(spark, folder, *values).filter(F.col("outcome") == "written").select("snapshot_id", *values)
 
 
 def flatten_feed_query(spark: SparkSession, folder: str) -> DataFrame:
     """Written feed rows of every snapshot in all-string form."""
-    written = classified(spark, folder).filter(F.col("outcome") == "written")
+    written = classified(spark, folder, *FEED_COLUMNS).filter(F.col("outcome") == "written")
     return flatten_feed(written, keep=("snapshot_id",))
 
 
 def dedupe_items(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows with whether each is the first of its item id in its snapshot."""
     c = classified(spark, folder).filter(F.col("outcome").isin("written", "duplicate"))
-    return c.select(*ROW, "item_id", (F.col("outcome") == "written").alias("is_first"))
-
-
+    return c.select(*ROW, F.col(ITEM).alias("item_id"), (F.col("outcome") == "written").alias("is_first"))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

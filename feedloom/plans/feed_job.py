@@ -1,7 +1,7 @@
 """The daily feed job as write-audit-publish.
 
-1. Classify the snapshot's rows and stage the result once (Parquet); every later
-   step reads the staged table.
+1. Classify the snapshot's rows. Their feed values are staged once (Parquet), and every
+   later step reads the columns it needs from that table.
 2. Audit: count outcomes and decide the guard before anything is written to the
    feed location. Only one-row aggregates reach the Spark driver.
 3. Write all rejects (even for a refused run) and the feed shards into the run's
@@ -13,7 +13,7 @@
 5. Save the new state (items, manifest last) for full runs that passed.
 
 Layout under the output folder:
-    runs/<snapshot>/<token>/classified/, rejects/, feed/, delta/, _PUBLISHED
+    runs/<snapshot>/<token>/rejects/, feed/, delta/, _PUBLISHED
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedloom.config import FeedSettings, Knobs
 from feedloom.operators.changes import (
-    batch_delta, build_delta, content_digest, delta_targets, delta_variant_rows, diff_states, lookup_delta_rows,
-    snapshot_state, empty_digest,
+    FLAGS, batch_delta, content_digest, delta_targets, delta_variant_rows, diff_states, empty_digest, lookup_delta_rows,
+    number_products, snapshot_state,
 )
 from feedloom.operators.classify import classify_rows
 from feedloom.operators.quality import OUTCOMES, guard_snapshot, limit_accepted, reject_rows, summarize_run
@@ -101,7 +101,6 @@ def publish_snapshot(
     classified = classify_rows(catalog, k, keys)
     if limit > 0:
         classified = limit_accepted(classified, limit, keys)
-    classified = materialize(classified, "classified")
 
     summary = guard_snapshot(summarize_run(classified, keys), k)
     extra = F.max("seq").alias("last_seq")
@@ -144,24 +143,19 @@ def publish_snapshot(
     changes = None
     delta_dir = None
     delta_variants = 0
-    if baseline is not None:
-        diff = diff_states(baseline.select("item_id", *[c for c in baseline.columns if c != "item_id"]),
-                           new_state.drop(*keys))
-        counts = diff.agg(*[F.count_if(F.col(f)).alias(f) for f in
-                            ("added", "removed", "price_changed", "stock_changed", "title_changed")]).collect()[0]
+    if baseline is not None and not dry:
+        diff = diff_states(baseline, new_state.drop(*keys))
+        counts = diff.agg(*[F.count_if(F.col(f)).alias(f) for f in FLAGS]).collect()[0]
         first_run = baseline.limit(1).count() == 0
         changes = {**counts.asDict(), "first_run": first_run}
-        if delta and passed and not dry and not first_run:
+        if delta and passed and not first_run:
             flagged = diff.withColumn("first_run", F.lit(False))
             targets = delta_targets(flagged, settings.delta_include_title)
-            rows = lookup_delta_rows(targets, new_state.drop(*keys), keys=())
-            products = build_delta(rows, settings.delta_include_title, keys=())
-            products = materialize(products.withColumn("_batch", F.lit(str(batch))), "delta_products")
-            payloads = batch_delta(products, keys=("_batch",))
+            rows = materialize(lookup_delta_rows(targets, new_state.drop(*keys), keys=()), "delta-rows")
+            numbers, titles = number_products(rows, ()), settings.delta_include_title
             delta_dir = f"{run_dir}/delta"
-            payloads.write.mode("errorifexists").parquet(f"{delta_dir}/payloads")
-            variants = delta_variant_rows(products, keys=("_batch",)).drop("_batch")
-            variants.write.mode("errorifexists").parquet(f"{delta_dir}/variants")
+            batch_delta(rows, numbers, titles, ()).write.mode("errorifexists").parquet(f"{delta_dir}/payloads")
+            delta_variant_rows(rows, numbers, titles, ()).write.mode("errorifexists").parquet(f"{delta_dir}/variants")
             delta_variants = spark.read.parquet(f"{delta_dir}/variants").count()
 
     state_saved = False
@@ -188,7 +182,7 @@ def publish_batches(catalog: DataFrame, settings: FeedSettings, out_dir: str, ke
     counted and guarded together, all rejects are written at once (a folder for each batch),
     and so are the feeds of the batches that the guard lets pass. One row of counters per batch."""
     k, spark = Knobs(settings), catalog.sparkSession
-    classified = materialize(classify_rows(catalog, k, (key,)), "classified")
+    classified = classify_rows(catalog, k, (key,))
     summary = guard_snapshot(summarize_run(classified, (key,)), k).withColumn("guard_passed", F.col("verdict") == "pass")
     counters = materialize(summary.select(key, "rows", *OUTCOMES, "products", "guard_passed", F.xxhash64(key).alias(RUN)), "counters")
     write_rejects(reject_rows(classified), f"{out_dir}/rejects/{run_token()}", key)
@@ -213,7 +207,6 @@ def publish_united(sources: dict[str, DataFrame], settings: FeedSettings, out_di
     slices = [df.withColumns({"source": F.lit(name), "source_no": F.lit(i)}) for i, (name, df) in enumerate(sources.items())]
     united = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), slices).withColumn("feed", F.lit("united"))
     classified = classify_rows(united, k, ("feed",), order=("source_no", *order), carry=("source",))
-    classified = materialize(classified, "classified")
     verdict = guard_snapshot(summarize_run(classified, ("feed",)), k).first()
     passed = verdict is not None and verdict["verdict"] == "pass"
     run_dir = _run_dir(out_dir, "united")
@@ -234,7 +227,7 @@ def feed_sizes(catalog: DataFrame, profiles: Sequence[FeedSettings], out_dir: st
     spark = catalog.sparkSession
     ids = [r[0] for r in catalog.select("snapshot_id").distinct().collect()]
     classified = classify_rows(catalog, Knobs(profiles))
-    written = materialize(classified.filter(F.col("outcome") == "written").select("profile", "snapshot_id", *FEED_COLUMNS), "written")
+    written = classified.filter(F.col("outcome") == "written").select("profile", "snapshot_id", *FEED_COLUMNS)
     found, rows = [], []
     for s in profiles:
         folders = {i: f"{_run_dir(out_dir, i)}/feed" for i in ids}

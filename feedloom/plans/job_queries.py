@@ -15,7 +15,7 @@ from feedloom.plans.landed import Landed
 from feedloom.schema import FEED_COLUMNS, FORMAT_SUFFIX
 from feedloom.sources.exports import read_bulk_export, read_paged_export
 from feedloom.sources.catalog import file_row_id
-from feedloom.sources.staging import materialize, scratch_path
+from feedloom.sources.staging import scratch_path
 from feedloom.sources.state import ITEM_SCHEMA, write_state
 from feedloom.sources.writers import read_feed, write_feed, write_rejects
 
@@ -68,7 +68,7 @@ def save_feed_state(spark: SparkSession, folder: str) -> DataFrame:
     t = Landed(spark, folder)
     k = t.knobs("default")
     rows = t.snapshots().filter(F.col("snapshot_id") == DEFAULT_SNAPSHOT)
-    classified = materialize(classify_rows(rows, k), "classified")
+    classified = classify_rows(rows, k)
     guarded = guard_snapshot(summarize_run(classified), k).first()
     if guarded is None or guarded["verdict"] != "pass":
         return spark.createDataFrame([], ITEM_SCHEMA)

@@ -8,32 +8,34 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from feedloom.operators import changes as C
 from feedloom.operators import quality as Q
 from feedloom.operators.arrivals import late_arrivals as late_arrivals_op
-from feedloom.operators.classify import classify_rows
+from feedloom.operators.classify import ITEM, classify_rows
 from feedloom.operators.settings_check import check_feed_settings as check_settings_op
 from feedloom.operators.shards import assign_shards as assign_shards_op, shard_stats as shard_stats_op
 from feedloom.plans.landed import Landed
+from feedloom.schema import FEED_COLUMNS, STATE_FIELDS
 from feedloom.sources.staging import materialize
 
 
-def _classified(t: Landed, *profiles: str) -> DataFrame:
-    return classify_rows(t.snapshots(), t.knobs(*(profiles or ("default",))))
+def _classified(t: Landed, *values: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Classified rows under the default profile, with the feed columns named in `values`."""
+    return classify_rows(t.snapshots(), t.knobs("default"), values=values, carry=carry)
 
 
-def _written(t: Landed) -> DataFrame:
-    return _classified(t).filter(F.col("outcome") == "written")
+def _written(t: Landed, *values: str) -> DataFrame:
+    return _classified(t, *values).filter(F.col("outcome") == "written")
 
 
 def summarize_run(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome counts and distinct written products per snapshot (default profile)."""
     t = Landed(spark, folder)
-    return Q.summarize_run(_classified(t)).drop("profile")
+    return Q.summarize_run(_classified(t, "group_id")).drop("profile")
 
 
 def guard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Publish verdict per snapshot and settings profile."""
     t = Landed(spark, folder)
     k = t.knobs()
-    summary = Q.guard_snapshot(Q.summarize_run(classify_rows(t.snapshots(), k)), k)
+    summary = Q.guard_snapshot(Q.count_outcomes(t.snapshots(), k), k)
     return summary.select("snapshot_id", "profile", "rows", "written", "reject_ratio", "verdict")
 
 
@@ -46,7 +48,7 @@ def reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
 def reject_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Rejects by reason across snapshots for every settings profile."""
     t = Landed(spark, folder)
-    return Q.reject_trend(materialize(classify_rows(t.snapshots(), t.knobs()).select("profile", "reason_code", "snapshot_id"), "reasons"))
+    return Q.reject_trend(materialize(classify_rows(t.snapshots(), t.knobs(), values=()).select("profile", "reason_code", "snapshot_id"), "reasons"))
 
 
 def top_reasons(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,25 +62,25 @@ def top_reasons(spark: SparkSession, folder: str) -> DataFrame:
 def sample_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The first 200 rejects of each snapshot in arrival order."""
     t = Landed(spark, folder)
-    return Q.sample_rejects(_classified(t)).select("snapshot_id", "pos", "seq", "item_id", "title", "reason_code")
+    return Q.sample_rejects(_classified(t, "title")).select("snapshot_id", "pos", "seq", "item_id", "title", "reason_code")
 
 
 def limit_accepted(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
     """Classified rows up to the n-th written row of each snapshot."""
     t = Landed(spark, folder)
-    return Q.limit_accepted(_classified(t), n).select("seq", "snapshot_id", "item_id", "outcome", "reason_code")
+    return Q.limit_accepted(_classified(t), n).select("seq", "snapshot_id", F.col(ITEM).alias("item_id"), "outcome", "reason_code")
 
 
 def assign_shards(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """Stable shard and file name of every written row."""
     t = Landed(spark, folder)
-    return assign_shards_op(_written(t), n).select("snapshot_id", "item_id", "shard", "file_name")
+    return assign_shards_op(_written(t, "item_id"), n).select("snapshot_id", "item_id", "shard", "file_name")
 
 
 def shard_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per shard (empty shards included) for 1, 3, 7 and 64 shards."""
     t = Landed(spark, folder)
-    written = materialize(_written(t).select("snapshot_id", "item_id"), "written")
+    written = materialize(_written(t, "item_id").select("snapshot_id", "item_id"), "written")
     ids = t.table("variant_snapshots").select("snapshot_id").distinct()
     out = None
     for n in (1, 3, 7, 64):
@@ -106,12 +108,12 @@ def load_baseline_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_state(spark: SparkSession, folder: str) -> DataFrame:
     """Tracked fields of the written rows of every snapshot."""
-    return C.snapshot_state(_written(Landed(spark, folder)))
+    return C.snapshot_state(_written(Landed(spark, folder), "item_id", *STATE_FIELDS))
 
 
 def _states(t: Landed, written: DataFrame | None = None) -> DataFrame:
     """Every snapshot's state, written once: seven narrow columns that all comparisons share."""
-    return materialize(C.snapshot_state(_written(t) if written is None else written), "states")
+    return materialize(C.snapshot_state(_written(t, "item_id", *STATE_FIELDS) if written is None else written), "states")
 
 
 def _history(t: Landed, states: DataFrame | None = None) -> DataFrame:
@@ -185,14 +187,15 @@ def build_delta(spark: SparkSession, folder: str) -> DataFrame:
 def batch_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Delta payloads of 500 products with idempotency keys."""
     states, diff = _delta_inputs(Landed(spark, folder))
-    return C.batch_delta(_products(states, diff, False))
+    rows = materialize(C.lookup_delta_rows(C.delta_targets(diff, False), states), "delta-rows")
+    return C.batch_delta(rows, C.number_products(rows))
 
 
 def content_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Order-independent digest of each snapshot's written feed rows."""
     t = Landed(spark, folder)
     ids = t.table("variant_snapshots").select("snapshot_id").distinct()
-    digests = C.content_digest(_written(t))
+    digests = C.content_digest(_written(t, *FEED_COLUMNS))
     joined = ids.join(digests, "snapshot_id", "left")
     return joined.select(
         "snapshot_id", F.coalesce(F.col("written_rows"), F.lit(0)).alias("written_rows"),
@@ -211,7 +214,7 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
     """One report row per snapshot: counters, verdict, digest, changes, top reasons."""
     t = Landed(spark, folder)
     k = t.knobs("default")
-    c = materialize(_classified(t).drop("problems", "reason"), "classified")
+    c = _classified(t, *FEED_COLUMNS)
     summary = Q.guard_snapshot(Q.summarize_run(c), k).drop("profile", "reject_ratio")
     written = c.filter(F.col("outcome") == "written")
     digests = C.content_digest(written)
@@ -249,7 +252,7 @@ def preview_settings_change(spark: SparkSession, folder: str) -> DataFrame:
 def product_fix_list(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, what keeps its variants out of the feed."""
     t = Landed(spark, folder)
-    return Q.product_fix_list(classify_rows(t.snapshots(), t.knobs("default"), carry=Q.RAW_IDS))
+    return Q.product_fix_list(_classified(t, carry=Q.RAW_IDS))
 
 
 def skip_unchanged_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +264,7 @@ def skip_unchanged_publish(spark: SparkSession, folder: str) -> DataFrame:
     suffices; no sequential state is needed."""
     t = Landed(spark, folder)
     k = t.knobs("default", "strict")
-    c = materialize(classify_rows(t.snapshots(), k).drop("problems", "reason"), "classified")
+    c = classify_rows(t.snapshots(), k)
     summary = Q.guard_snapshot(Q.summarize_run(c), k)
     digests = C.content_digest(c.filter(F.col("outcome") == "written"), keys=("snapshot_id", "profile"))
     table = summary.join(digests.drop("written_rows"), ["snapshot_id", "profile"], "left")

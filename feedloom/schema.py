@@ -125,13 +125,9 @@ DELTA_AVAILABLE = ("in_stock", "pre_order", "backorder")
 MAX_LENGTHS = {
     "item_id": 100, "title": 150, "description": 5000, "brand": 70,
     "mpn": 70, "material": 100, "color": 40, "size": 20,
-    "item_group_title": 150, "seller_name": 70, "pricing_trend": 80,
+    "item_group_title": 150, "seller_name": 70,
 }
 
-# Feed fields outside the 44 that validation still knows about.
-EXTRA_DATE_FIELDS = ("sale_price_start_date", "sale_price_end_date")
-EXTRA_URL_FIELDS = ("video_url", "model_3d_url")
-
 # Store weight units and their feed abbreviations.
 WEIGHT_UNITS = {"GRAMS": "g", "KILOGRAMS": "kg", "OUNCES": "oz", "POUNDS": "lb"}
 

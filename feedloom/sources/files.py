@@ -51,6 +51,25 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def join(spark: SparkSession, parts: list[str], target: str) -> None:
+    """One file with the bytes of `parts`, in order; a single part is moved instead."""
+    if len(parts) == 1:
+        return rename(spark, parts[0], target)
+    fs, p = _fs(spark, target)
+    copy_bytes = spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+    out = fs.create(p, True)
+    try:
+        for part in parts:
+            source, at = _fs(spark, part)
+            stream = source.open(at)
+            try:
+                copy_bytes(stream, out, 1 << 20, False)
+            finally:
+                stream.close()
+    finally:
+        out.close()
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Create (or replace) a small file with the given bytes."""
     fs, p = _fs(spark, path)

@@ -1,23 +1,34 @@
 """Feed and reject sinks.
 
-Feed shards: rows are placed by the stable item-id hash, one task writes a shard's
-file sorted by item id, and the files are renamed to the fixed shard names; a
-shard with no rows still gets its (empty) file. Identical content gives identical
-bytes: rows are sorted and gzip output carries no timestamp."""
+Feed shards: rows are placed by the stable item-id hash and sorted by item id within a
+shard. A shard of text is cut into slices that tasks compress side by side, each as a gzip
+member, and the members are then joined in order to one file of the fixed shard name; a
+shard with no rows still gets its (empty) file. Slices begin at items chosen by a hash of
+their id, so identical content gives identical bytes, however Spark deals the rows out, and
+gzip output carries no timestamp. Parquet shards are written by one task each."""
 
 from __future__ import annotations
 
 import gzip
 import itertools
 import uuid
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, functions as F
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql.functions import pandas_udf
 
 from feedloom.operators.shards import flatten_feed, shard_files, shard_of
 from feedloom.schema import FEED_COLUMNS, FEED_SCHEMA, FLAT_FEED_SCHEMA, FORMAT_SUFFIX, MAX_SHARDS
 from feedloom.sources import files
 
 GZIP_LEVEL = 6
+# Mean number of rows in a slice.
+SLICE_ROWS = 1 << 14
+# Files that are joined or moved at once.
+MOVES = 16
 RUN, FILE = "_run", "_file"
 
 
@@ -39,16 +50,32 @@ def _empty_shard_bytes(fmt: str) -> bytes:
     raise ValueError(fmt)
 
 
-def write_feed(rows: DataFrame, folder: str, fmt: str, shard_count: int, base_name: str | None = None) -> list[str]:
+def slice_number(rows: DataFrame, every: int) -> Column:
+    """Which slice of its shard (`_shard`) a row belongs to, counted over all shards.
+
+    About one item in `every` opens a slice. Only the ids of these items are collected."""
+    opens = F.pmod(F.xxhash64("item_id", F.lit("slice")), F.lit(every)) == 0
+    key = F.concat_ws("\u0000", "_shard", "item_id")
+    bounds = np.array(sorted(r[0] for r in rows.filter(opens).select(key).distinct().toLocalIterator()), object)
+
+    @pandas_udf(T.IntegerType())
+    def number(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, keys.to_numpy(object), "right"), dtype="int32")
+
+    return number(key) if len(bounds) else F.lit(0)
+
+
+def write_feed(rows: DataFrame, folder: str, fmt: str, shard_count: int, base_name: str | None = None, slice_rows: int = SLICE_ROWS) -> list[str]:
     """Write feed rows (typed 44 columns) as `shard_count` files in `folder`, named by
     the shard rule, empty shards included. Returns the file paths in shard order."""
-    return write_feeds(rows.withColumn(RUN, F.lit(0).cast("long")), {0: folder}, fmt, shard_count, base_name)[0]
+    return write_feeds(rows.withColumn(RUN, F.lit(0).cast("long")), {0: folder}, fmt, shard_count, base_name, slice_rows)[0]
 
 
-def write_feeds(rows: DataFrame, folders: dict[int, str], fmt: str, shard_count: int,
-                base_name: str | None = None) -> dict[int, list[str]]:
+def write_feeds(rows: DataFrame, folders: dict[int, str], fmt: str, shard_count: int, base_name: str | None = None,
+                slice_rows: int = SLICE_ROWS, shards: dict[int, set[int]] | None = None) -> dict[int, list[str]]:
     """Write the feeds of several runs in one job, each as by write_feed. Rows carry the number
-    of their run in `_run`, and `folders` has every run's folder by that number."""
+    of their run in `_run`, and `folders` has every run's folder by that number. `shards` names
+    the shards to write for each run, if not all; `rows` then holds no others."""
     if fmt not in FORMAT_SUFFIX:
         raise ValueError(f"unsupported output format {fmt}")
     if not 1 <= shard_count <= MAX_SHARDS:
@@ -58,37 +85,52 @@ def write_feeds(rows: DataFrame, folders: dict[int, str], fmt: str, shard_count:
     spark = rows.sparkSession
     names = shard_files(base_name or f"feed{FORMAT_SUFFIX[fmt]}", shard_count)
     data = rows.select(RUN, *FEED_COLUMNS) if fmt == "jsonl.gz" else flatten_feed(rows, (RUN,))
+    data = data.withColumn("_shard", F.concat_ws("-", RUN, shard_of(F.col("item_id"), shard_count))).drop(RUN)
+    place = F.lit(0) if fmt == "parquet" else slice_number(data, slice_rows)
     # One partition column: Spark drops a constant one from the sort, and would then sort again
     # by partition only, which loses the order of rows.
-    data = data.withColumn("_shard", F.concat_ws("-", RUN, shard_of(F.col("item_id"), shard_count))).drop(RUN)
-    ordered = data.repartition("_shard").sortWithinPartitions("_shard", "item_id")
+    data = data.withColumn("_part", F.format_string("%s-%09d", "_shard", place)).drop("_shard")
+    ordered = data.repartition("_part").sortWithinPartitions("_part", "item_id")
     staging = f"{next(iter(folders.values()))}/_staging-{uuid.uuid4().hex[:12]}"
-    writer = ordered.write.partitionBy("_shard").mode("errorifexists")
+    writer = ordered.write.partitionBy("_part").mode("errorifexists")
     if fmt == "jsonl.gz":
         writer.option("compression", "gzip").option("ignoreNullFields", "true").json(staging)
     elif fmt in ("csv.gz", "tsv.gz"):
-        writer.options(**csv_options("," if fmt == "csv.gz" else "\t")).csv(staging)
+        writer.options(**csv_options("," if fmt == "csv.gz" else "\t") | {"header": "false"}).csv(staging)
     else:
         writer.option("compression", "zstd").parquet(staging)
-    empty_parquet = None
-    paths = {run: [f"{folder}/{name}" for name in names] for run, folder in folders.items()}
-    for run, shard in itertools.product(folders, range(shard_count)):
-        target = paths[run][shard]
-        parts = files.list_files(spark, f"{staging}/_shard={run}-{shard}")
-        if len(parts) > 1:
-            raise RuntimeError(f"shard {shard} was written as {len(parts)} files")
-        if parts:
-            files.rename(spark, parts[0], target)
+    if fmt == "parquet":
+        blank = f"{staging}/_empty"
+        spark.createDataFrame([], FLAT_FEED_SCHEMA).coalesce(1).write.option("compression", "zstd").parquet(blank)
+        blank = files.list_files(spark, blank)[0]
+    parts = defaultdict(list)
+    for path in files.list_dirs(spark, staging):
+        if "/_part=" in path:
+            run, shard, _ = path.rsplit("/_part=", 1)[1].rsplit("-", 2)
+            parts[int(run), int(shard)] += files.list_files(spark, path)
+
+    def finish(run: int, shard: int) -> None:
+        found, target = parts[run, shard], f"{folders[run]}/{names[shard]}"
+        if fmt == "parquet" and len(found) > 1:
+            raise RuntimeError(f"shard {shard} was written as {len(found)} files")
+        if fmt == "parquet" and not found:
+            files.copy(spark, blank, target)
+        elif fmt == "jsonl.gz" and found:
+            files.join(spark, found, target)
         elif fmt == "parquet":
-            if empty_parquet is None:
-                blank = f"{staging}/_empty"
-                spark.createDataFrame([], FLAT_FEED_SCHEMA).coalesce(1).write.option("compression", "zstd").parquet(blank)
-                empty_parquet = files.list_files(spark, blank)[0]
-            files.copy(spark, empty_parquet, target)
+            files.rename(spark, found[0], target)
         else:
-            files.write_bytes(spark, target, _empty_shard_bytes(fmt))
+            # A member with the header, or with nothing, comes first.
+            head = f"{staging}/_head-{run}-{shard}"
+            files.write_bytes(spark, head, _empty_shard_bytes(fmt))
+            files.join(spark, [head, *found], target)
+
+    with ThreadPoolExecutor(MOVES) as pool:
+        wanted = [(run, shard) for run, shard in itertools.product(folders, range(shard_count)) if shards is None or shard in shards[run]]
+        for done in [pool.submit(finish, *one) for one in wanted]:
+            done.result()
     files.remove_own(spark, staging)
-    return paths
+    return {run: [f"{folder}/{name}" for name in names] for run, folder in folders.items()}
 
 
 def read_feed(spark, paths: list[str], fmt: str, keep: tuple[str, ...] = ()) -> DataFrame:

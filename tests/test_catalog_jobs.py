@@ -2,14 +2,16 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedloom.config import Knobs
 from feedloom.operators.changes import compare_feeds
-from feedloom.operators.classify import classify_rows
-from feedloom.operators.quality import RAW_IDS, product_fix_list, sample_rejects
+from feedloom.operators.classify import ITEM, classify_rows
+from feedloom.operators.quality import RAW_IDS, count_outcomes, limit_accepted, product_fix_list, reject_reasons, sample_rejects, summarize_run
 from feedloom.plans import run_queries as rq
 from feedloom.plans.feed_job import feed_sizes, publish_batches, publish_united
+from feedloom.schema import FEED_COLUMNS
 from feedloom.sources.staging import drop_staged, materialize, scratch_path
 
 from builders import catalog, settings, variant
@@ -79,10 +81,40 @@ def test_sample_keeps_the_first_rejects(spark):
     assert sorted((r["pos"], r["seq"]) for r in got) == [(1, 1), (2, 3), (3, 5)]
 
 
-def test_long_item_ids_are_clamped_but_links_are_not(spark):
+def test_long_item_ids_are_clamped_but_links_and_copies_are_not(spark):
     long = "7" * 120
-    row = classify_rows(catalog(spark, [item(1, long)]), Knobs(settings())).first()
-    assert row["outcome"] == "written" and len(row["item_id"]) == 100 and row["url"].endswith(long)
+    rows = {r["seq"]: r for r in classify_rows(catalog(spark, [item(1, long), item(2, long[:-1] + "8"), item(3, long)]), Knobs(settings())).collect()}
+    assert [rows[i]["outcome"] for i in (1, 2, 3)] == ["written", "written", "duplicate"]
+    assert len(rows[1]["item_id"]) == 100 and rows[1]["url"].endswith(long) and rows[1][ITEM] == long
+
+
+def test_counting_stages_no_feed_text(spark):
+    narrow = classify_rows(catalog(spark, [item(1, 1), item(2, 1)]), Knobs(settings()), values=())
+    staged = {c for f in narrow.inputFiles() for c in spark.read.parquet(f).columns}
+    assert {"problems", ITEM} <= staged and not staged & set(FEED_COLUMNS)
+    assert [r["count"] for r in reject_reasons(narrow).collect()] == [1]
+
+
+def test_counts_by_item_equal_counts_of_classified_rows(spark):
+    # An invented day in which profiles disagree about a cheap row and a clearance row.
+    rows = [item(1, 1), item(2, 1), item(3, 1, price="2"), item(4, 2, product__tags=["old"]), item(5, 2), variant(6, id="n/a"),
+            item(7, 4, snapshot_id=5, price="x"), item(8, "8" * 120, snapshot_id=5), item(9, "8" * 119 + "9", snapshot_id=5)]
+    k = Knobs([settings(), settings(profile="dear", min_price="5"), settings(profile="new", exclude_tags=["old"], is_eligible_checkout=True)])
+    day = catalog(spark, rows)
+    found = count_outcomes(day, k)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, summarize_run(classify_rows(day, k)).select(found.columns).collect()))
+
+
+@pytest.mark.parametrize("n", [1, 2, 700, 2999, 3000, 4000])
+def test_row_limit_finds_the_nth_written_row(spark, n):
+    # Row numbers with wide gaps, many in one narrow span, and a number that 1,500 rows share.
+    seqs = [10**12, *range(1000), *([5000] * 1500), *range(10**6, 10**6 + 499)]
+    rows = spark.createDataFrame([(1, "default", s, i, "written" if i != 3 else "invalid") for i, s in enumerate(seqs)] + [(2, "default", 1, 0, "written")],
+                                 "snapshot_id long, profile string, seq long, _rid long, outcome string")
+    got = sorted((r["seq"], r["_rid"]) for r in limit_accepted(rows, n).where("snapshot_id = 1").collect())
+    ordered = sorted((s, i) for i, s in enumerate(seqs))
+    written = [x for x in ordered if x[1] != 3]
+    assert got == (ordered if n > len(written) else [x for x in ordered if x <= written[n - 1]])
 
 
 def test_reports_agree_with_each_other(spark, small):

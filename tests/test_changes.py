@@ -66,15 +66,18 @@ def test_batches_of_500_with_stable_keys(spark):
     rows = [(f"g{i:04d}", f"{i:04d}", "in_stock", "Title é") for i in range(501)]
     df = spark.createDataFrame(rows, "group_id string, item_id string, availability string, title string")
     df = df.withColumn("snapshot_id", F.lit(1))
-    products = C.build_delta(df, False)
-    batches = C.batch_delta(products).orderBy("batch_no").collect()
+    numbers = C.number_products(df)
+    batches = C.batch_delta(df, numbers).orderBy("batch_no").collect()
     assert [(b["batch_no"], b["product_count"], b["variant_count"]) for b in batches] == [(0, 500, 500), (1, 1, 1)]
     payload = json.loads(batches[1]["payload"])
     assert payload == {"products": [{"id": "g0500", "variants": [
         {"availability": {"available": True, "status": "in_stock"}, "id": "0500"}]}]}
     assert batches[1]["idempotency_key"] == hashlib.sha256(batches[1]["payload"].encode()).hexdigest()[:32]
-    again = C.batch_delta(C.build_delta(df.repartition(7), False)).orderBy("batch_no").collect()
+    again = C.batch_delta(df.repartition(7), C.number_products(df.repartition(7))).orderBy("batch_no").collect()
     assert [b["idempotency_key"] for b in again] == [b["idempotency_key"] for b in batches]
+    flat = C.delta_variant_rows(df, numbers)
+    assert "collect_list" not in flat._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["item_id"], r["batch_no"]) for r in flat.collect()) == [(f"{i:04d}", i // 500) for i in range(501)]
 
 
 def test_digest_ignores_order_and_partitioning(spark):

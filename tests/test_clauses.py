@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.config import Knobs
-from feedloom.operators.mapping import derive_shipping, resolve_prices, screen_variants
+from feedloom.functions.money import money_text
+from feedloom.operators.changes import content_digest
+from feedloom.operators.mapping import derive_shipping, map_catalog, resolve_prices, screen_variants
+from feedloom.operators.validation import validate_feed
 from feedloom.sources.catalog import read_snapshots
 from feedloom.sources.exports import read_bulk_export
 from feedloom.sources.staging import scratch_path
@@ -24,6 +27,31 @@ def test_prices_of_any_size(spark):
     assert (first["price"], first["sale_price"]) == ("300000000000000000000.00 USD", "100000000000000000000.00 USD")
 
 
+def test_amounts_beyond_36_digits(spark):
+    texts = {"1e36": "1" + "0" * 36 + ".00", "-1e40": "-1" + "0" * 40 + ".00", "9" * 40 + ".995": "1" + "0" * 40 + ".00", "1e2000": None, "NaN": None}
+    df = spark.createDataFrame([(t,) for t in texts], "price string")
+    got = {r[0]: r[1] for r in df.select("price", money_text(F.col("price"), F.lit("usd"))).collect()}
+    assert got == {t: v and f"{v} USD" for t, v in texts.items()}
+
+
+def test_a_sale_of_any_size_is_valid(spark):
+    rows = [variant(1, price="1e20", compareAtPrice="3e20"), variant(2, id="gid://store/ProductVariant/7", price="1e38", compareAtPrice="2e38")]
+    assert [r["problems"] for r in validate_feed(map_catalog(catalog(spark, rows), Knobs(settings()))).collect()] == [[], []]
+
+
+def test_weight_that_is_no_number_is_absent(spark):
+    weight = {"requiresShipping": True, "measurement": {"weight": {"unit": "GRAMS", "value": float("nan")}}}
+    row = derive_shipping(catalog(spark, [variant(1, inventoryItem=weight)])).first()
+    assert (row["weight"], row["item_weight_unit"], row["is_digital"]) == (None, None, "false")
+
+
+def test_digest_ignores_the_order_of_options(spark):
+    options = [{"name": "Color", "value": "Red"}, {"name": "Fit", "value": "Slim"}]
+    rows = [variant(1, snapshot_id=i, selectedOptions=some) for i, some in ((1, options), (2, options[::-1]), (3, options[:1]))]
+    digests = {r["snapshot_id"]: r["digest"] for r in content_digest(map_catalog(catalog(spark, rows), Knobs(settings()))).collect()}
+    assert digests[1] == digests[2] != digests[3]
+
+
 def test_weight_keeps_six_digits(spark):
     weights = {1: (1.234565, "1.23456"), 2: (2.500005, "2.5"), 3: (1.5, "1.5"), 4: (1234565.0, "1.23456e+06"), 5: (0.1234567, "0.123457")}
     rows = [variant(i, inventoryItem={"requiresShipping": True, "measurement": {"weight": {"unit": "GRAMS", "value": v}}})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.html import html_to_text
 from feedloom.functions.ids import clean_gtin, extract_id, gtin_valid
-from feedloom.functions.money import money_text, parse_decimal
+from feedloom.functions.money import money_text, parse_amount
 from feedloom.functions.secrets import redact
 from feedloom.functions.text import WHITESPACE, clamp, trim_ws
 from feedloom.functions.urls import add_variant_url, mask_domain, url_problem
@@ -30,8 +30,8 @@ def test_money(spark, raw, expected):
     assert one(spark, lambda c: money_text(c, F.lit("usd")), raw) == expected
 
 
-def test_parse_decimal_keeps_exact_value(spark):
-    assert str(one(spark, parse_decimal, "2.6749")) == "2.674900000000000000"
+def test_parsed_amounts_keep_exact_value(spark):
+    assert str(one(spark, parse_amount, "2.6749").exact) == "2.674900000000000000"
 
 
 @pytest.mark.parametrize(

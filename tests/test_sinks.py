@@ -3,7 +3,9 @@
 import gzip
 import hashlib
 import os
+import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedloom.config import Knobs
@@ -80,6 +82,22 @@ def test_jsonl_rewrite_is_byte_identical(spark):
         assert open(x.replace("file:", ""), "rb").read() == open(y.replace("file:", ""), "rb").read()
 
 
+@pytest.mark.parametrize("fmt", ["jsonl.gz", "csv.gz"])
+def test_one_shard_is_compressed_in_slices(spark, fmt):
+    written = _written(spark, 300)
+    paths = [write_feed(rows, scratch_path(spark, "sliced"), fmt, 1, slice_rows=20)[0] for rows in (written, written.repartition(7))]
+    a, b = (open(p.removeprefix("file:"), "rb").read() for p in paths)
+    assert a == b
+    members, rest = 0, a
+    while rest:
+        reader = zlib.decompressobj(31)
+        reader.decompress(rest)
+        members, rest = members + 1, reader.unused_data
+    assert members > 5
+    ids = [r["item_id"] for r in read_feed(spark, paths[:1], fmt).collect()]
+    assert ids == sorted(str(1000 + i) for i in range(300))
+
+
 def test_rejects_and_state(spark):
     rows = [variant(1), variant(2, product__status="DRAFT"), variant(3)]
     c = classify_rows(catalog(spark, rows), Knobs(settings()))
