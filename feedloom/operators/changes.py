@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from feedloom.functions.text import clamp
+from feedloom.operators.classify import ITEM, PRODUCT_ID
 from feedloom.operators.ordering import positions
 from feedloom.schema import (
     AVAILABILITY_VALUES, DELTA_AVAILABLE, DELTA_BATCH_SIZE, FEED_COLUMNS, MAX_LENGTHS, STATE_FIELDS, STATE_VERSION,
@@ -60,7 +61,7 @@ def diff_states(old: DataFrame, new: DataFrame, keys: Sequence[str] = ()) -> Dat
         changed("price", "sale_price").alias("price_changed"),
         changed("availability").alias("stock_changed"),
         changed("title").alias("title_changed"),
-        F.coalesce(F.col("old_group_id"), F.lit("")).alias("old_group_id"),
+        *[F.coalesce(F.col(f"old_{c}"), F.lit("")).alias(f"old_{c}") for c in ("group_id", "title", "price")],
     )
 
 
@@ -225,14 +226,18 @@ def feed_values_in_order(df: DataFrame) -> list[Column]:
     return [F.array_sort(F.map_entries(c)).alias(c) if types[c].startswith("map") else F.col(c) for c in FEED_COLUMNS]
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's feed values. Rows with equal values have equal digests."""
+    return F.sha2(F.to_json(F.struct(*feed_values_in_order(df))), 256)
+
+
 def content_digest(written: DataFrame, keys: Sequence[str] = ("snapshot_id",)) -> DataFrame:
     """Order-independent fingerprint of the written feed rows of each batch.
 
     Each row is hashed (SHA-256 of its JSON); four 60-bit slices of the hashes are
     summed exactly as decimals and hashed again with the row count. The result
     depends only on the multiset of rows, never on order or partitioning."""
-    row_hash = F.sha2(F.to_json(F.struct(*feed_values_in_order(written))), 256)
-    slices = [F.conv(F.substring(row_hash, 1 + 15 * i, 15), 16, 10).cast("decimal(28,0)") for i in range(4)]
+    slices = [F.conv(F.substring(row_digest(written), 1 + 15 * i, 15), 16, 10).cast("decimal(28,0)") for i in range(4)]
     agg = written.select(*keys, *[s.alias(f"_h{i}") for i, s in enumerate(slices)]).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("written_rows"), *[F.sum(f"_h{i}").alias(f"_s{i}") for i in range(4)]
     )
@@ -254,3 +259,45 @@ def item_change_history(diff: DataFrame, last_snapshot: Column) -> DataFrame:
         *[F.count_if(F.col(f)).cast("int").alias(f.replace("_changed", "_changes")) for f in ("price_changed", "stock_changed", "title_changed")],
         F.coalesce(F.bool_or((F.col("snapshot_id") == last_snapshot) & ~F.col("removed")), F.lit(False)).alias("present_in_last"),
     )
+
+
+def explain_delistings(diff: DataFrame, classified: DataFrame) -> DataFrame:
+    """Why each removed item left the feed: its rows are `rejected` now, only the variant is gone
+    (`variant_gone`), or its whole product (`product_gone`), with the codes of rejected rows.
+
+    `diff` is `history_diff`'s result; `classified` has the rows' full item and product ids."""
+    removed = diff.filter("removed").select("snapshot_id", "item_id", *[F.col(f"old_{c}").alias(c) for c in ("group_id", "title", "price")])
+    group = F.when(F.col(PRODUCT_ID) != "", F.col(PRODUCT_ID)).otherwise(F.col(ITEM))
+    codes = F.when(F.col("outcome") == "skipped", F.array("skip_code")).when(F.col("outcome") == "invalid", F.col("problems"))
+    rows = classified.select("snapshot_id", clamp(F.col(ITEM), MAX_LENGTHS["item_id"]).alias("item_id"), group.alias("group_id"), codes.alias("codes"))
+    # Only rows of removed items are grouped, and a code counts once in each task.
+    own = rows.join(removed.select("snapshot_id", "item_id"), ["snapshot_id", "item_id"], "left_semi").withColumn("code", F.explode_outer("codes"))
+    items = own.groupBy("snapshot_id", "item_id").agg(F.array_sort(F.collect_set("code")).alias("problems"), F.lit(True).alias("exported"))
+    groups = rows.where("group_id != ''").select("snapshot_id", "group_id").distinct().withColumn("sold", F.lit(True))
+    cause = F.when(F.col("exported"), "rejected").when(F.col("sold"), "variant_gone").otherwise("product_gone")
+    found = removed.join(items, ["snapshot_id", "item_id"], "left").join(groups, ["snapshot_id", "group_id"], "left")
+    return found.select("snapshot_id", "item_id", "group_id", "title", "price", cause.alias("cause"),
+                        F.coalesce("problems", F.array().cast("array<string>")).alias("problems"))
+
+
+def state_periods(states: DataFrame, snapshot_ids: DataFrame) -> DataFrame:
+    """From when to when each item stood in the feed with the same tracked fields.
+
+    A period runs from `valid_from` up to the snapshot `valid_to`, in which the item is `removed`
+    or `changed` (`ended_by`); both are null while it lasts. An item has at most one row per
+    snapshot, so windows over items stay small."""
+    days = snapshot_ids.select("snapshot_id").distinct()
+    line = Window.orderBy("snapshot_id")
+    days = F.broadcast(days.select("snapshot_id", F.row_number().over(line).alias("day"), F.lead("snapshot_id").over(line).alias("following")))
+    item = Window.partitionBy("item_id").orderBy("day")
+    same = F.lit(True)
+    for c in STATE_FIELDS:
+        same = same & F.lag(c).over(item).eqNullSafe(F.col(c))
+    goes_on = same & (F.lag("day").over(item) == F.col("day") - 1)
+    rows = states.join(days, "snapshot_id").select(
+        "item_id", "snapshot_id", "day", "following", *STATE_FIELDS, F.coalesce(~goes_on, F.lit(True)).cast("int").alias("opens"), F.lead("day").over(item).alias("next"))
+    periods = rows.withColumn("period", F.sum("opens").over(item)).groupBy("item_id", "period", *STATE_FIELDS).agg(
+        F.min("snapshot_id").alias("valid_from"), F.max_by(F.struct("following", "day", "next"), "day").alias("last"))
+    last = F.col("last")
+    ended = F.when(last.following.isNotNull(), F.when(last.next == last.day + 1, "changed").otherwise("removed"))
+    return periods.select("item_id", "valid_from", last.following.alias("valid_to"), *STATE_FIELDS, ended.alias("ended_by"))

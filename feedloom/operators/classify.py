@@ -22,8 +22,8 @@ from feedloom.sources.catalog import ROW_ID
 from feedloom.sources.staging import materialize
 
 
-# A row's numeric item id, in full.
-ITEM = "_item_num"
+# Numeric ids of a row's variant and product, before any metafield or length limit.
+ITEM, PRODUCT_ID = "_item_num", "_product_num"
 # The variant's own title, which the reject lists show for skipped rows.
 RAW_TITLE = "_raw_title"
 # Columns whose feed values always pass validation: a description falls back to the title, which

@@ -260,12 +260,27 @@ def _description_expr(k: Knobs, only: Column | None = None, text: Column | None
     return chosen
 
 
-def choose_descriptions(df: DataFrame, k: Knobs, only: Column | None = None) -> DataFrame:
+def distinct_html(df: DataFrame, html: Column) -> DataFrame:
+    """(_html_key, text) for each distinct HTML text of a column, decoded once."""
+    texts = df.select(html.alias("html")).where("html IS NOT NULL").groupBy(F.md5("html").alias("_html_key")).agg(F.first("html").alias("html"))
+    return texts.select("_html_key", html_to_text(F.col("html")).alias(HTML_TEXT))
+
+
+def choose_descriptions(df: DataFrame, k: Knobs) -> DataFrame:
     """description: first non-empty of SEO text (when preferred), text of the HTML
-    description, and the unclamped title; clamped to 5000. `only` limits the HTML
-    work to the rows that need it."""
-    df = prepare_catalog(df).withColumn("_description", _description_expr(k, only))
-    return df.withColumn("description", clamp(F.col("_description"), MAX_LENGTHS["description"])).drop("_description")
+    description, and the unclamped title; clamped to 5000.
+
+    All variants of a product, in every snapshot, repeat its HTML. So each distinct text is
+    decoded once and joined to its rows by a 128-bit hash. Rows that need no HTML have a key of
+    their own, so that a shuffled join spreads them."""
+    df = prepare_catalog(df)
+    seo = F.when(k.prefer_seo_description, nonblank(trim_ws(F.col("product")["seo"]["description"])))
+    html = F.when(seo.isNull(), F.col("product")["descriptionHtml"])
+    own = F.concat(F.lit("-"), F.xxhash64("seq", "id").cast("string"))
+    keyed = df.withColumn("_html_key", F.coalesce(F.md5(html), own))
+    joined = keyed.join(distinct_html(df, html), "_html_key", "left")
+    chosen = _description_expr(k, text=F.col(HTML_TEXT))
+    return joined.withColumn("description", clamp(chosen, MAX_LENGTHS["description"])).drop("_html_key", HTML_TEXT)
 
 
 def _identifier_exprs() -> dict[str, Column]:

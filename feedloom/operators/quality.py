@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from feedloom.config import Knobs
 from feedloom.functions.text import clamp
-from feedloom.operators.classify import ITEM, RAW_TITLE, mapped_rows
-from feedloom.schema import REJECT_SAMPLE_SIZE, REJECT_TITLE_LIMIT
+from feedloom.operators.classify import ITEM, PRODUCT_ID, RAW_TITLE, SOUND, mapped_rows
+from feedloom.schema import FEED_COLUMNS, REJECT_SAMPLE_SIZE, REJECT_TITLE_LIMIT
 from feedloom.sources.catalog import ROW_ID
 from feedloom.sources.staging import materialize
 
-# Numeric ids of a row's variant and product, before any metafield or length limit.
-RAW_IDS = (ITEM, "_product_num")
+RAW_IDS = (ITEM, PRODUCT_ID)
 OUTCOMES = ("written", "skipped", "invalid", "duplicate")
 
 
@@ -61,6 +60,24 @@ def guard_snapshot(summary: DataFrame, k: Knobs) -> DataFrame:
     return summary.withColumns({"reject_ratio": ratio.cast("double"), "verdict": verdict})
 
 
+def field_coverage(mapped: DataFrame, snapshot_ids: DataFrame) -> DataFrame:
+    """Per snapshot and feed column: mapped rows, those with a value (null, empty text and empty
+    lists have none), their share, and the share in the snapshot before."""
+    types = dict(mapped.dtypes)
+
+    def given(c: str) -> Column:
+        return F.lit(True) if c in SOUND else F.col(c) != "" if types[c] == "string" else F.size(c) > 0 if types[c].startswith(("array", "map")) else F.col(c).isNotNull()
+
+    counts = mapped.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("rows"), F.array(*[F.count_if(given(c)) for c in FEED_COLUMNS]).alias("filled"))
+    every = snapshot_ids.select("snapshot_id").distinct().join(counts, "snapshot_id", "left")
+    columns = F.posexplode(F.array(*map(F.lit, FEED_COLUMNS))).alias("at", "feed_column")
+    rows = every.select("snapshot_id", "rows", "filled", columns).select(
+        "snapshot_id", "feed_column", (F.col("at") + 1).alias("position"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.get("filled", F.col("at")), F.lit(0)).cast("long").alias("filled"))
+    shares = rows.withColumn("share", F.try_divide("filled", "rows"))
+    return shares.withColumn("previous_share", F.lag("share").over(Window.partitionBy("feed_column").orderBy("snapshot_id")))
+
+
 def reject_reasons(classified: DataFrame, keys: Sequence[str] = ("snapshot_id",)) -> DataFrame:
     """Per batch and reason code: count, first seq, and rank (largest count first,
     ties by first seq). The reason table is tiny, so ranking it is cheap."""
@@ -118,7 +135,7 @@ def product_fix_list(classified: DataFrame) -> DataFrame:
     from the feed because of them, the written rows, and every problem code, sorted.
 
     `classified` carries RAW_IDS. Rows without any id share the empty group."""
-    group = F.when(F.col("_product_num") != "", F.col("_product_num")).otherwise(F.col(ITEM))
+    group = F.when(F.col(PRODUCT_ID) != "", F.col(PRODUCT_ID)).otherwise(F.col(ITEM))
     codes = F.when(F.col("outcome") == "skipped", F.array("skip_code")).when(F.col("outcome") == "invalid", F.col("problems"))
     rows = materialize(classified.select("snapshot_id", group.alias("group_id"), F.col(ITEM).alias("item"), "outcome", codes.alias("codes")), "fixes")
     rejected = F.col("outcome").isin("skipped", "invalid")

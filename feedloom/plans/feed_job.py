@@ -175,20 +175,22 @@ def _write_marker(spark: SparkSession, run_dir: str, batch: object, paths: list[
     files.write_bytes(spark, f"{run_dir}/{PUBLISHED_MARKER}", json.dumps({"batch": str(batch), "files": paths}).encode())
 
 
-def publish_batches(catalog: DataFrame, settings: FeedSettings, out_dir: str, key: str) -> DataFrame:
+def publish_batches(catalog: DataFrame, settings: FeedSettings, out_dir: str, key: str, again: bool = True) -> DataFrame:
     """Run the feed job on every batch of a catalog, such as its snapshots or export files.
 
     The number of Spark jobs doesn't grow with the number of batches: all are classified,
     counted and guarded together, all rejects are written at once (a folder for each batch),
-    and so are the feeds of the batches that the guard lets pass. One row of counters per batch."""
+    and so are the feeds of the batches that the guard lets pass. One row of counters per batch.
+    Unless `again`, a batch that has a published feed is counted, but not written anew."""
     k, spark = Knobs(settings), catalog.sparkSession
     classified = classify_rows(catalog, k, (key,))
     summary = guard_snapshot(summarize_run(classified, (key,)), k).withColumn("guard_passed", F.col("verdict") == "pass")
     counters = materialize(summary.select(key, "rows", *OUTCOMES, "products", "guard_passed", F.xxhash64(key).alias(RUN)), "counters")
     write_rejects(reject_rows(classified), f"{out_dir}/rejects/{run_token()}", key)
     passed = counters.filter("guard_passed").select(key, RUN)
-    runs = {run: (batch, _run_dir(out_dir, batch)) for batch, run in passed.toLocalIterator()}
-    feed = classified.filter(F.col("outcome") == "written").join(passed, key, "left_semi").withColumn(RUN, F.xxhash64(key))
+    runs = {run: (batch, _run_dir(out_dir, batch)) for batch, run in passed.toLocalIterator()
+            if again or current_published(spark, out_dir, batch) is None}
+    feed = classified.filter(F.col("outcome") == "written").withColumn(RUN, F.xxhash64(key)).filter(F.col(RUN).isin(list(runs)))
     folders = {run: f"{run_dir}/feed" for run, (_, run_dir) in runs.items()}
     for run, paths in write_feeds(feed, folders, settings.output_format, settings.shard_count).items():
         batch, run_dir = runs[run]

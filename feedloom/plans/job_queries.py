@@ -12,6 +12,7 @@ from feedloom.operators.classify import classify_rows
 from feedloom.operators.quality import guard_snapshot, reject_rows, summarize_run
 from feedloom.plans.feed_job import RunResult, feed_sizes, publish_batches, publish_snapshot, publish_united
 from feedloom.plans.landed import Landed
+from feedloom.plans.shard_updates import publish_snapshots
 from feedloom.schema import FEED_COLUMNS, FORMAT_SUFFIX
 from feedloom.sources.exports import read_bulk_export, read_paged_export
 from feedloom.sources.catalog import file_row_id
@@ -190,3 +191,10 @@ def feed_size_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and bytes of every feed file that each snapshot and settings profile writes."""
     t = Landed(spark, folder)
     return feed_sizes(t.snapshots(), t.settings(), scratch_path(spark, "feed-sizes"))
+
+
+def publish_changed_shards(spark: SparkSession, folder: str, shard_count: int = 64) -> DataFrame:
+    """Publish each snapshot in turn, writing only the shard files whose content changed."""
+    t = Landed(spark, folder)
+    settings = t.settings("default")[0].replace(shard_count=shard_count)
+    return publish_snapshots(t.snapshots(), settings, scratch_path(spark, "changed-shards"))

@@ -9,6 +9,7 @@ from feedloom.operators import changes as C
 from feedloom.operators import quality as Q
 from feedloom.operators.arrivals import late_arrivals as late_arrivals_op
 from feedloom.operators.classify import ITEM, classify_rows
+from feedloom.operators.mapping import map_catalog
 from feedloom.operators.settings_check import check_feed_settings as check_settings_op
 from feedloom.operators.shards import assign_shards as assign_shards_op, shard_stats as shard_stats_op
 from feedloom.plans.landed import Landed
@@ -255,6 +256,25 @@ def product_fix_list(spark: SparkSession, folder: str) -> DataFrame:
     return Q.product_fix_list(_classified(t, carry=Q.RAW_IDS))
 
 
+def explain_delistings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each item that left the feed, what became of it."""
+    t = Landed(spark, folder)
+    rows = _classified(t, "item_id", *STATE_FIELDS, carry=Q.RAW_IDS)
+    return C.explain_delistings(_history(t, _states(t, rows.filter(F.col("outcome") == "written"))), rows)
+
+
+def feed_field_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many feed rows have a value, per snapshot and feed column."""
+    t = Landed(spark, folder)
+    return Q.field_coverage(map_catalog(t.snapshots(), t.knobs("default")), t.table("variant_snapshots").select("snapshot_id"))
+
+
+def feed_state_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when the feed showed each price, stock status and title."""
+    t = Landed(spark, folder)
+    return C.state_periods(_states(t), t.table("variant_snapshots").select("snapshot_id"))
+
+
 def skip_unchanged_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish decision per snapshot with skipping off (default) and on (strict).
 

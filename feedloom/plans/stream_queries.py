@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from feedloom.operators.changes import baseline_state
 from feedloom.plans.landed import Landed
 from feedloom.sources.staging import scratch_path
+from feedloom.streaming.paged_sync import sync_exports
 from feedloom.streaming.snapshot_sync import StopRequested, sync_results, sync_snapshots
 
 
@@ -41,3 +42,9 @@ def resume_snapshot_sync(spark: SparkSession, folder: str, stop_after: int = 1)
             raise
     _start(spark, folder, out)
     return sync_results(spark, out)
+
+
+def sync_paged_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream over landed API pages; each export is published once it is complete."""
+    t = Landed(spark, folder)
+    return sync_exports(spark, t.path("page_responses"), t.settings("default")[0], scratch_path(spark, "paged-sync"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from feedloom.functions.text import trim_ws
 from feedloom.schema import VARIANT
 from feedloom.sources.catalog import ROW_ID, conform_catalog, file_row_id
+from feedloom.sources.staging import materialize
 
 # Gap between pages in the derived arrival order; a page holds at most 250 nodes.
 PAGE_STRIDE = 1_000_000
@@ -48,17 +49,20 @@ def read_bulk_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw JSONL export files into (file_name, line_no, line). line_no orders the
-    lines of a file (split start, then position in the split); it is an ordering key,
-    not the printed line number."""
-    df = spark.read.text(path)
-    pos = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return df.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        (F.col("_metadata.file_block_start") * F.lit(1 << 20) + pos).alias("line_no"),
-        F.col("value").alias("line"),
-        F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), pos).alias(ROW_ID),
-    )
+    """Read raw JSONL export files into (file_name, line_no, line), lines counted from 1.
+
+    Spark reads a file in splits, so a line's number is its place in its split plus the lines of
+    all splits before it. The lines are staged first: how Spark cuts files depends on the cores
+    at hand, and must not change between counting and numbering."""
+    meta, text = F.col("_metadata"), F.regexp_replace("value", "\r$", "")
+    lines = materialize(spark.read.option("lineSep", "\n").text(path).select(
+        meta["file_path"].alias("path"), meta["file_name"].alias("file_name"), meta["file_block_start"].alias("split"),
+        F.monotonically_increasing_id().alias("place"), text.alias("line")), "export-lines")
+    splits = lines.groupBy("path", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = F.sum("lines").over(Window.partitionBy("path").orderBy("split")) - F.col("lines")
+    offsets = splits.select("path", "split", (earlier - F.col("first") + 1).alias("shift"))
+    numbered = lines.join(offsets, ["path", "split"]).withColumn("line_no", F.col("place") + F.col("shift"))
+    return numbered.select("file_name", "line_no", "line", F.xxhash64("path", "line_no").alias(ROW_ID))
 
 
 # Quantities are read as they stand, to tell numbers from quoted digits.
@@ -91,6 +95,15 @@ def read_bulk_export(lines: DataFrame) -> DataFrame:
     return conform_catalog(variants.withColumn("inventoryQuantity", whole), keys=("file_name",))
 
 
+def delivered_rows(catalog: DataFrame) -> DataFrame:
+    """Bulk-export rows with their place in the export files, the product's main fields beside
+    the variant's, all values as delivered."""
+    product = {"product_id": "id", "product_title": "title", "status": "status", "tags": "tags"}
+    return catalog.select(
+        "file_name", F.col("seq").alias("line_no"), "id", "title", "sku", "barcode", "price", "compareAtPrice", "availableForSale",
+        "inventoryQuantity", "inventoryPolicy", "selectedOptions", *[F.col("product")[f].alias(c) for c, f in product.items()])
+
+
 def read_paged_export(pages: DataFrame) -> DataFrame:
     """Unnest landed API pages into one catalog row per variant node, in page order.
     A retried page stored twice is read once. seq = page_no * 1e6 + position in page;

@@ -3,10 +3,11 @@
 Layout under a state folder:
     items/<run_id>-<token>/      Parquet rows (run_id, item_id, tracked fields)
     manifests/<run_id>-<token>/  one Parquet row: run_id, version, generated_at,
-                                 content_sha256, item_count, items_path
+                                 content_sha256, item_count, items_path, buckets
 The manifest is written after the items, so a run that stopped half-way leaves no
 manifest and is never read. A state replaces, never merges with, the previous one:
-readers take the items of the newest manifest only."""
+readers take the items of the newest manifest only. Items lie in buckets by item id, sorted,
+so the next run's comparison shuffles only its own rows."""
 
 from __future__ import annotations
 
@@ -15,7 +16,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from feedloom.operators.changes import baseline_state
 from feedloom.schema import STATE_FIELDS, STATE_VERSION
 from feedloom.sources import files
 
@@ -31,10 +31,22 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("content_sha256", T.StringType()),
         T.StructField("item_count", T.LongType()),
         T.StructField("items_path", T.StringType()),
+        T.StructField("buckets", T.IntegerType()),
     ]
 )
 
 
+def _bucketed(spark: SparkSession, path: str, buckets: int) -> DataFrame:
+    """Items at `path` as a table that knows its buckets. Spark only takes them from a catalog, so
+    the table is named for a moment; dropping the name leaves the files."""
+    name = f"feed_state_{uuid.uuid4().hex}"
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ITEM_SCHEMA)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (item_id) SORTED BY (item_id) INTO {buckets} BUCKETS LOCATION '{path}'")
+    items = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return items
+
+
 def write_state(state: DataFrame, folder: str, run_id: int, digest: str) -> DataFrame:
     """Save state rows (item_id + tracked fields) for `run_id`, manifest last.
     Returns the manifest row."""
@@ -42,10 +54,13 @@ def write_state(state: DataFrame, folder: str, run_id: int, digest: str) -> Data
     token = f"{run_id}-{uuid.uuid4().hex[:12]}"
     items_path = f"{folder}/items/{token}"
     rows = state.select(F.lit(run_id).cast("long").alias("run_id"), "item_id", *STATE_FIELDS)
-    rows.write.mode("errorifexists").parquet(items_path)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"feed_state_{uuid.uuid4().hex}"
+    rows.repartition(buckets, "item_id").write.bucketBy(buckets, "item_id").sortBy("item_id").option("path", items_path).saveAsTable(name)
+    spark.sql(f"DROP TABLE {name}")
     count = spark.read.parquet(items_path).count()
     manifest = spark.createDataFrame(
-        [(run_id, STATE_VERSION, dt.datetime.now(dt.timezone.utc), digest, count, items_path)], MANIFEST_SCHEMA
+        [(run_id, STATE_VERSION, dt.datetime.now(dt.timezone.utc), digest, count, items_path, buckets)], MANIFEST_SCHEMA
     )
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/manifests/{token}")
     return manifest
@@ -73,13 +88,10 @@ def read_state(spark: SparkSession, folder: str, before: int | None = None) -> D
     run before `before`, when given), or nothing when it is missing, of another
     version or lacks its digest."""
     newest = newest_manifest(spark, folder, before)
-    if newest is None or not newest["items_path"]:
+    usable = newest is not None and newest["items_path"] and newest["version"] == STATE_VERSION and None not in (newest["generated_at"], newest["content_sha256"])
+    if not usable:
         return spark.createDataFrame([], ITEM_SCHEMA).drop("run_id")
-    items = spark.read.schema(ITEM_SCHEMA).parquet(newest["items_path"])
-    manifest = spark.createDataFrame([tuple(newest)], MANIFEST_SCHEMA)
-    return baseline_state(items, manifest)
-
-
-def seed_state(baseline: DataFrame, folder: str, digest: str | None, run_id: int) -> None:
-    """Copy an existing baseline (e.g. from saved tables) into a state folder."""
-    write_state(baseline, folder, run_id, digest or "")
+    # States saved before there were buckets have no number of them.
+    path, buckets = newest["items_path"], newest["buckets"]
+    items = _bucketed(spark, path, buckets) if buckets else spark.read.schema(ITEM_SCHEMA).parquet(path)
+    return items.select("item_id", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in STATE_FIELDS]).dropDuplicates(["item_id"])

@@ -47,6 +47,17 @@ class StopRequested(RuntimeError):
     """Raised to stop the stream on purpose after a number of snapshots."""
 
 
+def landing_stream(spark: SparkSession, path: str, schema: T.StructType | str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream over a Parquet folder, or over a single landed file by way of its folder."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not files.is_file(spark, path):
+        return reader.parquet(path)
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
 def committed(spark: SparkSession, out_dir: str) -> set[int]:
     """Snapshots whose results are committed."""
     return {int(p.rsplit("/", 1)[-1]) for p in files.list_files(spark, f"{out_dir}/progress")}
@@ -112,13 +123,7 @@ def sync_snapshots(
             process_snapshot(spark, snapshots_path, settings, out_dir, snapshot_id)
             done_now[0] += 1
 
-    reader = spark.readStream.schema(MARKER_SCHEMA)
-    if files.is_file(spark, markers_path):
-        # a single landed file: watch its folder for that file name only
-        folder, name = markers_path.rstrip("/").rsplit("/", 1)
-        markers = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        markers = reader.parquet(markers_path)
+    markers = landing_stream(spark, markers_path, MARKER_SCHEMA)
     query = (
         markers.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
