@@ -5,7 +5,9 @@ stand in a document. Items are partitioned by size. An item of q shingles, of wh
 must be shared, is sketched by its q - c + 1 smallest shingle hashes: a document that
 misses all of these misses too many, so no contained item is overlooked, however long
 the document. Documents with fewer than c shingles skip the partition. Candidates are
-then verified by counting all their shared shingles."""
+then verified by counting all their shared shingles.
+
+Items of fewer words than a shingle are looked up among the runs of as many words."""
 
 from __future__ import annotations
 
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedloom.llm.staging import documents, in_small_batches, table
-from feedloom.llm.text import SPACES, distinct_shingles, shingle_sets, slices, split_words
+from feedloom.llm.text import SPACES, distinct_shingles, row_words, shingle_sets, short_runs, slices, split_words
 
 BLOCK_BYTES = 16 << 20
 MATCHES = "doc_id long, item_id long, shared long, item_shingles long, containment double"
@@ -25,28 +27,31 @@ MATCHES = "doc_id long, item_id long, shared long, item_shingles long, containme
 
 @dataclass
 class SizeClass:
-    """Items of similar size: sketches and full sets as (hash, item) pairs sorted by hash."""
+    """Items of similar size: sketches and full sets as (hash, item) pairs sorted by hash.
+    `words` is the length of items that are shorter than a shingle, else 0."""
 
+    words: int
     least: int
     sketch: tuple[np.ndarray, np.ndarray]
     full: tuple[np.ndarray, np.ndarray]
 
 
 def size_classes(texts: list[str | None], share: float, width: int) -> tuple[list[SizeClass], np.ndarray, np.ndarray]:
-    """Size classes by powers of two; sizes and required overlaps by item."""
+    """Size classes by powers of two, and by words below a shingle; sizes and required overlaps by item."""
     hashes, first = shingle_sets(pa.array(texts, pa.string()), width)
     sizes = np.diff(first)
     needed = np.ceil(sizes * share - 1e-9).astype("i8")
     item = np.repeat(np.arange(len(sizes)), sizes)
     rank = np.arange(len(hashes)) - first[item]
-    level = np.frexp(sizes.astype("f8"))[1]
+    words = np.diff(row_words(pa.array(texts, pa.string()), SPACES)[1])
+    level = np.where(words < width, -words, np.frexp(sizes.astype("f8"))[1])
     classes = []
     for k in np.unique(level[sizes > 0]):
         pairs = []
         for chosen in ((level[item] == k) & (rank < (sizes - needed + 1)[item]), level[item] == k):
             order = np.argsort(hashes[chosen], kind="stable")
             pairs.append((hashes[chosen][order], item[chosen][order]))
-        classes.append(SizeClass(int(needed[(level == k) & (sizes > 0)].min()), *pairs))
+        classes.append(SizeClass(max(0, -int(k)), int(needed[(level == k) & (sizes > 0)].min()), *pairs))
     return classes, sizes, needed
 
 
@@ -60,10 +65,15 @@ def hits(table_: tuple[np.ndarray, np.ndarray], hashes: np.ndarray, owner: np.nd
 
 def contained(column: pa.Array, classes: list[SizeClass], sizes: np.ndarray, needed: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Documents, items and shared shingles of all containments in a slice."""
-    hashes, first = distinct_shingles(split_words(column, SPACES), width)
+    words = split_words(column, SPACES)
+    hashes, first = distinct_shingles(words, width)
     owner, own = np.repeat(np.arange(len(first) - 1), np.diff(first)), np.diff(first)
     found = []
     for c in classes:
+        if c.words:
+            pair = np.unique(hits(c.full, *short_runs(words, c.words), len(sizes)))
+            found.append((pair, np.ones_like(pair)))
+            continue
         large = own[owner] >= c.least
         candidates = np.unique(hits(c.sketch, hashes[large], owner[large], len(sizes)))
         if not len(candidates):
@@ -89,8 +99,8 @@ def item_blocks(items: DataFrame) -> Iterator[list]:
 def find_items(docs: DataFrame, items: DataFrame, share: float = 0.75, width: int = 5) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
-    Null and empty texts on either side match nothing; texts shorter than `width` words
-    are one shingle as a whole. Repeated documents match each for itself, repeated items
+    Null and empty texts on either side match nothing; items shorter than `width`
+    words match wherever their words stand in a row. Repeated documents match each for itself, repeated items
     once. Other columns are ignored."""
     found = docs.sparkSession.createDataFrame([], MATCHES)
     for block in item_blocks(items):

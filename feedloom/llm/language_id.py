@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedloom.llm.staging import documents, in_small_batches
+from feedloom.llm.staging import documents, in_small_batches, sheltered
 from feedloom.llm.text import slices, utf8
-from feedloom.llm.training import Weights, adam, remainder, sigmoid, spread_sample
+from feedloom.llm.training import Weights, adam, excerpt, remainder, sigmoid, spread_sample
 
 WINDOW = 64
 HIDDEN = 8
@@ -132,9 +132,10 @@ def fit(texts: list[str], languages: list[str], steps: int = 500, lanes: int = 1
     return names, adam(initial(len(names)), batches(), gradient)
 
 
-def train_on(docs: DataFrame, per_language: int = 300) -> tuple[list[str], Weights]:
-    """Fit to about `per_language` documents of each language, none of them held out."""
-    known = docs.select("doc_id", "text", "lang").where((remainder(3) != 1) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+def train_on(docs: DataFrame, per_language: int = 300, size: int = 4000) -> tuple[list[str], Weights]:
+    """Fit to `size` characters of about `per_language` documents of each language, none of them
+    held out."""
+    known = docs.select("doc_id", excerpt(F.col("text"), size).alias("text"), "lang").where((remainder(3) != 1) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = spread_sample(known, "lang", per_language).collect()
     return fit([r.text for r in rows], [r.lang for r in rows]) if rows else ([UNKNOWN], initial(1))
 
@@ -161,6 +162,7 @@ def with_language(docs: DataFrame, model: tuple[list[str], Weights], label_as: s
     return docs.withColumn("_lettered", lettered).mapInArrow(label, schema)
 
 
+@sheltered
 def drop_unreadable(docs: DataFrame) -> DataFrame:
     """Documents in a known language, with all their columns; those labelled `und` go.
 

@@ -1,11 +1,15 @@
 """License scan with a positional index of rare words.
 
-The index lists, for every word of the license templates, the templates and positions
-where it stands. A first pass over the corpus counts the documents of each template
-word. A file is then looked up only by the rarest word of each mandatory phrase: its
-place in the file and its place in the template fix their relative position, and the
-other words must stand where that alignment puts them. All places are found, as a
-phrase can't stand anywhere without its rarest word."""
+Every license has one or more wordings, and each wording has mandatory phrases: runs of words
+that none of its versions lacks. A first pass over the corpus counts the documents of each
+license word. The index then lists the two rarest words of every phrase with the phrases and
+positions where they stand.
+
+A file is looked up by the words that the index lists. Each one's postings say where a phrase
+would begin; only places on which both words of a phrase agree are left, and there the whole
+phrase is verified. A wording stands where all its phrases do, in order and about as far from
+each other as in the wording, so inserted, left out or changed words in between don't hide it.
+All places are found, as a phrase can't stand anywhere without its rarest words."""
 
 from __future__ import annotations
 
@@ -16,13 +20,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from feedloom.llm.license_texts import BASE_NAMES, NAMES, WORDINGS
 from feedloom.llm.staging import documents
 from feedloom.llm.text import PUNCTUATION, slices, split_words, word_hashes
 
+# Words a phrase is looked up by, and by what share of their distance phrases may be moved.
+KEYS = 2
+STRETCH = 0.5
+
 
 @dataclass(frozen=True)
 class Template:
-    """Words that state a license; `phrases` must all stand at one alignment."""
+    """Words that state a license; all `phrases` must stand in order."""
 
     label: str
     text: str
@@ -30,26 +39,19 @@ class Template:
     base: bool = False
 
 
-#: Wordings of common licenses, without punctuation.
 TEMPLATES = (
-    Template("mit", "mit license", ("mit license",), True),
-    Template("apache", "apache license", ("apache license",), True),
-    Template("gpl", "general public license", ("general public license",), True),
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", ("permission is hereby granted free of charge", "software and associated documentation files")),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", ("redistribution and use in source and binary forms", "following conditions are met")),
-    Template("mpl", "subject to the terms of the mozilla public license v 2 0", ("mozilla public license",)),
-    Template("lgpl", "gnu lesser general public license", ("lesser general public license",)),
-    Template("agpl", "gnu affero general public license", ("affero general public license",)),
-    Template("cc-by-nc", "licensed under cc by nc 4 0", ("cc by nc",)),
-    Template("cc-by-sa", "licensed under cc by sa 4 0", ("cc by sa",)),
-    Template("cc0", "cc0 1 0 universal public domain dedication", ("public domain dedication",)),
+    *(Template(label, name, (name,), True) for label, name in BASE_NAMES.items()),
+    *(Template(label, name, (name,)) for label, some in NAMES.items() for name in some),
+    *(Template(label, text, phrases) for label, (text, phrases) in WORDINGS.items()),
 )
 PLACES = "doc_id long, n_words long, places array<struct<label: string, base: boolean, word: long, coverage: double>>"
 PLACE = pa.struct([("label", pa.string()), ("base", pa.bool_()), ("word", pa.int64()), ("coverage", pa.float64())])
 
 
-def vocabulary(templates: tuple[Template, ...]) -> list[str]:
-    return sorted({w for t in templates for w in t.text.split()})
+def plain_words(text: str) -> list[str]:
+    """A text's words as the scan sees them."""
+    words = split_words(pa.array([text]), PUNCTUATION)
+    return [words.data[a:b].tobytes().decode() for a, b in zip(words.start, words.end, strict=True)]
 
 
 def numbered(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -78,55 +80,94 @@ def document_counts(docs: DataFrame, known: np.ndarray) -> np.ndarray:
     return counts
 
 
-def find_places(ids: np.ndarray, first: np.ndarray, template: np.ndarray, phrases: list[tuple[int, np.ndarray]], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Documents, first words and coverages of all places where a template's phrases stand.
-
-    `phrases` are offsets in the template with word numbers. The first phrase gives the
-    place; the others may be checked only where they fall inside the same document."""
-    offset, phrase = phrases[0]
-    rare = int(np.argmin(counts[phrase]))
-    start = np.flatnonzero(ids == phrase[rare]) - rare
-    owner = np.searchsorted(first, start + rare, "right") - 1
-    for shift, words in [(0, phrase), *((o - offset, w) for o, w in phrases[1:])]:
-        low, high = start + shift, start + shift + len(words)
-        inside = (low >= first[owner]) & (high <= first[owner + 1])
-        start, owner = start[inside], owner[inside]
+@dataclass
+class PhraseIndex:
+    """Phrases as word numbers, and postings sorted by word: phrase and position in it."""
+
+    phrases: list[np.ndarray]
+    word: np.ndarray
+    phrase: np.ndarray
+    offset: np.ndarray
+    keys: np.ndarray
+
+
+def index_phrases(phrases: list[np.ndarray], counts: np.ndarray) -> PhraseIndex:
+    """Postings of each phrase's rarest words. A word that a phrase repeats is listed once."""
+    postings = []
+    for i, words in enumerate(phrases):
+        distinct, first = np.unique(words, return_index=True)
+        rarest = np.argsort(counts[distinct], kind="stable")[:KEYS]
+        postings += [(w, i, o) for w, o in zip(distinct[rarest].tolist(), first[rarest].tolist(), strict=True)]
+    word, phrase, offset = np.array(sorted(postings)).T
+    return PhraseIndex(phrases, word, phrase, offset, np.bincount(phrase, minlength=len(phrases)))
+
+
+def phrase_places(index: PhraseIndex, ids: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """For each phrase, the places (word numbers in the slice, sorted) where it stands inside one document."""
+    low, high = (np.searchsorted(index.word, ids, side) for side in ("left", "right"))
+    hit = np.flatnonzero(high > low)
+    n = (high - low)[hit]
+    posting = np.repeat(low[hit] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    start, phrase = np.repeat(hit, n) - index.offset[posting], index.phrase[posting]
+    # Keep the places on which all listed words of a phrase agree.
+    place, votes = np.unique(phrase * (2 * len(ids) + 1) + start + len(ids), return_counts=True)
+    phrase, start = place // (2 * len(ids) + 1), place % (2 * len(ids) + 1) - len(ids)
+    agreed = votes == index.keys[phrase]
+    phrase, start = phrase[agreed], start[agreed]
+    found = []
+    for i, words in enumerate(index.phrases):
+        own = start[slice(*np.searchsorted(phrase, (i, i + 1)))]
+        own = own[(own >= 0) & (own + len(words) <= len(ids))]
         for k, w in enumerate(words):
-            stands = ids[start + shift + k] == w
-            start, owner = start[stands], owner[stands]
-    covered = np.zeros(len(start))
-    for k, w in enumerate(template):
-        at = start - offset + k
-        covered += (at >= first[owner]) & (at < first[owner + 1]) & (ids[np.clip(at, 0, max(0, len(ids) - 1))] == w)
-    return owner, start - first[owner], covered / len(template)
+            own = own[ids[own + k] == w]
+        found.append(own[np.searchsorted(first, own, "right") == np.searchsorted(first, own + len(words) - 1, "right")])
+    return found
 
 
-def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:
-    """Every place in every document where a template's mandatory phrases stand.
+def in_order(places: list[np.ndarray], offsets: list[int], first: np.ndarray) -> np.ndarray:
+    """Places of the first phrase that the others follow in the same document, about as far apart as their offsets."""
+    start = places[0]
+    owner, last, sound = np.searchsorted(first, start, "right"), start, np.ones(len(start), bool)
+    for before, after, own in zip(offsets, offsets[1:], places[1:], strict=False):
+        gap = after - before
+        at = np.searchsorted(own, last + int(gap * (1 - STRETCH)))
+        following = np.append(own, np.iinfo("i8").max)[at]
+        sound &= following <= last + int(gap * (1 + STRETCH)) + 1
+        last = np.where(sound, following, last)
+        sound &= np.searchsorted(first, last, "right") == owner
+    return start[sound]
+
 
-    Returns doc_id, n_words and places (label, base, first word from 0, share of the
-    template's words that stand in line). Null and empty texts have no words or places;
-    repeated rows are scanned each for itself; other columns are ignored."""
-    words = vocabulary(templates)
+def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:
+    """Every place in every document where a license is named or worded.
+
+    Returns doc_id, n_words and places: label, base, first word of the first phrase from 0, and
+    the share of the wording's distinct words that stand about there. Null and empty texts have
+    no words or places; repeated rows are scanned each for itself; other columns are ignored."""
+    texts = [plain_words(t.text) for t in templates]
+    phrases = sorted({p for t in templates for p in t.phrases})
+    words = sorted({w for text in texts for w in text} | {w for p in phrases for w in p.split()})
     hashes = word_hashes(words)
     order = np.argsort(hashes)
     known, number = hashes[order], {words[i]: n for n, i in enumerate(order)}
-    counts = document_counts(docs, known)
-    index = []
-    for t in templates:
-        text = t.text.split()
-        phrases = [p.split() for p in t.phrases]
-        at = [next(i for i in range(len(text)) if text[i : i + len(p)] == p) for p in phrases]
-        index.append((t, np.array([number[w] for w in text]), [(a, np.array([number[w] for w in p])) for a, p in zip(at, phrases, strict=True)]))
+    index = index_phrases([np.array([number[w] for w in p.split()]) for p in phrases], document_counts(docs, known))
+    wordings = []
+    for t, text in zip(templates, texts, strict=True):
+        offsets = [next(i for i in range(len(text)) if text[i : i + len(p.split())] == p.split()) for p in t.phrases]
+        wordings.append((t, np.unique([number[w] for w in text]), len(text), offsets, [phrases.index(p) for p in t.phrases]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch):
                 split = split_words(rows.column("text"), PUNCTUATION)
-                ids, found = numbered(split.hashes, known), [[] for _ in range(rows.num_rows)]
-                for template, text, phrases in index:
-                    for d, word, covered in zip(*(x.tolist() for x in find_places(ids, split.first, text, phrases, counts)), strict=True):
-                        found[d].append({"label": template.label, "base": template.base, "word": word, "coverage": covered})
+                ids, first, found = numbered(split.hashes, known), split.first, [[] for _ in range(rows.num_rows)]
+                places = phrase_places(index, ids, first)
+                for template, distinct, size, offsets, own in wordings:
+                    for place in in_order([places[p] for p in own], offsets, first).tolist():
+                        d = int(np.searchsorted(first, place, "right")) - 1
+                        begin = max(int(first[d]), place - offsets[0])
+                        around = ids[begin : min(int(first[d + 1]), begin + int(size * (1 + STRETCH)))] if len(own) > 1 else distinct
+                        found[d].append({"label": template.label, "base": template.base, "word": place - int(first[d]), "coverage": float(np.isin(distinct, around).mean())})
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(split.counts), pa.array(found, pa.list_(PLACE))], ["doc_id", "n_words", "places"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, PLACES)

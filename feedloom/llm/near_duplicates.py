@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.llm.components import components
-from feedloom.llm.staging import documents, in_small_batches, lists, materialize
+from feedloom.llm.staging import documents, in_small_batches, lists, materialize, sheltered
 from feedloom.llm.text import SPACES, distinct_shingles, mix, shingle_sets, slices, split_words
 
 BANDS, DEPTH = 28, 3
@@ -191,6 +191,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     return joined.withColumn("_group", F.when(F.col("_n") > 0, F.col("_group")).otherwise(F.col("_row"))).drop("_set")
 
 
+@sheltered
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """Documents without near duplicates: of each group, the row with the smallest doc_id stays."""
     grouped = group_near_duplicates(docs)

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from feedloom.llm.staging import materialize, table
 from feedloom.operators.ordering import positions
 
-WINDOW_ROWS = 2048
-QUERIES = 1024
+WINDOW_ROWS = 1 << 14
+QUERIES = 1 << 14
 SPAN = 1024
 DIMENSIONS = 6
 BITS = 10
@@ -86,20 +86,33 @@ def order_on_curves(rows: DataFrame, curves: int) -> DataFrame:
     return rows.mapInArrow(run, f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in rows.schema)}, curve int, key long")
 
 
+def inner_products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Products of the rows a[i] and b[j], added up in one fixed order, so that equal vectors
+    have equal scores wherever they lie. A matrix product doesn't promise that."""
+    total = np.zeros(len(i))
+    for x, y in zip(a.T, b.T, strict=True):
+        total += x[i] * y[j]
+    return total
+
+
 def nearest_in(ids: np.ndarray, rows: np.ndarray, vectors: np.ndarray, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     """The k nearest of some vectors to each query, without the query's own row
     and without those below the query's `bar`."""
-    found, asked = [], np.stack(queries["vector"])
-    order = np.argsort(ids, kind="stable")
-    ids, rows, vectors = ids[order], rows[order], vectors[order]
-    for low in range(0, len(asked), 256):
-        scores = asked[low : low + 256] @ vectors.T
-        scores[queries["row"].to_numpy()[low : low + 256, None] == rows] = -np.inf
-        # A stable sort on falling scores keeps the smaller id first among ties.
-        top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        value = np.take_along_axis(scores, top, 1)
-        q, at = np.nonzero((value > -np.inf) & (value >= queries["bar"].to_numpy()[low : low + 256, None]))
-        found.append(pd.DataFrame({"query_id": queries["row"].to_numpy()[low + q], "row": rows[top[q, at]], "vec_id": ids[top[q, at]], "score": value[q, at]}))
+    found, every, bars, own = [], np.stack(queries["vector"]), queries["bar"].to_numpy(), queries["row"].to_numpy()
+    longest = np.linalg.norm(vectors, axis=1).max()
+    for low in range(0, len(every), 256):
+        asked, bar, row = every[low : low + 256], bars[low : low + 256], own[low : low + 256]
+        rough = asked @ vectors.T
+        rough[row[:, None] == rows] = -np.inf
+        # What the matrix product may be off by; all that could be among the k best are scored again.
+        slack = 1e-12 * np.linalg.norm(asked, axis=1) * longest
+        kth = np.partition(rough, -k, axis=1)[:, -k] if rough.shape[1] > k else np.full(len(asked), -np.inf)
+        q, at = np.nonzero((rough >= (np.maximum(kth, bar) - slack)[:, None]) & (rough > -np.inf))
+        score = inner_products(asked, vectors, q, at)
+        order = np.lexsort((rows[at], ids[at], -score, q))
+        q, at, score = q[order], at[order], score[order]
+        keep = (np.arange(len(q)) - np.searchsorted(q, q) < k) & (score >= bar[q])
+        found.append(pd.DataFrame({"query_id": row[q[keep]], "row": rows[at[keep]], "vec_id": ids[at[keep]], "score": score[keep]}))
     return pd.concat(found)
 
 

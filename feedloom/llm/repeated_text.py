@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.llm.staging import documents, in_small_batches, materialize
+from feedloom.llm.staging import documents, in_small_batches, materialize, sheltered
 from feedloom.llm.suffix_order import suffix_order
 from feedloom.llm.text import prefix_hash, rolling_hash, slices, span_hash, utf8
 
@@ -222,6 +222,7 @@ def keep_bytes(text: bytes, spans: list[dict]) -> bytes:
     return b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2], strict=True))
 
 
+@sheltered
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Documents with repeated passages cut out of `text` (and `n_chars` adjusted).
 

@@ -159,6 +159,18 @@ def shingles(words: Words, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.concatenate((runs[whole], extra))), np.concatenate((document[: len(runs)][whole], short))
 
 
+def short_runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of `length` words, as `shingles` gives them to a text of just these
+    words, and their documents. For lengths below a shingle's."""
+    n = max(0, len(words.hashes) - length + 1)
+    runs = np.full(n, length, "u8")
+    for k in range(length):
+        runs += words.hashes[k : k + n] * _WEIGHTS[k]
+    document = np.repeat(np.arange(len(words.counts)), words.counts)
+    whole = document[:n] == document[length - 1 :][:n]
+    return mix(runs[whole]), document[:n][whole]
+
+
 def distinct_shingles(words: Words, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Each document's set of shingles, sorted by document and hash, with set offsets."""
     hashes, document = shingles(words, width)

@@ -184,7 +184,10 @@ def read_captures(wanted: DataFrame, folder: str, files: list[tuple[str, str, st
         for batch in batches:
             keys = batch.column("line_key").to_pylist()
             for i in range(0, len(keys), 500):
-                rows = [parse(data) for k in keys[i : i + 500] if (data := reader.find(k)) is not None]
+                records = [reader.find(k) for k in keys[i : i + 500]]
+                if None in records:
+                    raise ValueError(f"the index lacks capture {keys[i + records.index(None)]}")
+                rows = [parse(data) for data in records]
                 yield pa.RecordBatch.from_pylist([r if payloads else r | {"payload": None} for r in rows], schema)
 
     return in_key_order(wanted.select("url_key", "page_id", "digest")).select("line_key").mapInArrow(read, RECORDS)

@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.llm.language_id import drop_unreadable
 from feedloom.llm import decontamination, licenses, near_duplicates, neighbours, packing, repeated_text, ring_shards, web_archive
 
 DOCS = "doc_id long, text string, anchor string, shard int"
@@ -130,6 +131,26 @@ def test_decontamination_finds_contained_items(spark, docs, texts):
     assert clean.count() == sum(r.doc_id not in {d for d, _, _ in expected} for r in docs.collect())
 
 
+def test_short_items_are_found_inside_documents(spark):
+    texts = ["So the Answer is forty two, he said", "answer", "the answer", "answer the is", "forty", None]
+    items = [(1, "ANSWER"), (2, "the answer is"), (3, "the answer is forty"), (4, "is the answer is forty two"), (5, "")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (0, 2), (0, 3), (1, 1), (2, 1), (3, 1)]
+
+
+def test_columns_keep_their_values_whatever_their_names(spark, texts):
+    names = ["row", "node", "_row", "_n", "_group", "_path", "_lettered", "_spans", "_kept", "_language", "index", "component"]
+    rows = [(i, t, "en" if i % 2 else None, *[f"{n}-{i}" for n in names]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, " + ", ".join(f"{n} string" for n in names))
+    items = spark.createDataFrame([(1, texts[10])], "item_id long, text string")
+    for job in (drop_unreadable, near_duplicates.one_of_each_group, repeated_text.without_repeats, lambda d: decontamination.drop_contaminated(d, items)):
+        kept = job(docs)
+        assert kept.columns == docs.columns
+        found = kept.select("doc_id", *names).collect()
+        assert len(found) > 20 and all(r[n] == f"{n}-{r.doc_id}" for r in found for n in names)
+
+
 def test_licenses_at_all_places(spark):
     # Made-up texts that name licenses.
     rows = [(1, "The MIT License. mit, LICENSE!"), (2, "GNU General Public License, version 3"), (3, "mit"), (4, None), (5, "license mit"), (6, "Licensed under CC BY-NC 4.0; general public. License")]
@@ -140,6 +161,29 @@ def test_licenses_at_all_places(spark):
     assert "cc-by-nc" in {p.label for p in found[6].places}
 
 
+def test_base_names_equal_a_plain_scan(spark):
+    rng = random.Random(9)
+    words = ["MIT", "mit", "license", "License", "apache", "general", "public", "the", "gnu", "lesser", "x"]
+    texts = [" ".join(rng.choice([w, w + ",", f"({w})"]) for w in rng.choices(words, k=rng.randint(0, 80))) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    names = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
+    for r in licenses.scan_licenses(docs).collect():
+        own = re.findall("[a-z]+", texts[r.doc_id].lower())
+        expected = sorted((i, label) for label, name in names.items() for i in range(len(own)) if own[i : i + len(name.split())] == name.split())
+        assert sorted((p.word, p.label) for p in r.places if p.base) == expected
+
+
+def test_reworded_licenses_are_found(spark):
+    full = {t.label: t.text for t in licenses.TEMPLATES if len(t.phrases) > 1}
+    changed = {label: f"Made up title {text.replace(' this ', ' the present ').replace(' any ', ' any such ')} The end." for label, text in full.items()}
+    broken = {label: " ".join(text.split()[::-1]) for label, text in full.items()}
+    docs = spark.createDataFrame([*changed.items(), *((f"not {k}", t) for k, t in broken.items())], "label string, text string")
+    keyed = docs.withColumn("doc_id", F.monotonically_increasing_id()).cache()
+    names = {r.doc_id: r.label for r in keyed.collect()}
+    found = {names[r.doc_id]: {p.label for p in r.places if not p.base} for r in licenses.scan_licenses(keyed).collect()}
+    assert len(full) > 8 and all(label in found[label] and label not in found[f"not {label}"] for label in full)
+
+
 def test_ring_shards_differ_by_one_row(docs):
     keys = docs.select("doc_id", F.length("text").alias("size"))
     rows = ring_shards.place_on_ring(keys, shards=7).collect()
@@ -202,6 +246,22 @@ def test_nearest_is_exact(spark, monkeypatch, sizes):
         assert [got[q, k] for k in range(1, 6)] == [i for _, i in near[:5]]
 
 
+def test_repeated_vectors_rank_by_id(spark, monkeypatch):
+    for name, size in {"WINDOW_ROWS": 37, "QUERIES": 16, "SPAN": 3}.items():
+        monkeypatch.setattr(neighbours, name, size)
+    rng = np.random.default_rng(5)
+    kinds = rng.normal(size=(12, 64))
+    rows = [(i, kinds[k].tolist()) for i, k in enumerate(rng.integers(0, 12, 500).tolist())]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=30)
+    got = defaultdict(list)
+    for r in found.orderBy("query_id", "rank").collect():
+        got[r.query_id].append((r.vec_id, r.score))
+    for q, x in rows[::20]:
+        # A running sum adds in order; Python's own `sum` corrects its rounding.
+        score = [float(np.cumsum(np.multiply(x, y))[-1]) for _, y in rows]
+        assert got[q] == [(i, score[i]) for i in sorted((i for i in range(500) if i != q), key=lambda i: (-score[i], i))[:30]]
+
+
 def test_blocks_of_queries_visit_a_window_once():
     rng = np.random.default_rng(2)
     bars = [-np.inf] * 30 + [1e6] * 20
