@@ -8,7 +8,9 @@ all orderings merge, and the merged candidates are ranked by the true measure.
 Curves keep clustered vectors together but can't order vectors that spread evenly in many
 dimensions. So the merged windows only set the bar: every window whose centre and radius
 allow a better inner product than a query's worst neighbour so far is searched as well.
-The result is then exact, and the better the curves fit the data, the fewer windows remain."""
+The result is then exact, and the better the curves fit the data, the fewer windows remain.
+Without that second step the work grows in proportion to the table, and so do the misses
+where vectors spread evenly."""
 
 from __future__ import annotations
 
@@ -170,24 +172,36 @@ def reachable(asked: pd.DataFrame, limits: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"window": limits["window"].to_numpy()[near], "part": asked["part"].iloc[0]})
 
 
-def nearest(vectors: DataFrame, queries: Column, k: int = 20, curves: int = 3) -> DataFrame:
+def by_names(found: DataFrame, rows: DataFrame) -> DataFrame:
+    """Results with the vec_id of each query in place of its row number."""
+    names = rows.where("asks").select(F.col("row").alias("query_id"), F.col("vec_id").alias("asked"))
+    return found.join(names, "query_id").select(F.col("asked").alias("query_id"), "rank", "vec_id", "score")
+
+
+def nearest(vectors: DataFrame, queries: Column, k: int = 20, curves: int = 3, exact: bool = True, window_rows: int | None = None) -> DataFrame:
     """The k nearest rows by inner product for each row of (vec_id, embedding) that `queries` selects.
 
     Null, zero and non-finite vectors and those with null components take no part. Rows
     that repeat are candidates for each other. Ties go to the smaller vec_id; with fewer
     candidates than k, all are returned. Vectors must have one length; other columns are
-    ignored."""
+    ignored.
+
+    With `exact` off, a query is compared only with its own and the neighbouring windows of
+    each curve. Scores and order are right, but nearer rows may be missed. Windows have
+    `window_rows` rows, WINDOW_ROWS if not given: larger ones miss less and cost more."""
     vector = F.transform("embedding", lambda x: x.cast("double"))
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"), queries.alias("asks")).where(usable("vector"))
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "vectors")
     keyed = order_on_curves(rows, curves)
     order = F.struct("key", "row")
-    placed = positions(keyed, ["curve"], order, "place").withColumn("window", F.floor(F.col("place") / WINDOW_ROWS))
+    placed = positions(keyed, ["curve"], order, "place").withColumn("window", F.floor(F.col("place") / (window_rows or WINDOW_ROWS)))
     placed = materialize(placed.withColumn("part", F.lit(0)).select("curve", "window", "part", "row", "vec_id", "vector", "asks"), "windows")
     asked = placed.where("asks").drop("asks").withColumn("bar", F.lit(float("-inf")))
 
     beside = F.explode(F.array(*[F.col("window") + s for s in (-1, 0, 1)]))
     first = materialize(merge(search(placed.drop("asks"), asked.withColumn("window", beside), k), k), "candidates")
+    if not exact:
+        return by_names(first, rows)
 
     # Windows of the first curve that may hold something better than a query's worst so far.
     # Neighbours on the curve form blocks of queries, and each block is held against a span of windows at a time.
@@ -202,9 +216,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, curves: int = 3) -
     visits = blocks.groupBy("part", "span").cogroup(limits.groupBy("part", "span")).applyInPandas(reachable, "window long, part int")
     visits = materialize(visits, "visits")
     better = search(base.join(visits, "window"), own.join(visits, "part"), k)
-    merged = merge(first.drop("rank").unionByName(better), k)
-    names = rows.where("asks").select(F.col("row").alias("query_id"), F.col("vec_id").alias("asked"))
-    return merged.join(names, "query_id").select(F.col("asked").alias("query_id"), "rank", "vec_id", "score")
+    return by_names(merge(first.drop("rank").unionByName(better), k), rows)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,6 @@ The field learns its weights from what the patterns find in a bounded sample of
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass

@@ -262,6 +262,24 @@ def test_repeated_vectors_rank_by_id(spark, monkeypatch):
         assert got[q] == [(i, score[i]) for i in sorted((i for i in range(500) if i != q), key=lambda i: (-score[i], i))[:30]]
 
 
+def test_curves_alone_find_clustered_neighbours(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(25, 16))
+    vectors = np.repeat(centres / np.linalg.norm(centres, axis=1, keepdims=True), 20, axis=0) + rng.normal(size=(500, 16)) * 0.01
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") % 10 == 0, k=5, exact=False, window_rows=40).collect()
+    got, hits = defaultdict(dict), 0
+    for r in found:
+        assert r.vec_id != r.query_id and r.score == pytest.approx(vectors[r.query_id] @ vectors[r.vec_id])
+        got[r.query_id][r["rank"]] = r.score, r.vec_id
+    for q in range(0, 500, 10):
+        assert sorted(got[q]) == [1, 2, 3, 4, 5] and [got[q][k][0] for k in range(1, 6)] == sorted((s for s, _ in got[q].values()), reverse=True)
+        score = vectors @ vectors[q]
+        score[q] = -np.inf
+        hits += len({i for _, i in got[q].values()} & set(np.argsort(-score)[:5].tolist()))
+    assert hits >= 0.9 * 250
+
+
 def test_blocks_of_queries_visit_a_window_once():
     rng = np.random.default_rng(2)
     bars = [-np.inf] * 30 + [1e6] * 20
