@@ -8,7 +8,9 @@ so whole branches fall to the same bound; surviving pairs are verified on the se
 
 One tree over a corpus would not fit a task, so documents meet in buckets of equal
 combined minimum hashes. With 28 buckets of three, a pair right at the threshold shares
-none with a chance below one in a million, a closer pair with far less.
+none with a chance below one in a million, a closer pair with far less. The exact join
+puts a document in a bucket for each of the smallest quarter of its shingles' hashes: two
+linked documents always share one of these, but long documents have many buckets.
 
 Large groups stay linear: documents with equal sets are one node; nodes first try the
 bucket's centre; buckets whose nodes are all connected by then are done. Only buckets that
@@ -31,12 +33,24 @@ from feedloom.llm.text import SPACES, distinct_shingles, mix, shingle_sets, slic
 BANDS, DEPTH = 28, 3
 GROUPS = 64
 LEAF = 16
-PART = 2048
+# Mean number of documents, and of text bytes, in a part of a bucket. A task holds two parts.
+PART, PART_BYTES = 2048, 16 << 20
 SIGNATURE = "_n long, _set string, _keys array<long>"
 _seeds = mix(np.arange(1, BANDS * DEPTH + 1, dtype="u8")) | np.uint64(1)
 
 
-def signatures(column: pa.Array) -> list[pa.Array]:
+def least_hashes(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest quarter of each sorted set, and one more, with set offsets.
+
+    Two linked sets share at least three quarters of either. So at most a quarter of a set
+    comes before the smallest hash that both hold, and that hash is among these of both."""
+    size = np.diff(first)
+    count = np.where(size > 0, size // 4 + 1, 0)
+    place = np.arange(len(hashes)) - np.repeat(first[:-1], size)
+    return hashes[place < np.repeat(count, size)], np.concatenate(([0], np.cumsum(count)))
+
+
+def signatures(column: pa.Array, exact: bool = False) -> list[pa.Array]:
     """For each text: size and fingerprint of its shingle set, and its bucket keys."""
     hashes, first = distinct_shingles(split_words(column, SPACES))
     size, some = np.diff(first), np.diff(first) > 0
@@ -44,24 +58,27 @@ def signatures(column: pa.Array) -> list[pa.Array]:
     fold = lambda x: np.add.reduceat(x, begin) if len(begin) else np.zeros(0, "u8")
     marks = np.zeros((len(size), 2), "u8")
     marks[some, 0], marks[some, 1] = fold(mix(hashes)), fold(mix(hashes + np.uint64(12345)))
+    names = pa.array([f"{a:016x}{b:016x}" for a, b in marks.tolist()])
+    if exact:
+        least, ends = least_hashes(hashes, first)
+        return [pa.array(size), names, lists(least.view("i8"), ends)]
     keys = np.zeros((int(some.sum()), BANDS), "u8")
     for band in range(BANDS if len(begin) else 0):
         for k in range(DEPTH):
             least = np.minimum.reduceat((hashes * _seeds[band * DEPTH + k]) ^ (hashes >> np.uint64(31)), begin)
             keys[:, band] = mix(keys[:, band] + least + np.uint64(band))
     count = np.where(some, BANDS, 0)
-    names = pa.array([f"{a:016x}{b:016x}" for a, b in marks.tolist()])
     return [pa.array(size), names, lists(keys.ravel().view("i8"), np.concatenate(([0], np.cumsum(count))))]
 
 
-def signed(docs: DataFrame) -> DataFrame:
+def signed(docs: DataFrame, exact: bool = False) -> DataFrame:
     """The documents with a row number and their signatures, written once."""
     schema = StructType([*docs.schema, *StructType.fromDDL(SIGNATURE)])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch):
-                yield pa.RecordBatch.from_arrays([*rows.columns, *signatures(rows.column("text"))], schema.names)
+                yield pa.RecordBatch.from_arrays([*rows.columns, *signatures(rows.column("text"), exact)], schema.names)
 
     return materialize(in_small_batches(docs).mapInArrow(sign, schema).withColumn("_row", F.monotonically_increasing_id()), "signed")
 
@@ -145,12 +162,12 @@ def bucket_links(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def in_parts(members: DataFrame) -> DataFrame:
-    """Rows of buckets (key, node, members), once for every two parts of the bucket that must meet."""
-    parts = F.ceil(F.col("members") / PART)
+    """Rows of buckets (key, node, members, bytes), once for every two parts of the bucket that must meet."""
+    parts = F.ceil(F.greatest(F.col("members") / PART, F.col("bytes") / PART_BYTES, F.lit(1)))
     own = F.pmod(F.xxhash64("node"), parts)
     other = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
     split = members.withColumn("own", own).withColumn("other", other)
-    return split.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("own", "other", "members")
+    return split.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("own", "other", "members", "bytes")
 
 
 def link_sets(rows: DataFrame) -> DataFrame:
@@ -161,7 +178,7 @@ def link_sets(rows: DataFrame) -> DataFrame:
     shared = keyed.groupBy("key").agg(F.min("node").alias("centre"), F.count(F.lit(1)).alias("members")).where("members > 1")
     members = materialize(keyed.join(shared, "key"), "members")
     wanted = members.select("node").distinct()
-    bodies = materialize(rows.select(F.col("_row").alias("node"), "text").join(wanted, "node"), "texts")
+    bodies = materialize(rows.select(F.col("_row").alias("node"), "text", F.octet_length("text").alias("size")).join(wanted, "node"), "texts")
 
     stars = members.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     links = materialize(verify(stars, bodies), "links")
@@ -170,20 +187,22 @@ def link_sets(rows: DataFrame) -> DataFrame:
     grouped = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
     # Buckets of the same components and nodes need one search only.
-    open_ = materialize(grouped.join(mixed, "key").select("key", "node", "component", "members"), "open-buckets")
-    same = open_.groupBy("key").agg(F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("content")).groupBy("content").agg(F.min("key").alias("key"))
-    once = in_parts(open_.join(same.select("key"), "key"))
-    more = once.join(bodies, "node").groupBy("key", "low", "high").applyInPandas(bucket_links, "a long, b long")
+    open_ = materialize(grouped.join(mixed, "key").select("key", "node", "component").join(bodies.select("node", "size"), "node"), "open-buckets")
+    content = open_.groupBy("key").agg(F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("content"), F.count(F.lit(1)).alias("members"), F.sum("size").alias("bytes"))
+    chosen = content.groupBy("content").agg(F.min(F.struct("key", "members", "bytes")).alias("bucket")).select("bucket.*")
+    once = in_parts(open_.drop("size").join(chosen, "key"))
+    more = once.join(bodies.drop("size"), "node").groupBy("key", "low", "high").applyInPandas(bucket_links, "a long, b long")
     return components(links.unionByName(materialize(more, "links")))
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, exact: bool = False) -> DataFrame:
     """Add `_row`, `_n` (size of the shingle set) and `_group` to documents.
 
     `_group` is the same for all rows that links connect. Texts shorter than five words
     are one shingle as a whole. Null texts and texts without words have `_n` 0 and stand
-    alone. Repeated rows fall in one group. An empty table gives no rows."""
-    rows = signed(docs)
+    alone. Repeated rows fall in one group. An empty table gives no rows. With `exact`, no link
+    is missed, at the price of more buckets."""
+    rows = signed(docs, exact)
     linked = link_sets(rows)
     heads = rows.where("_n > 0").groupBy("_set").agg(F.min("_row").alias("node"))
     named = heads.join(linked, "node", "left").select("_set", F.coalesce("component", "node").alias("_group"))
