@@ -31,6 +31,8 @@ LENGTH = 100
 ANCHOR = 24
 SHARD_BYTES = 2 << 20
 MANY = 2000
+# Anchors with over a thousandth of all pieces are spread over this many tasks.
+SPREAD = 64
 PIECES = "anchor long, content long, row long, place long"
 _STEP = 128
 _HIGH = np.uint64(0xFFFFFFFF00000000)
@@ -83,12 +85,25 @@ def earliest() -> Column:
     return F.struct(F.col("_doc").isNull().alias("unnamed"), "_doc", "row", "place")
 
 
+def with_anchors(found: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The pieces around these anchors, which come with their number of pieces `n`.
+
+    An anchor with over a thousandth of all pieces is spread over many tasks. There are fewer
+    than a thousand such anchors, so they can be broadcast."""
+    most = (anchors.agg(F.sum("n")).first()[0] or 0) / 1000
+    common, tasks = anchors.where(F.col("n") > most).select("anchor"), F.lit(SPREAD).cast("long")
+    marked = found.join(F.broadcast(common.withColumn("_common", F.lit(True))), "anchor", "left")
+    part = F.when(F.col("_common"), F.pmod(F.xxhash64("row", "place"), tasks)).otherwise(0)
+    rest = anchors.where(F.col("n") <= most).select("anchor", F.lit(0).cast("long").alias("_part"))
+    spread = rest.unionByName(common.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1))))
+    return marked.withColumn("_part", part).drop("_common").join(spread, ["anchor", "_part"], "left_semi").drop("_part")
+
+
 def not_first(found: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows that aren't the first of their group in document order."""
-    firsts = found.groupBy(*keys).agg(F.min(earliest()).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    firsts = firsts.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("first.row").alias("_first_row"), F.col("first.place").alias("_first_place"))
-    same = [F.col(k) == F.col(f"_{k}") for k in keys]
-    return found.join(firsts, same).where("row != _first_row or place != _first_place").select("row", "place")
+    """Rows that aren't the first of their group in document order. Rows are told apart by their
+    places, so large groups are spread evenly."""
+    firsts = found.groupBy(*keys).agg(F.min(earliest()).alias("first")).select("first.row", "first.place")
+    return found.select("row", "place").join(firsts, ["row", "place"], "left_anti")
 
 
 def cut_out(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -147,9 +162,9 @@ def repeats_in_shard(shard: pd.DataFrame) -> pd.DataFrame:
 
 def repeated_starts(rows: DataFrame) -> DataFrame:
     """(row, place) of all runs of 100-byte strings that also start earlier."""
-    seen = all_pieces(rows).groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    seen = materialize(all_pieces(rows).groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "anchors")
     names = rows.select(F.col("_row").alias("_of"), F.col("doc_id").cast("long").alias("_doc"))
-    common = all_pieces(rows).join(seen, "anchor").join(names, F.col("row") == F.col("_of")).drop("_of")
+    common = with_anchors(all_pieces(rows), seen).join(names, F.col("row") == F.col("_of")).drop("_of")
     common = materialize(common, "pieces")
     copies = not_first(common, ["anchor", "content"])
 

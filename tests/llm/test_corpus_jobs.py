@@ -50,8 +50,9 @@ def word_sets(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_match_all_pairs(docs):
-    grouped = near_duplicates.group_near_duplicates(docs).collect()
+@pytest.mark.parametrize("exact", [False, True])
+def test_near_duplicates_match_all_pairs(docs, exact):
+    grouped = near_duplicates.group_near_duplicates(docs, exact).collect()
     sets = [word_sets(r.text) for r in grouped]
     group = list(range(len(grouped)))
     for i, a in enumerate(sets):
@@ -68,15 +69,46 @@ def test_near_duplicates_match_all_pairs(docs):
     assert kept.count() == len(expected) and kept.columns == docs.columns
 
 
-def test_bucket_parts_cover_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "PART", 3)
-    members = spark.range(10).select(F.lit(1).alias("key"), F.col("id").alias("node"), F.lit(10).alias("members"))
+def test_least_hashes_meet_in_every_linked_pair():
+    rng = np.random.default_rng(3)
+    for size in [*range(1, 30), 400]:
+        one = rng.choice(10_000, size, replace=False)
+        # As many elements as a link at exactly 0.75 allows are missing from the other set.
+        other = one[: -(-3 * size // 4)]
+        sets = [np.sort(x).astype("u8") for x in (one, other)]
+        keys, first = near_duplicates.least_hashes(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+        assert set(keys[: first[1]]) & set(keys[first[1] :])
+
+
+@pytest.mark.parametrize("limit", ["PART", "PART_BYTES"])
+def test_bucket_parts_cover_all_pairs(spark, monkeypatch, limit):
+    monkeypatch.setattr(near_duplicates, limit, 3)
+    members = spark.range(10).select(F.lit(1).alias("key"), F.col("id").alias("node"), F.lit(10).alias("members"), F.lit(10).alias("bytes"))
     together = defaultdict(set)
     for r in near_duplicates.in_parts(members).collect():
         together[r.low, r.high].add(r.node)
+    assert len(together) > 1
     assert all(any({a, b} <= g for g in together.values()) for a in range(10) for b in range(10))
 
 
+def test_a_common_anchor_is_joined_in_many_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        anchor = F.when(F.col("id") < 3000, 0).otherwise(F.col("id")).alias("anchor")
+        pieces = spark.range(6000).select(anchor, F.col("id").alias("row"), F.lit(1).cast("long").alias("place"))
+        groups = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+        joined = repeated_text.with_anchors(pieces, groups)
+        tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count_if(F.col("anchor") == 0).alias("common"), F.count(F.lit(1)).alias("all")).collect()
+        assert sum(r["all"] for r in tasks) == 6000 and sum(r.common for r in tasks) == 3000
+        assert max(r.common for r in tasks) < 1500
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 @pytest.mark.parametrize("many", [2000, 1])
 def test_repeated_passages_match_a_scan(docs, monkeypatch, many):
     monkeypatch.setattr(repeated_text, "MANY", many)
