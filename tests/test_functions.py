@@ -155,3 +155,21 @@ def test_reference_cut_short_by_another(spark):
     from feedloom.functions.html import html_to_text
 
     assert spark.range(1).select(html_to_text(F.lit("&reg&lt;;"))).first()[0] == "\u00ae<;"
+
+
+def test_long_amounts_are_rounded_half_up(spark):
+    from decimal import ROUND_HALF_UP, Context, Decimal
+
+    texts = ["9" * 40 + ".995", "9" * 40 + ".994", "-" + "9" * 50, "1e999", "1e1000", "12345678901234567890123456789012345678901234567890e-10", "." + "9" * 50 + "e45"]
+    exact = Context(prec=1002, rounding=ROUND_HALF_UP)
+    expected = [None if t == "1e1000" else f"{Decimal(t).quantize(Decimal('0.01'), context=exact):f} USD" for t in texts]
+    rows = spark.createDataFrame([(t,) for t in texts], "amount string")
+    assert [r[0] for r in rows.select(money_text(F.col("amount"), F.lit("usd"))).collect()] == expected
+
+
+def test_weights_between_two_roundings(spark):
+    from feedloom.operators.mapping import _general_format
+
+    values = [float(f"{n}5e{e}") for n in range(100001, 999999, 9973) for e in (-9, -6, -3, 0, 12)]
+    rows = spark.createDataFrame([(v,) for v in values], "weight double")
+    assert [r[0] for r in rows.select(_general_format(F.col("weight"))).collect()] == [f"{v:g}" for v in values]
