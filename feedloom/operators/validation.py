@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from feedloom.functions.ids import gtin_valid
 from feedloom.functions.money import is_positive, parse_amount
 from feedloom.functions.text import trim_ws
-from feedloom.functions.urls import url_problem
+from feedloom.functions.urls import plain_url, url_problem
 from feedloom.schema import (
     AGE_GROUP_VALUES, AVAILABILITY_VALUES, CONDITION_VALUES, MAX_LENGTHS, REQUIRED_FIELDS,
 )
@@ -75,7 +75,7 @@ def problems(df: DataFrame, sound: Sequence[str] = ()) -> Column:
 
     extras = F.split(F.coalesce(F.col("additional_image_urls"), F.lit("")), ",")
     bad_extras = F.transform(
-        F.filter(extras, lambda u: url_problem(trim_ws(u)).isNotNull()), lambda u: F.lit("bad_additional_image")
+        F.filter(extras, lambda u: ~plain_url(u) & url_problem(trim_ws(u)).isNotNull()), lambda u: F.lit("bad_additional_image")
     )
 
     tail: list[Column] = []
