@@ -134,3 +134,11 @@ def test_staged_tables_can_be_dropped(spark):
     path = materialize(spark.range(3), "short-lived").inputFiles()[0].removeprefix("file://")
     assert os.path.exists(path) and drop_staged(spark) > 0
     assert not os.path.exists(path) and drop_staged(spark) == 0
+
+
+def test_reduced_catalogs_use_texts_decoded_ahead(spark):
+    from feedloom.plans.catalog_forms import missing_group_costs
+
+    rows = catalog(spark, [variant(1)])
+    whole, reduced = (rows.withColumn("_html_text", F.lit(text)) for text in ("one text", "another"))
+    assert missing_group_costs(whole, {"image": reduced.drop("image")}, settings()).first()["changed_items"] == 1
