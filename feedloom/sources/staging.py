@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,12 +41,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{workspace(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Writes in this block delete their shuffle files when they end. Otherwise these files stay
+    on the executors' disks until the driver happens to collect garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write `df` once as Parquet under the workspace and read it back."""
     spark = df.sparkSession
     path = scratch_path(spark, label)
     _staged.append(path)
-    df.write.mode("errorifexists").parquet(path)
+    with shuffles_freed(spark):
+        df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
