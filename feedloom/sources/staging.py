@@ -60,7 +60,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     _staged.append(path)
     with shuffles_freed(spark):
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
