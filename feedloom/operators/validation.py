@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from feedloom.functions.ids import gtin_valid
 from feedloom.functions.money import is_positive, parse_amount
 from feedloom.functions.text import trim_ws
-from feedloom.functions.urls import plain_url, url_problem
+from feedloom.functions.urls import url_problem
 from feedloom.schema import (
     AGE_GROUP_VALUES, AVAILABILITY_VALUES, CONDITION_VALUES, MAX_LENGTHS, REQUIRED_FIELDS,
 )
@@ -33,6 +33,13 @@ def _given(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
+def _codes(found: list[Column]) -> Column:
+    """The codes that are not NULL, in order. Joined text is split only where there are any: a
+    filter over an array would make Spark interpret every rule."""
+    text = F.concat_ws("\n", *found)
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, "\n"))
+
+
 def problems(df: DataFrame, sound: Sequence[str] = ()) -> Column:
     """The ordered list of problem codes of a feed row (empty array when valid). Columns in
     `sound` are known to be given and within their limits, so they are not read."""
@@ -71,12 +78,11 @@ def problems(df: DataFrame, sound: Sequence[str] = ()) -> Column:
     for name in URL_FIELDS:
         if name in df.columns:
             single.append(F.when(url_problem(F.col(name)).isNotNull(), F.lit(f"bad_url:{name}")))
-    head = F.array_compact(F.array(*single))
 
-    extras = F.split(F.coalesce(F.col("additional_image_urls"), F.lit("")), ",")
-    bad_extras = F.transform(
-        F.filter(extras, lambda u: ~plain_url(u) & url_problem(trim_ws(u)).isNotNull()), lambda u: F.lit("bad_additional_image")
-    )
+    images = F.coalesce(F.col("additional_image_urls"), F.lit(""))
+    plain = (images == "") | ~(F.contains(images, F.lit("@")) | images.rlike("(^|,)(?!https?://)"))
+    bad = F.transform(F.filter(F.split(images, ","), lambda u: url_problem(trim_ws(u)).isNotNull()), lambda u: F.lit("bad_additional_image"))
+    bad_extras = F.when(~plain, F.array_join(bad, "\n"))
 
     tail: list[Column] = []
     for name, limit in MAX_LENGTHS.items():
@@ -86,7 +92,7 @@ def problems(df: DataFrame, sound: Sequence[str] = ()) -> Column:
     tail.append(F.when(_given(gtin) & ~gtin_valid(gtin), F.lit("bad_gtin")))
     tail.append(F.when(_given(F.col("age_group")) & ~F.col("age_group").isin(*AGE_GROUP_VALUES), F.lit("bad_age_group")))
     tail.append(F.when(_given(F.col("condition")) & ~F.col("condition").isin(*CONDITION_VALUES), F.lit("bad_condition")))
-    return F.concat(head, bad_extras, F.array_compact(F.array(*tail)))
+    return _codes([*single, F.nullif(bad_extras, F.lit("")), *tail])
 
 
 def validate_feed(df: DataFrame) -> DataFrame:
