@@ -72,7 +72,7 @@ def process_snapshot(spark: SparkSession, snapshots_path: str, settings: FeedSet
         baseline = read_state(spark, state_dir, before=snapshot_id)
     else:
         baseline, newest = read_state(spark, f"{out_dir}/seed"), newest_manifest(spark, f"{out_dir}/seed")
-    catalog = read_snapshots(spark, snapshots_path).filter(F.col("snapshot_id") == snapshot_id)
+    catalog = read_snapshots(spark, snapshots_path, spread=True).filter(F.col("snapshot_id") == snapshot_id)
     r = publish_snapshot(catalog, settings, f"{out_dir}/feed", state_dir=state_dir, baseline=baseline,
                          baseline_digest=newest["content_sha256"] if newest is not None else None,
                          delta=True, run_id=snapshot_id)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from feedloom.config import Knobs
 from feedloom.operators.classify import classify_rows
-from feedloom.sources.catalog import attach_products, conform_catalog
+from feedloom.sources.catalog import ROW_ID, attach_products, conform_catalog, read_snapshots
 from feedloom.sources.exports import read_bulk_export, read_paged_export
 
-from builders import BASE_VARIANT, settings
+from builders import BASE_VARIANT, catalog, settings, variant
 
 
 def test_conform_adds_missing_optional_groups(spark):
@@ -76,3 +76,17 @@ def test_paged_export_order_and_retried_page(spark):
     df = spark.createDataFrame(pages, "export_id string, page_no long, fetched_at timestamp, body string")
     cat = read_paged_export(df).orderBy("seq").select("seq", F.col("id")).collect()
     assert [r["id"].rsplit("/", 1)[-1] for r in cat] == ["2", "3", "1"]
+
+
+def test_rows_of_one_snapshot_are_dealt_out_evenly(spark, tmp_path):
+    """A snapshot that landed in one file still gives many tasks work, with every row once."""
+    base = catalog(spark, [variant(0)]).drop("seq", "snapshot_id")
+    rows = spark.range(20_000).select(F.col("id").alias("seq"), (F.col("id") % 2 + 20261201).alias("snapshot_id")).crossJoin(base)
+    path = str(tmp_path / "snapshots")
+    rows.coalesce(1).write.parquet(path)
+    whole = read_snapshots(spark, path).filter("snapshot_id = 20261201")
+    dealt = read_snapshots(spark, path, spread=True).filter("snapshot_id = 20261201")
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 5_000
+    assert dealt.columns == whole.columns
+    assert dealt.select("seq", ROW_ID).exceptAll(whole.select("seq", ROW_ID)).count() == 0
