@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from feedloom.functions.ids import gtin_valid
 from feedloom.functions.money import is_positive, parse_amount
 from feedloom.functions.text import trim_ws
-from feedloom.functions.urls import url_problem
+from feedloom.functions.urls import plain_urls, url_problem
 from feedloom.schema import (
     AGE_GROUP_VALUES, AVAILABILITY_VALUES, CONDITION_VALUES, MAX_LENGTHS, REQUIRED_FIELDS,
 )
@@ -80,7 +80,7 @@ def problems(df: DataFrame, sound: Sequence[str] = ()) -> Column:
             single.append(F.when(url_problem(F.col(name)).isNotNull(), F.lit(f"bad_url:{name}")))
 
     images = F.coalesce(F.col("additional_image_urls"), F.lit(""))
-    plain = (images == "") | ~(F.contains(images, F.lit("@")) | images.rlike("(^|,)(?!https?://)"))
+    plain = (images == "") | plain_urls(images)
     bad = F.transform(F.filter(F.split(images, ","), lambda u: url_problem(trim_ws(u)).isNotNull()), lambda u: F.lit("bad_additional_image"))
     bad_extras = F.when(~plain, F.array_join(bad, "\n"))
 

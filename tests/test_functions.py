@@ -7,8 +7,8 @@ from feedloom.functions.html import html_to_text
 from feedloom.functions.ids import clean_gtin, extract_id, gtin_valid
 from feedloom.functions.money import money_text, parse_amount
 from feedloom.functions.secrets import redact
-from feedloom.functions.text import WHITESPACE, clamp, trim_ws
-from feedloom.functions.urls import add_variant_url, mask_domain, url_problem
+from feedloom.functions.text import WHITESPACE, all_trimmed, clamp, collapse_ws, trim_ws
+from feedloom.functions.urls import add_variant_url, mask_domain, plain_urls, url_problem
 
 
 def one(spark, expr, value, dtype="string"):
@@ -173,3 +173,32 @@ def test_weights_between_two_roundings(spark):
     values = [float(f"{n}5e{e}") for n in range(100001, 999999, 9973) for e in (-9, -6, -3, 0, 12)]
     rows = spark.createDataFrame([(v,) for v in values], "weight double")
     assert [r[0] for r in rows.select(_general_format(F.col("weight"))).collect()] == [f"{v:g}" for v in values]
+
+
+@pytest.mark.parametrize(
+    "texts,expected",
+    [(["a b", "c"], True), (["a", " b"], False), (["a\u3000", "b"], False), (["a", ""], False), (["a", None], False), (["a\tb"], True)],
+)
+def test_texts_that_need_no_trimming(spark, texts, expected):
+    assert one(spark, all_trimmed, texts, "array<string>") is expected
+
+
+@pytest.mark.parametrize("text", ["a b", "a  b", "a\tb", "a \t b", "\t a", "a \u3000\u3000b  c d\n", " \u00a0 ", "a\n\nb \n"])
+def test_white_space_collapses_like_split_and_join(spark, text):
+    assert one(spark, collapse_ws, text) == " ".join(text.split())
+
+
+@pytest.mark.parametrize(
+    "urls,plain",
+    [("https://a.example/1,http://a.example/2", True), ("https://a.example/1,2", False), ("ftp://a.example/1", False),
+     ("https://a.example/1,https://u:p@a.example/2", False)],  # made-up credentials
+)
+def test_plain_url_lists(spark, urls, plain):
+    assert one(spark, plain_urls, urls) is plain
+
+
+def test_every_check_digit_of_every_gtin_length(spark):
+    """One of ten last digits is right, whatever the length."""
+    codes = [("1234567890123"[:n - 1] + str(d),) for n in (8, 12, 13, 14) for d in range(10)]
+    valid = spark.createDataFrame(codes, "v string").where(gtin_valid(F.col("v")))
+    assert sorted(r.v for r in valid.collect()) == ["12345670", "123456789012", "12345678901231", "1234567890128"]
